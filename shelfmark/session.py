@@ -2,9 +2,10 @@
 
 Jobs that write intermediate tables (the parsed dump, streaming state, staging
 CSV) put them under the cluster's shared checkpoint folder, read from the
-session's ``spark.checkpoint.dir`` setting. Nothing here falls back to a
-machine-local temporary folder: a caller without that setting must pass a
-location explicitly.
+session's ``spark.checkpoint.dir`` setting. Where that is unset, the folder
+``checkpoints`` under the session's warehouse location (shared storage on a
+cluster) is registered instead; nothing falls back to a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
@@ -49,9 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
         if not root:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a shared folder (or pass a path) "
-                "before running jobs that write intermediate tables")
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")
