@@ -28,7 +28,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import dump_syntax as ds
 
-DEFAULT_BLOCK_LINES = 1 << 20
+# Block sizing: aim for at most TARGET_BLOCKS blocks (the global running sum
+# runs over one row per block) and at least MIN_BLOCK_LINES lines per block.
+TARGET_BLOCKS = 1 << 20
+MIN_BLOCK_LINES = 1 << 12
+DEFAULT_BLOCK_LINES = None
 
 FRAMED_COLUMNS = [
     "file_name", "file_time", "line_no", "blk", "record_no", "first_line_no",
@@ -36,37 +40,44 @@ FRAMED_COLUMNS = [
 ]
 
 
-def classify_lines(dump_lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def block_size_for(dump_lines: DataFrame) -> int:
+    """Lines per block for this input: the max line number spread over TARGET_BLOCKS blocks."""
+    top = dump_lines.agg(F.max("line_no")).first()[0] or 0
+    return max(MIN_BLOCK_LINES, -(-int(top) // TARGET_BLOCKS))
+
+
+def classify_lines(dump_lines: DataFrame, block_lines: int) -> DataFrame:
     """Strip each dump line, claim it by the grammar, and tag its line block."""
     text = ds.strip(F.col("line"))
+    is_id = F.col("kind") == "id"
     return (
         dump_lines.select("file_name", "file_time", "line_no", "line")
         .withColumn("text", text)
         .withColumn("kind", ds.line_kind(F.col("text")))
         .withColumn("blk", F.expr(f"line_no div {int(block_lines)}"))
-        .withColumn(
-            "id_mark",
-            F.when(F.col("kind") == "id",
-                   F.struct(F.col("line_no").alias("line_no"),
-                            ds.to_int(ds.colon_field(F.col("text"))).alias("id_product"))))
+        .withColumn("id_line", F.when(is_id, F.col("line_no")))
+        .withColumn("id_val", F.when(is_id, ds.to_int(ds.colon_field(F.col("text")))))
         .drop("line")
     )
 
 
-def frame_lines(dump_lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def frame_lines(dump_lines: DataFrame, block_lines: int | None = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Assign every non-preamble line its record.
 
     Output columns: file_name, file_time, line_no, blk, record_no (1-based
     position of the record in dump order), first_line_no (its Id line),
     id_product (integer value of the Id, NULL if not an integer), kind and
-    text (the stripped line). Preamble lines are dropped.
+    text (the stripped line). Preamble lines are dropped. ``block_lines``
+    defaults to a size derived from the input (``block_size_for``).
     """
+    block_lines = block_lines or block_size_for(dump_lines)
     lines = classify_lines(dump_lines, block_lines)
 
     # 1. One row per block: how many Id lines it holds and its last Id line.
     blocks = lines.groupBy("file_name", "blk").agg(
-        F.count("id_mark").alias("n_ids"),
-        F.max("id_mark").alias("last_mark"),
+        F.count("id_line").alias("n_ids"),
+        F.max("id_line").alias("last_id_line"),
+        F.max_by("id_val", "id_line").alias("last_id_val"),
     )
     # 2. Carried-in state per block. The global running sum runs over block
     #    summaries only (rows = lines / block_lines), never over lines.
@@ -75,20 +86,22 @@ def frame_lines(dump_lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     carried = blocks.select(
         "file_name", "blk",
         F.coalesce(F.sum("n_ids").over(before_all), F.lit(0)).alias("ids_before"),
-        F.max("last_mark").over(before_in_file).alias("carry_mark"),
+        F.max("last_id_line").over(before_in_file).alias("carry_line"),
+        F.max_by("last_id_val", "last_id_line").over(before_in_file).alias("carry_val"),
     )
     # 3. Finish the prefix inside each block.
     in_block = Window.partitionBy("file_name", "blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     framed = (
         lines.join(carried, ["file_name", "blk"])
-        .withColumn("ids_in", F.count("id_mark").over(in_block))
-        .withColumn("mark", F.coalesce(F.max("id_mark").over(in_block), F.col("carry_mark")))
-        .where(F.col("mark").isNotNull())
+        .withColumn("ids_in", F.count("id_line").over(in_block))
+        .withColumn("own_line", F.max("id_line").over(in_block))
+        .withColumn("own_val", F.max_by("id_val", "id_line").over(in_block))
+        .where(F.col("own_line").isNotNull() | F.col("carry_line").isNotNull())
         .select(
             "file_name", "file_time", "line_no", "blk",
             (F.col("ids_before") + F.col("ids_in")).cast("long").alias("record_no"),
-            F.col("mark.line_no").alias("first_line_no"),
-            F.col("mark.id_product").alias("id_product"),
+            F.coalesce("own_line", "carry_line").alias("first_line_no"),
+            F.when(F.col("own_line").isNotNull(), F.col("own_val")).otherwise(F.col("carry_val")).alias("id_product"),
             "kind", "text",
         )
     )

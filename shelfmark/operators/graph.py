@@ -159,3 +159,43 @@ def similar_pagerank(product: DataFrame, similar: DataFrame, damping: float = 0.
     links = resolved_links(product, similar).where(F.col("src") != F.col("dst"))
     pr = pagerank(nodes, links, damping)
     return pr.select(F.col("id").alias("id_product"), "score")
+
+
+# ---------------------------------------------------------------- the same results in SQL
+# Plain-SQL statements of the graph queries above, used to check them.
+
+_LINKS_CTE = """
+WITH nodes AS (SELECT DISTINCT id_product FROM stg_product WHERE id_product IS NOT NULL),
+links AS (
+  SELECT DISTINCT s.id_product AS src, p.id_product AS dst
+  FROM stg_similar s JOIN stg_product p ON p.asin = s.asin_similar
+  WHERE s.id_product IN (SELECT id_product FROM nodes)
+)"""
+
+RECIPROCAL_SIMILAR_PAIRS_SQL = _LINKS_CTE + """
+SELECT a.src AS id_a, a.dst AS id_b FROM links a JOIN links b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst"""
+
+SIMILAR_TWO_HOP_COUNTS_SQL = _LINKS_CTE + """,
+reach AS (
+  SELECT src, dst FROM links
+  UNION SELECT a.src, b.dst FROM links a JOIN links b ON a.dst = b.src
+)
+SELECT n.id_product,
+  (SELECT COUNT(*) FROM links l WHERE l.src = n.id_product AND l.dst <> l.src) AS n_one,
+  (SELECT COUNT(*) FROM reach r WHERE r.src = n.id_product AND r.dst <> r.src) AS n_two
+FROM nodes n"""
+
+SIMILAR_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT id_product FROM stg_product WHERE id_product IS NOT NULL),
+links AS (
+  SELECT DISTINCT s.id_product AS u, p.id_product AS v
+  FROM stg_similar s JOIN stg_product p ON p.asin = s.asin_similar
+  WHERE s.id_product IN (SELECT id_product FROM nodes) AND s.id_product <> p.id_product
+), edges AS (SELECT u, v FROM links UNION SELECT v, u FROM links),
+reach(id_product, other) AS (
+  SELECT id_product, id_product FROM nodes
+  UNION
+  SELECT r.id_product, e.v FROM reach r JOIN edges e ON e.u = r.other
+)
+SELECT id_product, MIN(other) AS component_id FROM reach GROUP BY id_product"""

@@ -87,3 +87,35 @@ def category_subtree_product_counts(category: DataFrame, product_category: DataF
             .select("id_category",
                     F.coalesce("n_direct", F.lit(0)).cast("long").alias("n_direct"),
                     F.coalesce("n_subtree", F.lit(0)).cast("long").alias("n_subtree")))
+
+
+# ---------------------------------------------------------------- the same results in SQL
+# Plain-SQL statements of the tree queries above, used to check them. The
+# recursion is bounded by the number of links, so cycles terminate.
+
+_ANCESTORS_CTE = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT id_category, id_category_father AS id_father FROM stg_category WHERE id_category_father IS NOT NULL
+), walk(id_category, id_ancestor, distance) AS (
+  SELECT id_category, id_father, 1 FROM links
+  UNION
+  SELECT w.id_category, l.id_father, w.distance + 1
+  FROM walk w JOIN links l ON l.id_category = w.id_ancestor
+  WHERE w.distance < (SELECT COUNT(*) FROM links)
+), ancestors AS (
+  SELECT id_category, id_ancestor, CAST(MIN(distance) AS INTEGER) AS distance FROM walk GROUP BY 1, 2
+)"""
+
+CATEGORY_ANCESTORS_SQL = _ANCESTORS_CTE + "\nSELECT * FROM ancestors"
+
+CATEGORY_SUBTREE_PRODUCT_COUNTS_SQL = _ANCESTORS_CTE + """,
+pc AS (SELECT DISTINCT id_product, id_category_son AS id_category FROM stg_product_category),
+lifted AS (
+  SELECT id_category, id_product FROM pc
+  UNION
+  SELECT a.id_ancestor, pc.id_product FROM pc JOIN ancestors a USING (id_category)
+)
+SELECT c.id_category,
+  (SELECT COUNT(*) FROM pc WHERE pc.id_category = c.id_category) AS n_direct,
+  (SELECT COUNT(*) FROM lifted l WHERE l.id_category = c.id_category) AS n_subtree
+FROM (SELECT DISTINCT id_category FROM stg_category) c"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import dump_syntax as ds
+from shelfmark.functions import sql_fragments as sf
 from shelfmark.operators import records as rec
 
 PRODUCT_COLUMNS = ["id_product", "asin", "title", "prod_group", "total_review", "salesrank", "avg_rating"]
@@ -182,3 +183,68 @@ def decode_category_tokens(framed: DataFrame) -> DataFrame:
         .select("token", ds.category_name(F.col("token")).alias("category_name"),
                 ds.category_id(F.col("token")).alias("id_category"))
     )
+
+
+# ---------------------------------------------------------------- the same results in SQL
+# Plain-SQL statements of the relations above, used to check them.
+
+PRODUCT_TABLE_SQL = sf.RECORD_ATTRIBUTES_CTE + """
+SELECT id_product, asin, title, prod_group, total_review, salesrank, avg_rating
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id_product ORDER BY record_no) AS rn
+      FROM records WHERE id_product IS NOT NULL)
+WHERE rn = 1"""
+
+CATEGORY_EDGES_SQL = sf.PATH_NODES_CTE + """
+SELECT DISTINCT id_category, category_name, child_id AS id_category_father FROM nodes"""
+
+CATEGORIES_TABLE_SQL = sf.PATH_NODES_CTE + """
+SELECT id_category, category_name, child_id AS id_category_father
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id_category ORDER BY record_no, line_no, n - pos) AS rn FROM nodes)
+WHERE rn = 1"""
+
+CATEGORIES_PARENT_LINK_SQL = sf.PATH_NODES_CTE + """
+SELECT id_category, category_name, parent_id AS id_category_father
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id_category ORDER BY record_no, line_no, pos) AS rn FROM nodes)
+WHERE rn = 1"""
+
+PRODUCT_CATEGORIES_TABLE_SQL = sf.PATH_NODES_CTE + """
+SELECT DISTINCT id_product, id_category AS id_category_son FROM nodes WHERE id_product IS NOT NULL"""
+
+DECODE_CATEGORY_TOKENS_SQL = sf.PATH_NODES_CTE + """
+SELECT DISTINCT tok AS token,
+  NULLIF(""" + sf.strip("split_part(tok, '[', 1)") + """, '') AS category_name,
+  """ + sf.as_int(sf.strip("regexp_replace(string_split(tok, '[')[-1], '\\]+$', '')")) + """ AS id_category
+FROM token_rows"""
+
+SIMILAR_PAIRS_SQL = sf.SIMILAR_ELEMENTS_CTE + """
+SELECT CAST(record_no AS BIGINT) AS record_no, pos, id_product, asin_similar FROM pairs"""
+
+PRODUCT_SIMILAR_SEEN_SQL = sf.SIMILAR_ELEMENTS_CTE + """,
+seen AS (SELECT asin, MIN(record_no) AS first_seen FROM records WHERE asin IS NOT NULL GROUP BY asin)
+SELECT DISTINCT p.id_product, p.asin_similar
+FROM pairs p JOIN seen s ON s.asin = p.asin_similar AND s.first_seen <= p.record_no
+WHERE p.id_product IS NOT NULL"""
+
+PRODUCT_SIMILAR_CATALOG_SQL = sf.SIMILAR_ELEMENTS_CTE + """
+SELECT DISTINCT p.id_product, p.asin_similar
+FROM pairs p WHERE p.id_product IS NOT NULL
+  AND p.asin_similar IN (SELECT asin FROM records WHERE asin IS NOT NULL)"""
+
+REVIEW_TABLE_SQL = sf.REVIEW_LINES_CTE + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY record_no, line_no) AS BIGINT) AS id_review,
+       id_product, data_review, customer, rating, votes, helpful
+FROM review_rows"""
+
+CUSTOMER_TABLE_SQL = sf.REVIEW_LINES_CTE + """
+SELECT DISTINCT customer AS id_customer FROM review_rows WHERE customer IS NOT NULL"""
+
+DUMP_TOP_REVIEWED_PRODUCTS_SQL = sf.RECORDS_AND_REVIEWS_CTE + """,
+product AS (
+  SELECT id_product, title
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id_product ORDER BY record_no) AS rn
+        FROM records WHERE id_product IS NOT NULL)
+  WHERE rn = 1
+), counts AS (SELECT id_product, COUNT(*) AS n FROM review_rows GROUP BY id_product)
+SELECT p.id_product, p.title, COALESCE(c.n, 0) AS quantidade_reviews
+FROM product p LEFT JOIN counts c USING (id_product)
+ORDER BY quantidade_reviews DESC, p.id_product LIMIT 5"""

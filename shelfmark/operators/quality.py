@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dump_syntax import to_date, trimmed_length
+from shelfmark.functions.sql_fragments import VALID_DATE
 
 PRODUCT_COLUMNS = ["id_product", "asin", "title", "prod_group", "total_review", "salesrank", "avg_rating"]
 
@@ -222,3 +223,61 @@ def first_row_per_key(df: DataFrame, key: str = "id_product", columns=PRODUCT_CO
         df.groupBy(key).agg(F.min(F.struct(*rest)).alias("r"))
         .select(key, *[F.col(f"r.{c}").alias(c) for c in rest])
     )
+
+
+# ---------------------------------------------------------------- the same results in SQL
+# Plain-SQL statements of the checks above over the staged relations, used to check them.
+
+def _key_sql(table: str, cols: tuple[str, ...], primary: bool) -> str:
+    name = f"{table}.{'+'.join(cols)}"
+    value = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+    dup = (f"SELECT '{name}' AS key_name, {value} AS key_value, 'duplicate' AS problem, COUNT(*) AS n_rows "
+           f"FROM {table} WHERE {not_null} GROUP BY {', '.join(cols)} HAVING COUNT(*) > 1")
+    if not primary:
+        return dup
+    nul = (f"SELECT '{name}', CAST(NULL AS VARCHAR), 'null', COUNT(*) FROM {table} WHERE {any_null} "
+           f"HAVING COUNT(*) > 0")
+    return dup + "\nUNION ALL\n" + nul
+
+
+KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(_key_sql(r.table, r.columns, r.primary) for r in STAGED_KEYS)
+
+TYPE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{r.table}.{r.column}' AS column_name, CAST({r.row_key} AS VARCHAR) AS row_key, "
+     f"CAST({r.column} AS VARCHAR) AS raw FROM {r.table} WHERE length(rtrim({r.column}, ' ')) > {r.limit}"
+     for r in STAGED_LENGTHS]
+    + [f"SELECT 'stg_review.data_review', CAST(id_review AS VARCHAR), data_review FROM stg_review "
+       f"WHERE data_review IS NOT NULL AND {VALID_DATE} IS NULL"])
+
+FOREIGN_KEY_ORPHANS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r.child}.{r.column}' AS fk_name, CAST({r.column} AS VARCHAR) AS orphan_value, COUNT(*) AS n_rows "
+    f"FROM {r.child} WHERE {r.column} IS NOT NULL AND {r.column} NOT IN "
+    f"(SELECT {r.parent_column} FROM {r.parent} WHERE {r.parent_column} IS NOT NULL) GROUP BY {r.column}"
+    for r in STAGED_REFERENCES)
+
+REVIEW_DATE_QUARANTINE_SQL = f"""
+SELECT id_review, data_review AS raw,
+       CASE WHEN data_review IS NULL THEN 'null' WHEN data_review = '' THEN 'empty' ELSE 'invalid' END AS reason
+FROM stg_review WHERE {VALID_DATE} IS NULL"""
+
+DUPLICATE_REVIEWS_SQL = """
+SELECT id_product, data_review, customer, rating, votes, helpful, COUNT(*) AS n_rows,
+       MIN(id_review) AS first_id_review
+FROM stg_review GROUP BY id_product, data_review, customer, rating, votes, helpful HAVING COUNT(*) > 1"""
+
+REVIEW_VALUE_ANOMALIES_SQL = """
+SELECT id_review, 'rating' AS problem FROM stg_review WHERE rating NOT BETWEEN 1 AND 5
+UNION ALL SELECT id_review, 'votes' FROM stg_review WHERE votes < 0
+UNION ALL SELECT id_review, 'helpful' FROM stg_review WHERE helpful < 0
+UNION ALL SELECT id_review, 'helpful_gt_votes' FROM stg_review WHERE helpful > votes"""
+
+TOTAL_REVIEW_MISMATCH_SQL = """
+SELECT p.id_product, p.total_review, COALESCE(r.n, 0) AS review_rows,
+       CAST(p.total_review - COALESCE(r.n, 0) AS BIGINT) AS difference
+FROM (SELECT DISTINCT id_product, total_review FROM stg_product WHERE total_review IS NOT NULL) p
+LEFT JOIN (SELECT id_product, COUNT(*) AS n FROM stg_review GROUP BY id_product) r USING (id_product)
+WHERE p.total_review <> COALESCE(r.n, 0)"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM stg_product"

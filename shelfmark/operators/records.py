@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import dump_syntax as ds
+from shelfmark.functions import sql_fragments as sf
 from shelfmark.operators.framing import frame_lines, number_reviews
 
 REVIEW_STRUCT = "struct<data_review: date, customer: string, rating: int, votes: int, helpful: int>"
@@ -260,3 +261,40 @@ __all__ = [
     "extract_similar", "extract_category_paths", "extract_reviews", "record_errors", "parse_records",
     "first_n_records", "declared_vs_loaded_counts", "path_lines", "review_lines", "numbered_reviews",
 ]
+
+
+# ---------------------------------------------------------------- the same results in SQL
+# Plain-SQL statements of the extractors above, used to check them.
+
+READ_RECORDS_SQL = sf.DUMP_LINES_CTE + """
+SELECT CAST(record_no AS BIGINT) AS record_no, MIN(file_name) AS file_name,
+       CAST(MIN(first_line_no) AS BIGINT) AS first_line_no, MIN(id_product) AS id_product,
+       CAST(COUNT(*) AS INTEGER) AS n_lines
+FROM lines GROUP BY record_no"""
+
+EXTRACT_ATTRIBUTES_SQL = sf.RECORD_ATTRIBUTES_CTE + """
+SELECT CAST(record_no AS BIGINT) AS record_no, id_product, asin, title, prod_group, salesrank FROM records"""
+
+EXTRACT_REVIEW_SUMMARY_SQL = sf.RECORD_ATTRIBUTES_CTE + """
+SELECT CAST(record_no AS BIGINT) AS record_no, id_product, total_review, declared_downloaded, avg_rating
+FROM records WHERE reviews_line IS NOT NULL"""
+
+EXTRACT_REVIEWS_SQL = sf.REVIEW_LINES_CTE + """
+SELECT CAST(record_no AS BIGINT) AS record_no,
+       CAST(ROW_NUMBER() OVER (PARTITION BY record_no ORDER BY line_no) AS INTEGER) AS review_pos,
+       id_product, data_review, customer, rating, votes, helpful
+FROM review_rows"""
+
+EXTRACT_SIMILAR_SQL = sf.SIMILAR_ELEMENTS_CTE + """
+SELECT CAST(record_no AS BIGINT) AS record_no, id_product, l AS similar FROM similar_lists"""
+
+FIRST_N_PRODUCTS_SQL = sf.RECORD_ATTRIBUTES_CTE + """
+SELECT CAST(record_no AS BIGINT) AS record_no, id_product, asin FROM records WHERE record_no <= 1000"""
+
+DECLARED_VS_LOADED_COUNTS_SQL = sf.RECORD_ATTRIBUTES_CTE + """
+SELECT CAST(record_no AS BIGINT) AS record_no, id_product, declared_downloaded,
+       CAST(review_lines AS INTEGER) AS review_lines, declared_categories, CAST(path_lines AS INTEGER) AS path_lines
+FROM records
+WHERE reviews_line IS NOT NULL
+  AND (declared_downloaded IS DISTINCT FROM CAST(review_lines AS INTEGER)
+       OR declared_categories IS DISTINCT FROM CAST(path_lines AS INTEGER))"""

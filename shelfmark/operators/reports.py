@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dump_syntax import strip, to_date
+from shelfmark.functions.sql_fragments import VALID_DATE
 
 # Report names as exported (file name = report name + '.csv'), in run order.
 REPORT_COUNT_PRODUCTS = "01_contagem_total_produtos"
@@ -234,3 +235,104 @@ def group_year_review_cube(product: DataFrame, review: DataFrame) -> DataFrame:
              .when(F.col("gid") == 2, "year").otherwise("all"))
     return cubed.select(level.alias("level"), "prod_group", F.col("review_year").cast("int").alias("review_year"),
                         "n_reviews")
+
+
+# ---------------------------------------------------------------- the same results in SQL
+# Plain-SQL statements of the reports above over the staged relations, used to check them.
+
+COUNT_PRODUCTS_SQL = "SELECT COUNT(*) AS total_de_produtos FROM stg_product"
+
+COUNT_REVIEWS_SQL = 'SELECT COUNT(*) AS "count" FROM stg_review'
+
+REVIEWS_PER_PRODUCT_SQL = (
+    "SELECT id_product, COUNT(id_review) AS review_count FROM stg_review GROUP BY id_product")
+
+CATEGORIES_PER_PRODUCT_SQL = (
+    "SELECT id_product, COUNT(id_category_son) AS category_count FROM stg_product_category GROUP BY id_product")
+
+SIMILAR_PER_PRODUCT_SQL = (
+    "SELECT id_product, COUNT(asin_similar) AS similar_count FROM stg_similar GROUP BY id_product")
+
+VIEW_REVIEW_SQL = """
+SELECT p.id_product, COALESCE(r.n, 0) AS downloaded, COALESCE(s.n, 0) AS num_similares,
+       COALESCE(c.n, 0) AS num_categorias
+FROM (SELECT DISTINCT id_product FROM stg_product) p
+LEFT JOIN (SELECT id_product, COUNT(id_review) AS n FROM stg_review GROUP BY id_product) r USING (id_product)
+LEFT JOIN (SELECT id_product, COUNT(asin_similar) AS n FROM stg_similar GROUP BY id_product) s USING (id_product)
+LEFT JOIN (SELECT id_product, COUNT(id_category_son) AS n FROM stg_product_category GROUP BY id_product) c
+  USING (id_product)"""
+
+TOP_REVIEWED_PRODUCTS_SQL = """
+SELECT p.id_product, p.title, COALESCE(r.n, 0) AS quantidade_reviews
+FROM (SELECT id_product, MIN(title) AS title FROM stg_product GROUP BY id_product) p
+LEFT JOIN (SELECT id_product, COUNT(*) AS n FROM stg_review GROUP BY id_product) r USING (id_product)
+ORDER BY quantidade_reviews DESC, p.id_product LIMIT 5"""
+
+JOIN_PRODUCT_VIEW_SQL = """
+SELECT p.id_product, p.title, COALESCE(r.n, 0) AS downloaded
+FROM stg_product p
+LEFT JOIN (SELECT id_product, COUNT(id_review) AS n FROM stg_review GROUP BY id_product) r USING (id_product)"""
+
+RATING_HISTOGRAM_PER_PRODUCT_SQL = """
+SELECT id_product,
+  COUNT(*) FILTER (WHERE rating = 1) AS n1, COUNT(*) FILTER (WHERE rating = 2) AS n2,
+  COUNT(*) FILTER (WHERE rating = 3) AS n3, COUNT(*) FILTER (WHERE rating = 4) AS n4,
+  COUNT(*) FILTER (WHERE rating = 5) AS n5,
+  COUNT(*) FILTER (WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5) AS n_other
+FROM stg_review GROUP BY id_product"""
+
+RECOMPUTED_AVG_RATING_SQL = """
+SELECT p.id_product, p.avg_rating AS declared_avg, COALESCE(r.n_rated, 0) AS n_rated,
+       r.sum_rated / r.n_rated AS computed_avg
+FROM (SELECT DISTINCT id_product, avg_rating FROM stg_product) p
+LEFT JOIN (SELECT id_product, COUNT(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS n_rated,
+                  SUM(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS sum_rated
+           FROM stg_review GROUP BY id_product) r USING (id_product)"""
+
+GROUP_SUMMARY_SQL = """
+SELECT p.prod_group, COUNT(p.id_product) AS n_products, CAST(COALESCE(SUM(r.n_rows), 0) AS BIGINT) AS n_reviews,
+       SUM(r.sum_rated) / SUM(r.n_rated) AS mean_rating
+FROM (SELECT DISTINCT id_product, prod_group FROM stg_product) p
+LEFT JOIN (SELECT id_product, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS n_rated,
+                  SUM(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS sum_rated
+           FROM stg_review GROUP BY id_product) r USING (id_product)
+GROUP BY p.prod_group"""
+
+TOP_PRODUCTS_PER_GROUP_SQL = """
+SELECT prod_group, CAST(rnk AS INTEGER) AS rnk, id_product, n_reviews FROM (
+  SELECT p.prod_group, p.id_product, COALESCE(r.n, 0) AS n_reviews,
+         ROW_NUMBER() OVER (PARTITION BY p.prod_group ORDER BY COALESCE(r.n, 0) DESC, p.id_product) AS rnk
+  FROM (SELECT DISTINCT prod_group, id_product FROM stg_product WHERE prod_group IS NOT NULL) p
+  LEFT JOIN (SELECT id_product, COUNT(*) AS n FROM stg_review GROUP BY id_product) r USING (id_product))
+WHERE rnk <= 3"""
+
+TOP_CUSTOMERS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_reviews DESC, customer) AS INTEGER) AS rnk, customer, n_reviews
+FROM (SELECT customer, COUNT(*) AS n_reviews FROM stg_review WHERE customer IS NOT NULL GROUP BY customer)
+ORDER BY n_reviews DESC, customer LIMIT 10"""
+
+CUSTOMER_ACTIVITY_SQL = f"""
+SELECT customer, COUNT(*) AS n_reviews, COUNT(DISTINCT id_product) AS n_products,
+       MIN({VALID_DATE}) AS first_review, MAX({VALID_DATE}) AS last_review
+FROM stg_review WHERE customer IS NOT NULL GROUP BY customer"""
+
+MONTHLY_REVIEW_COUNTS_SQL = f"""
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, COUNT(*) AS n_reviews,
+       COUNT(DISTINCT id_product) AS n_products,
+       AVG(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating
+FROM (SELECT *, {VALID_DATE} AS d FROM stg_review) WHERE d IS NOT NULL
+GROUP BY 1"""
+
+HELPFULNESS_BY_PRODUCT_SQL = """
+SELECT id_product, CAST(SUM(votes) AS BIGINT) AS total_votes, CAST(SUM(helpful) AS BIGINT) AS total_helpful,
+       CASE WHEN SUM(votes) <> 0 THEN SUM(helpful) / SUM(votes) END AS helpful_share
+FROM stg_review GROUP BY id_product"""
+
+GROUP_YEAR_REVIEW_CUBE_SQL = f"""
+SELECT CASE GROUPING(p.prod_group, year(r.d)) WHEN 0 THEN 'detail' WHEN 1 THEN 'group'
+            WHEN 2 THEN 'year' ELSE 'all' END AS level,
+       p.prod_group, CAST(year(r.d) AS INTEGER) AS review_year, COUNT(*) AS n_reviews
+FROM (SELECT id_product, {VALID_DATE} AS d FROM stg_review) r
+JOIN (SELECT DISTINCT id_product, prod_group FROM stg_product) p USING (id_product)
+WHERE r.d IS NOT NULL
+GROUP BY CUBE (p.prod_group, year(r.d))"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.functions.dump_syntax import to_date
+from shelfmark.functions.sql_fragments import DUMP_LINES_CTE, VALID_DATE, colon_field
 from shelfmark.operators import records as rec
 from shelfmark.operators.framing import frame_lines
 from shelfmark.operators.prefix import running_max_before
@@ -251,3 +252,32 @@ def stream_dump_ingest(spark: SparkSession, source: str, work: str, files_per_ba
     run_until_caught_up(file_stream(spark, source, DUMP_LINE_SCHEMA, files_per_batch), ingest,
                         f"{work}/checkpoint", "append", max_batches)
     return read_batches(spark, out, _copy(INGEST_SCHEMA)).drop("batch")
+
+
+# ---------------------------------------------------------------- the same results in SQL
+# Plain-SQL statements of each stream's final result once every file is processed.
+
+STREAMING_REVIEW_COUNTS_SQL = (
+    "SELECT id_product, COUNT(*) AS review_count FROM stg_review GROUP BY id_product")
+
+STREAMING_TOP_PRODUCTS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_reviews DESC, id_product) AS INTEGER) AS rnk, id_product, n_reviews
+FROM (SELECT id_product, COUNT(*) AS n_reviews FROM stg_review GROUP BY id_product)
+ORDER BY n_reviews DESC, id_product LIMIT 10"""
+
+STREAM_FIRST_REVIEW_PER_CUSTOMER_SQL = """
+SELECT customer, id_review AS first_id_review, id_product, data_review
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer ORDER BY id_review) AS rn
+      FROM stg_review WHERE customer IS NOT NULL)
+WHERE rn = 1"""
+
+WEEKLY_REVIEW_WINDOWS_SQL = f"""
+SELECT CAST(date_trunc('week', d) AS DATE) AS week_start, COUNT(*) AS n_reviews
+FROM (SELECT {VALID_DATE} AS d FROM stg_review) WHERE d IS NOT NULL GROUP BY 1"""
+
+STREAM_DUMP_INGEST_SQL = DUMP_LINES_CTE + """
+SELECT MIN(file_name) AS file_name, CAST(MIN(first_line_no) AS BIGINT) AS first_line_no,
+  MIN(id_product) AS id_product,
+  arg_max_null(NULLIF(""" + colon_field("t") + """, ''), line_no) FILTER (WHERE kind = 'asin') AS asin,
+  CAST(COUNT(*) FILTER (WHERE kind = 'review') AS INTEGER) AS n_reviews
+FROM lines GROUP BY record_no"""
