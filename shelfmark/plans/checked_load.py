@@ -99,7 +99,7 @@ def run_checked_load(spark: SparkSession, store: CatalogStore, steps: list[Table
     for step in steps:
         rows = step.rows().persist(StorageLevel.MEMORY_AND_DISK)
         problems = step.problems(written)
-        bad = any(has_rows(p) for p in problems)
+        bad = bool(problems) and has_rows(_any_row(problems))
         if bad:
             empty = spark.createDataFrame([], rows.schema)
             written[step.name] = store.write(step.name, empty)
@@ -115,6 +115,15 @@ def run_checked_load(spark: SparkSession, store: CatalogStore, steps: list[Table
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
+def _any_row(problems: list[DataFrame]) -> DataFrame:
+    """One query over all of a table's checks, so they cost one job together."""
+    marks = [p.select(F.lit(1).alias("bad")).limit(1) for p in problems]
+    out = marks[0]
+    for m in marks[1:]:
+        out = out.unionByName(m)
+    return out
+
+
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference has no equal parent value."""
     keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
