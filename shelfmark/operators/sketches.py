@@ -36,9 +36,14 @@ def _product_groups(product: DataFrame) -> DataFrame:
     return product.select("id_product", "prod_group").distinct()
 
 
-def approx_distinct_reviewers_per_product(review: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_reviewers_per_product(review: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per product, an HLL sketch estimate of distinct customers.
+
+    The sketches keep exact coupon lists while a product has few reviewers,
+    so small counts come out exact and large ones within the sketch's error.
+    """
     return review.groupBy("id_product").agg(
-        F.approx_count_distinct("customer", rsd).cast("double").alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_k)).cast("double").alias("approx_customers"))
 
 
 def approx_distinct_customers_per_group(product: DataFrame, review: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
