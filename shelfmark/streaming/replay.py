@@ -32,11 +32,15 @@ def land_by_range(df: DataFrame, order_col: str, folder: str, n_chunks: int) ->
     return paths
 
 
-def land_by_key(df: DataFrame, key_col: str, keys: list[str], folder: str) -> list[str]:
-    """Write the rows of each key value (e.g. one dump file) as its own folder, in the given order."""
+def land_by_key(df: DataFrame, key_col: str, keys: list[str], folder: str, order_col: str = "line_no") -> list[str]:
+    """Write the rows of each key value (e.g. one dump file) as one file of its own, in the given order.
+
+    One file per key means a file stream reading one file per batch always
+    sees a key's rows complete (a dump file is never split across batches).
+    """
     paths = []
     for i, k in enumerate(keys):
         path = f"{folder.rstrip('/')}/chunk-{i:06d}"
-        df.where(F.col(key_col) == k).write.mode("overwrite").parquet(path)
+        df.where(F.col(key_col) == k).orderBy(order_col).coalesce(1).write.mode("overwrite").parquet(path)
         paths.append(path)
     return paths
