@@ -32,11 +32,14 @@ class TableLoad:
     """One table of a load: its rows and the checks that must find nothing.
 
     ``problems`` receives the tables written so far (name -> DataFrame; a
-    rejected table maps to an empty DataFrame) and returns violation queries.
+    rejected table maps to an empty DataFrame) and this table's rows (already
+    persisted, so checks and the write compute them once) and returns
+    violation queries.
     """
     name: str
     rows: Callable[[], DataFrame]
-    problems: Callable[[dict[str, DataFrame]], list[DataFrame]] = field(default=lambda written: [])
+    problems: Callable[[dict[str, DataFrame], DataFrame], list[DataFrame]] = field(
+        default=lambda written, rows: [])
 
 
 class CatalogStore:
@@ -98,7 +101,7 @@ def run_checked_load(spark: SparkSession, store: CatalogStore, steps: list[Table
     status = []
     for step in steps:
         rows = step.rows().persist(StorageLevel.MEMORY_AND_DISK)
-        problems = step.problems(written)
+        problems = step.problems(written, rows)
         bad = bool(problems) and has_rows(_any_row(problems))
         if bad:
             empty = spark.createDataFrame([], rows.schema)
