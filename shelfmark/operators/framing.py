@@ -74,7 +74,18 @@ def frame_lines(dump_lines: DataFrame, block_lines: int | None = DEFAULT_BLOCK_L
     lines = classify_lines(dump_lines, block_lines)
 
     # 1. One row per block: how many Id lines it holds and its last Id line.
-    blocks = lines.groupBy("file_name", "blk").agg(
+    #    Only Id lines matter here, found with an anchored pattern that stops
+    #    at the first non-space character instead of stripping every line.
+    is_id = F.col("line").rlike(f"^{ds.WHITESPACE_CLASS}*Id:")
+    id_text = F.when(is_id, ds.strip(F.col("line")))
+    blocks = (
+        dump_lines.select(
+            "file_name",
+            F.expr(f"line_no div {int(block_lines)}").alias("blk"),
+            F.when(is_id, F.col("line_no")).alias("id_line"),
+            ds.to_int(ds.colon_field(id_text)).alias("id_val"))
+        .groupBy("file_name", "blk")
+    ).agg(
         F.count("id_line").alias("n_ids"),
         F.max("id_line").alias("last_id_line"),
         F.max_by("id_val", "id_line").alias("last_id_val"),
