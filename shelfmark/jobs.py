@@ -15,7 +15,7 @@ from shelfmark.operators import records as rec
 from shelfmark.operators import reports as rp
 from shelfmark.operators.framing import frame_lines
 from shelfmark.plans.catalog_load import load_catalog, load_staged
-from shelfmark.session import scratch_path
+from shelfmark.session import checkpoint_root, scratch_path
 from shelfmark.sources import tables
 
 
@@ -25,6 +25,16 @@ def _framed(spark: SparkSession, folder: str) -> DataFrame:
     return frame_lines(tables.dump_lines(spark, folder))
 
 
+def _framed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Framed lines written once to the shared checkpoint folder, for jobs that read them several times.
+
+    Numbering reviews reads the framed lines in three branches; without the
+    checkpoint each branch would frame the dump again.
+    """
+    checkpoint_root(spark)
+    return _framed(spark, folder).checkpoint()
+
+
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
     return rec.record_summary(_framed(spark, folder))
 
@@ -36,7 +46,7 @@ def read_records(spark, folder):
 
 def parse_records(spark, folder):
     """One nested row per record with all fields, reviews and errors."""
-    return rec.parse_records(_framed(spark, folder))
+    return rec.parse_records(_framed_once(spark, folder))
 
 
 def extract_attributes(spark, folder):
@@ -53,7 +63,7 @@ def extract_category_paths(spark, folder):
 
 
 def extract_reviews(spark, folder):
-    return rec.extract_reviews(_framed(spark, folder))
+    return rec.extract_reviews(_framed_once(spark, folder))
 
 
 def extract_similar(spark, folder):
@@ -109,7 +119,7 @@ def product_similar_catalog(spark, folder):
 
 
 def review_table(spark, folder):
-    return nz.review_table(_framed(spark, folder))
+    return nz.review_table(_framed_once(spark, folder))
 
 
 def customer_table(spark, folder):
@@ -433,7 +443,7 @@ def stream_dump_ingest(spark, folder):
 
 def dump_top_reviewed_products(spark, folder, k: int = 5):
     """The k most-reviewed products, parsed straight from the dump (ties by ascending id)."""
-    framed = _framed(spark, folder)
+    framed = _framed_once(spark, folder)
     product = nz.product_table(rec.record_summary(framed))
     review = nz.review_table(framed)
     return rp.top_reviewed_products(product, review, k)
