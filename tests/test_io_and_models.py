@@ -97,3 +97,21 @@ def test_rating_and_recommendations(spark):
     got = recs.collect()
     assert got and all((r.customer, r.id_product) not in reviewed for r in got)
     assert max(r.rnk for r in got) <= 2
+
+
+def test_text_dump_reads_back_as_lines(spark, scratch):
+    from shelfmark.sources.dump_text import read_dump_text
+    text = G.GOLDEN_DUMP.replace("\n", "\r\n", 5)
+    with open(f"{scratch}/dump-a.txt", "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+        lines = read_dump_text(spark, f"{scratch}/dump-a.txt")
+        got = [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = list(enumerate(G.GOLDEN_DUMP.rstrip("\n").split("\n"), start=1))
+    assert got == want
+    framed = frame_lines(lines)
+    assert C.spark_rows(nz.review_table(framed)) == C.spark_rows(nz.review_table(golden_frames(spark)[0]))
