@@ -71,45 +71,48 @@ def path_nodes(framed: DataFrame) -> DataFrame:
     )
 
 
-def category_edges(framed: DataFrame) -> DataFrame:
-    """Distinct (id_category, category_name, id_category_father) triples of the leaf-to-root walk."""
-    return path_nodes(framed).select(
-        "id_category", "category_name", F.col("child_id").alias("id_category_father")).distinct()
+def category_edges(framed: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """Distinct (id_category, category_name, id_category_father) triples of the leaf-to-root walk.
+
+    ``nodes`` (the output of ``path_nodes``) may be passed in when it is already materialised.
+    """
+    nodes = nodes if nodes is not None else path_nodes(framed)
+    return nodes.select("id_category", "category_name", F.col("child_id").alias("id_category_father")).distinct()
 
 
-def categories_table(framed: DataFrame) -> DataFrame:
+def categories_table(framed: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """One row per category id from its first emission (record, path, leaf first).
 
     As in the source system, the father column holds the id visited just before
     (a child on the path), NULL where the category first appeared as a leaf.
     """
+    nodes = nodes if nodes is not None else path_nodes(framed)
     order = F.struct("record_no", "line_no", "from_leaf")
     return (
-        path_nodes(framed)
-        .groupBy("id_category")
+        nodes.groupBy("id_category")
         .agg(F.min_by(F.struct("category_name", "child_id"), order).alias("f"))
         .select("id_category", F.col("f.category_name").alias("category_name"),
                 F.col("f.child_id").alias("id_category_father"))
     )
 
 
-def categories_parent_link(framed: DataFrame) -> DataFrame:
+def categories_parent_link(framed: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Categories whose father is the real parent (root-side neighbour), from the first appearance."""
+    nodes = nodes if nodes is not None else path_nodes(framed)
     order = F.struct("record_no", "line_no", "pos")
     return (
-        path_nodes(framed)
-        .groupBy("id_category")
+        nodes.groupBy("id_category")
         .agg(F.min_by(F.struct("category_name", "parent_id"), order).alias("f"))
         .select("id_category", F.col("f.category_name").alias("category_name"),
                 F.col("f.parent_id").alias("id_category_father"))
     )
 
 
-def product_categories_table(framed: DataFrame) -> DataFrame:
+def product_categories_table(framed: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Distinct (id_product, id_category_son) for every node on any path of the product."""
+    nodes = nodes if nodes is not None else path_nodes(framed)
     return (
-        path_nodes(framed)
-        .where(F.col("id_product").isNotNull())
+        nodes.where(F.col("id_product").isNotNull())
         .select("id_product", F.col("id_category").alias("id_category_son"))
         .distinct()
     )
