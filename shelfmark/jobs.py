@@ -8,13 +8,19 @@ folder inside the session's shared checkpoint location (``spark.checkpoint.dir``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfmark.operators import graph, hierarchy, models, sketches
 from shelfmark.operators import normalize as nz
 from shelfmark.operators import quality as q
 from shelfmark.operators import records as rec
 from shelfmark.operators import reports as rp
 from shelfmark.operators.framing import frame_lines
-from shelfmark.plans.catalog_load import load_catalog, load_staged
+from shelfmark.plans import exports, incremental
+from shelfmark.plans.catalog_load import load_catalog, load_staged, parse_dump
+from shelfmark.sources.jdbc import embedded_url
+from shelfmark.streaming import jobs as streams
+from shelfmark.streaming import replay
 from shelfmark.session import checkpoint_root, scratch_path
 from shelfmark.sources import tables
 
@@ -267,178 +273,147 @@ def first_row_per_key(spark, folder):
 
 def export_staging_csv(spark, folder):
     """Six headerless staging CSV outputs from one parse of the dump; rows per output."""
-    from shelfmark.plans.exports import export_staging_csv as export
-    return export(spark, folder, scratch_path(spark, "staging-csv"))
+    return exports.export_staging_csv(spark, folder, scratch_path(spark, "staging-csv"))
 
 
 def read_typed_csv(spark, folder):
     """Review rows read back by position from the staging CSV written for the dump."""
-    from shelfmark.plans.exports import export_staging_csv as export, read_staging_folder
     out = scratch_path(spark, "staging-csv")
-    export(spark, folder, out)
-    return read_staging_folder(spark, out)["review"]
+    exports.export_staging_csv(spark, folder, out)
+    return exports.read_staging_folder(spark, out)["review"]
 
 
 def run_reports(spark, folder):
     """Run and export the three named reports over the staged relations; status per report."""
-    from shelfmark.plans.exports import catalog_reports, run_reports as run
-    reports = catalog_reports(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
-    return run(spark, reports, scratch_path(spark, "reports"))
+    reports = exports.catalog_reports(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
+    return exports.run_reports(spark, reports, scratch_path(spark, "reports"))
 
 
 def jdbc_catalog_export(spark, folder):
     """Write the dump's six tables to an in-process database and read review back in id ranges."""
-    from shelfmark.plans.catalog_load import parse_dump
-    from shelfmark.plans.exports import jdbc_catalog_export as export, staging_frames
-    from shelfmark.sources.jdbc import embedded_url
     work = scratch_path(spark, "jdbc")
     framed, summary = parse_dump(spark, folder, f"{work}/_parse")
-    frames = staging_frames(framed, summary)
+    frames = exports.staging_frames(framed, summary)
     frames["review"] = nz.review_table(framed)
-    db = "catalog_" + work.rsplit("-", 1)[-1]
-    return export(spark, frames, embedded_url(db))
+    return exports.jdbc_catalog_export(spark, frames, embedded_url("catalog_" + work.rsplit("-", 1)[-1]))
 
 
 def insert_if_absent(spark, folder):
     """Existing staged products plus dump products whose id is new; existing rows never change."""
-    from shelfmark.plans.exports import add_rows_if_absent
-    from pyspark.sql import functions as F
     existing = _stg(spark, folder, "stg_product")
     new = nz.product_table(_summary(spark, folder)).withColumn("id_product", F.col("id_product").cast("long"))
-    return add_rows_if_absent(existing, new, ["id_product"])
+    return exports.add_rows_if_absent(existing, new, ["id_product"])
 
 
 def incremental_catalog_merge(spark, folder):
     """Apply each dump file as a delivery with insert-if-absent merges; the final product table."""
-    from shelfmark.plans.incremental import incremental_merge, merged_table
     state = scratch_path(spark, "merge")
-    incremental_merge(spark, tables.dump_lines(spark, folder), state)
-    return merged_table(spark, state, "product").select(*nz.PRODUCT_COLUMNS)
+    incremental.incremental_merge(spark, tables.dump_lines(spark, folder), state)
+    return incremental.merged_table(spark, state, "product").select(*nz.PRODUCT_COLUMNS)
 
 
 # ---------------------------------------------------------------- hierarchy and graph
 
 def category_ancestors(spark, folder):
-    from shelfmark.operators.hierarchy import category_ancestors as run
-    return run(_stg(spark, folder, "stg_category"))
+    return hierarchy.category_ancestors(_stg(spark, folder, "stg_category"))
 
 
 def category_depth(spark, folder):
-    from shelfmark.operators.hierarchy import category_depth as run
-    return run(_stg(spark, folder, "stg_category"))
+    return hierarchy.category_depth(_stg(spark, folder, "stg_category"))
 
 
 def category_subtree_product_counts(spark, folder):
-    from shelfmark.operators.hierarchy import category_subtree_product_counts as run
-    return run(_stg(spark, folder, "stg_category"), _stg(spark, folder, "stg_product_category"))
+    return hierarchy.category_subtree_product_counts(_stg(spark, folder, "stg_category"),
+                                                     _stg(spark, folder, "stg_product_category"))
 
 
 def reciprocal_similar_pairs(spark, folder):
-    from shelfmark.operators.graph import reciprocal_pairs
-    return reciprocal_pairs(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_similar"))
+    return graph.reciprocal_pairs(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_similar"))
 
 
 def similar_components(spark, folder):
-    from shelfmark.operators.graph import similar_components as run
-    return run(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_similar"))
+    return graph.similar_components(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_similar"))
 
 
 def similar_pagerank(spark, folder):
-    from shelfmark.operators.graph import similar_pagerank as run
-    return run(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_similar"))
+    return graph.similar_pagerank(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_similar"))
 
 
 def similar_two_hop_counts(spark, folder):
-    from shelfmark.operators.graph import two_hop_counts
-    return two_hop_counts(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_similar"))
+    return graph.two_hop_counts(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_similar"))
 
 
 # ---------------------------------------------------------------- sketches and samples
 
 def approx_distinct_customers_per_group(spark, folder):
-    from shelfmark.operators.sketches import approx_distinct_customers_per_group as run
-    return run(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
+    return sketches.approx_distinct_customers_per_group(_stg(spark, folder, "stg_product"),
+                                                        _stg(spark, folder, "stg_review"))
 
 
 def approx_distinct_reviewers_per_product(spark, folder):
-    from shelfmark.operators.sketches import approx_distinct_reviewers_per_product as run
-    return run(_stg(spark, folder, "stg_review"))
+    return sketches.approx_distinct_reviewers_per_product(_stg(spark, folder, "stg_review"))
 
 
 def approx_votes_quantiles(spark, folder):
-    from shelfmark.operators.sketches import votes_quantiles
-    return votes_quantiles(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
+    return sketches.votes_quantiles(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
 
 
 def heavy_hitter_customers(spark, folder):
-    from shelfmark.operators.sketches import heavy_hitters
-    return heavy_hitters(_stg(spark, folder, "stg_review"))
+    return sketches.heavy_hitters(_stg(spark, folder, "stg_review"))
 
 
 def sample_reviews(spark, folder, fraction: float = 0.01, seed: int = 42):
-    from shelfmark.operators.sketches import sample_rows
-    return sample_rows(_stg(spark, folder, "stg_review"), "id_review", fraction, seed)
+    return sketches.sample_rows(_stg(spark, folder, "stg_review"), "id_review", fraction, seed)
 
 
 # ---------------------------------------------------------------- models
 
 def rating_prediction(spark, folder):
-    from shelfmark.operators.models import rating_prediction as run
-    return run(_stg(spark, folder, "stg_review"))
+    return models.rating_prediction(_stg(spark, folder, "stg_review"))
 
 
 def group_from_title(spark, folder):
-    from shelfmark.operators.models import group_from_title as run
-    return run(_stg(spark, folder, "stg_product"))
+    return models.group_from_title(_stg(spark, folder, "stg_product"))
 
 
 def review_based_recommendations(spark, folder):
-    from shelfmark.operators.models import review_based_recommendations as run
-    return run(_stg(spark, folder, "stg_review"))
+    return models.review_based_recommendations(_stg(spark, folder, "stg_review"))
 
 
 def helpful_votes_model(spark, folder):
-    from shelfmark.operators.models import helpful_votes_model as run
-    return run(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
+    return models.helpful_votes_model(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
 
 
 # ---------------------------------------------------------------- streams
 
 def _land_reviews(spark, folder, n_chunks: int = 8) -> str:
-    from shelfmark.streaming.replay import land_by_range
     source = scratch_path(spark, "review-stream")
-    land_by_range(_stg(spark, folder, "stg_review"), "id_review", source, n_chunks)
+    replay.land_by_range(_stg(spark, folder, "stg_review"), "id_review", source, n_chunks)
     return source + "/*"
 
 
 def streaming_review_counts(spark, folder):
-    from shelfmark.streaming.jobs import streaming_review_counts as run
-    return run(spark, _land_reviews(spark, folder), scratch_path(spark, "review-counts"))
+    return streams.streaming_review_counts(spark, _land_reviews(spark, folder), scratch_path(spark, "review-counts"))
 
 
 def weekly_review_windows(spark, folder):
-    from shelfmark.streaming.jobs import weekly_review_windows as run
-    return run(spark, _land_reviews(spark, folder), scratch_path(spark, "weekly"))
+    return streams.weekly_review_windows(spark, _land_reviews(spark, folder), scratch_path(spark, "weekly"))
 
 
 def stream_first_review_per_customer(spark, folder):
-    from shelfmark.streaming.jobs import stream_first_review_per_customer as run
-    return run(spark, _land_reviews(spark, folder), scratch_path(spark, "first-review"))
+    return streams.stream_first_review_per_customer(spark, _land_reviews(spark, folder),
+                                                    scratch_path(spark, "first-review"))
 
 
 def streaming_top_products(spark, folder):
-    from shelfmark.streaming.jobs import streaming_top_products as run
-    return run(spark, _land_reviews(spark, folder), scratch_path(spark, "top-products"))
+    return streams.streaming_top_products(spark, _land_reviews(spark, folder), scratch_path(spark, "top-products"))
 
 
 def stream_dump_ingest(spark, folder):
-    from shelfmark.plans.incremental import deliveries
-    from shelfmark.streaming.jobs import stream_dump_ingest as run
-    from shelfmark.streaming.replay import land_by_key
     lines = tables.dump_lines(spark, folder)
     source = scratch_path(spark, "dump-stream")
-    land_by_key(lines, "file_name", [f for f, _ in deliveries(lines)], source)
-    return run(spark, source + "/*", scratch_path(spark, "dump-ingest"))
+    replay.land_by_key(lines, "file_name", [f for f, _ in incremental.deliveries(lines)], source)
+    return streams.stream_dump_ingest(spark, source + "/*", scratch_path(spark, "dump-ingest"))
 
 
 def dump_top_reviewed_products(spark, folder, k: int = 5):
