@@ -99,3 +99,20 @@ def test_untyped_values_abort_the_load(spark, scratch, change):
 
 def test_golden_dump_loads_every_table(spark, scratch):
     assert statuses(spark, G.GOLDEN_DUMP, scratch) == LOADED
+
+
+def test_record_errors_list_each_bad_value(spark):
+    # Made-up broken values, one per kind of problem.
+    text = (G.GOLDEN_DUMP.replace("salesrank: 7", "salesrank: n/a")
+            .replace("rating: 2  votes:   4  helpful:   0", "rating: x  votes:   4  helpful:")
+            .replace("2001-7-8  cutomer", "2001-2-30  cutomer")
+            .replace("Id:   5", "Id:   5b")
+            .replace("total: 0  downloaded: 0  avg rating: 0", "total: 0 downloaded: 0 avg rating: 0"))
+    errors = rec.record_errors(frame_lines(dump_frame(spark, text)))
+    got = sorted((r.field, r.raw) for r in errors.collect())
+    assert got == sorted([
+        ("salesrank", "n/a"), ("rating", "x"),
+        ("helpful", "2005-1-1  cutomer: C3  rating: x  votes:   4  helpful:"),
+        ("data_review", "2001-2-30"), ("id", "5b"),
+        ("avg_rating", "reviews: total: 0 downloaded: 0 avg rating: 0"),
+    ])
