@@ -83,7 +83,7 @@ def category_edges(framed: DataFrame, nodes: DataFrame | None = None) -> DataFra
 def categories_table(framed: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """One row per category id from its first emission (record, path, leaf first).
 
-    As in the source system, the father column holds the id visited just before
+    For compatibility with existing catalogue tables, the father column holds the id visited just before
     (a child on the path), NULL where the category first appeared as a leaf.
     """
     nodes = nodes if nodes is not None else path_nodes(framed)
@@ -137,7 +137,7 @@ def product_similar(summary: DataFrame, scope: str = "seen") -> DataFrame:
     """Similar edges whose target ASIN is on a record.
 
     scope='seen': the target must appear at or before the linking record (the
-    source system's rule). scope='catalog': anywhere in the dump.
+    catalogue's established rule). scope='catalog': anywhere in the dump.
     Repeated pairs are collapsed before the join, keeping each pair's latest
     record, which is the one most likely to satisfy the order rule.
     """
