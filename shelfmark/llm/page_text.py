@@ -48,6 +48,8 @@ PARTS = frozenset("html body div section article main nav aside header footer fo
 #: Elements that end where the next one of their kind or a block begins.
 LOOSE_TAGS = frozenset("p li dt dd option".split())
 
+#: Score of a tag that is at home in articles.
+INNER_TAG = -0.01
 #: Labelled pages to learn from, about.
 LABELLED_PAGES = 2000
 SPACE = re.compile(r"\s+")
@@ -126,17 +128,22 @@ def feature_counts(html: str) -> dict[str, tuple[int, int]]:
 def scores(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     """Score of each feature: words between 0.1 and 1, tags below zero, by how much more often they stand inside."""
     odds = {f: math.log((a + 1) / (b + 1)) for f, (a, b) in counts.items()}
-    return {f: min(1.0, max(0.1, o)) if f.startswith("word ") else min(-0.01, o) for f, o in odds.items()}
+    return {f: min(1.0, max(0.1, o)) if f.startswith("word ") else min(INNER_TAG, o) for f, o in odds.items()}
 
 
 def main_text(html: str | None, score: dict[str, float]) -> str:
     """Text of the best-scoring part of a page, a line per block; empty if no part scores above zero."""
     page = _Page(html or "")
     best, total, start, span = 0.0, 0.0, 0, None
-    for k, (feature, words, _, aside, _) in enumerate(page.steps):
+    for k, (feature, words, _, aside, inside) in enumerate(page.steps):
         if aside:
             continue
-        total += words * score.get(feature, 0.5) if words else score.get(feature, -1.0)
+        if inside:  # what the page itself calls its article
+            total += words or INNER_TAG
+        elif words:
+            total += words * score.get(feature, 0.5)
+        else:
+            total += score.get(feature, -3.0 if feature.strip("/") in PARTS else 5 * INNER_TAG)
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
