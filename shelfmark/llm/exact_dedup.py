@@ -59,7 +59,8 @@ def _merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(new)
         copies = pa.array(np.add.reduceat(batch.column("copies").to_numpy(), starts))
         merged = batch.take(pa.array(starts))
-        merged = merged.set_column(merged.schema.get_field_index("copies"), "copies", copies)
+        merged = pa.RecordBatch.from_arrays([copies if name == "copies" else merged.column(name) for name in batch.schema.names],
+                                            schema=batch.schema)
         yield merged.slice(0, merged.num_rows - 1)
         held = merged.slice(merged.num_rows - 1)
     if held is not None:
