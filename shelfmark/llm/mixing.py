@@ -89,8 +89,8 @@ def mixed(docs: DataFrame, seed: int = 17, row: str | None = None) -> DataFrame:
                     .select("row", "doc_id", "size", "source_size", "target", "source_number", "key", "epochs", "rest",
                             (start + F.col("size") <= F.col("rest")).alias("chosen")), "front")
     # What the front leaves of the budget goes to the one document whose size comes closest to it.
-    gaps = front.groupBy(F.col("source_number").alias("s")).agg(
-        (F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap"))
+    gaps = written(front.groupBy(F.col("source_number").alias("s")).agg(
+        (F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap")), "gaps")
     fits = ~F.col("chosen") & (F.col("size") < 2 * F.col("gap"))
     last = (front.join(gaps, F.col("source_number") == F.col("s")).where(fits).groupBy("source_number")
             .agg(F.min_by("row", F.struct(F.abs(F.col("size") - F.col("gap")), "key", "row")).alias("last_row"))
