@@ -18,8 +18,10 @@ WINDOW = 5
 #: Phrases of notices that sites put on every page.
 BOILERPLATE = ("all rights reserved", "cookie", "privacy policy", "terms of use", "terms of service",
                "subscribe to", "sign in", "log in", "click here", "enable javascript", "powered by")
-#: Separators between the entries of a menu.
-MENU = r"[|»›•·]"
+#: Characters of the longest line that can be such a notice.
+NOTICE_LENGTH = 150
+#: Three separators between the entries of a menu.
+MENU = r"(?:[|»›•·][^|»›•·]*+){3}"
 #: Marks that end a sentence or a part of one.
 SENTENCE_END = r"[.!?…:;。！？]"
 #: Marks that decorate a word instead of ending it.
@@ -30,13 +32,13 @@ def _covered(windows: Column) -> Column:
     """Words that stand in a window found twice or more; ``windows``: a hash for each start position."""
     at = lambda a, i: F.get(a, i)["h"]
     # Equal windows become neighbours; their start positions, in order, then cover up to WINDOW words each.
-    repeated = lambda s: F.array_sort(F.filter(
+    repeated = lambda s: F.sort_array(F.filter(
         F.transform(s, lambda w, i: F.when((w["h"] == at(s, i - 1)) | (w["h"] == at(s, i + 1)), w["i"])),
         lambda i: i.isNotNull()))
     cover = lambda r: F.aggregate(
         F.transform(r, lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(r, i + 1) - p, F.lit(WINDOW)))),
         F.lit(0), lambda total, n: total + n)
-    ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
         let(let(ordered, repeated), cover))
 
@@ -55,9 +57,17 @@ def repeated_words(words: Column) -> Column:
 def good_line(line: Column) -> Column:
     """Whether a line reads like text: sentence marks, no menu, no notice, little decoration."""
     words = F.regexp_count(line, F.lit(f"[^{SPACE}]+"))
-    notice = F.lower(line).rlike("|".join(BOILERPLATE)) & (words < 25)
-    return (line.rlike(SENTENCE_END) & (F.regexp_count(line, F.lit(MENU)) < 3) & ~notice
-            & (5 * F.regexp_count(line, F.lit(DECORATION)) <= words))
+    notice = let(F.lower(line), lambda low: F.exists(F.array(*map(F.lit, BOILERPLATE)), lambda phrase: F.contains(low, phrase)))
+    return (line.rlike(SENTENCE_END) & ~line.rlike(MENU)
+            & (~line.rlike(DECORATION) | (5 * F.regexp_count(line, F.lit(DECORATION)) <= words))
+            & ((F.length(line) > NOTICE_LENGTH) | ~notice))
+
+
+def letters(text: Column) -> Column:
+    """Characters of a text that stand in words."""
+    for mark in " \t\n\v\f\r":
+        text = F.replace(text, F.lit(mark), F.lit(""))
+    return F.length(text)
 
 
 def line_rules(docs: DataFrame, least_words: int = 10, most_repeated: int = 20, least_left: int = 50) -> DataFrame:
@@ -69,7 +79,6 @@ def line_rules(docs: DataFrame, least_words: int = 10, most_repeated: int = 20,
     text has no words and fails. Repeated rows are judged alike; a column ``quality`` of the input is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    letters = lambda t: F.length(t) - F.regexp_count(t, F.lit(f"[{SPACE}]"))
     lines = F.split(text, "\n")
     filled = F.filter(lines, lambda x: x.rlike(f"[^{SPACE}]"))
     clean = F.array_join(F.filter(lines, good_line), "\n")
