@@ -30,29 +30,57 @@ LENGTH, SEQUENCES = 2048, 64
 #: Id that ends a document.
 END = 2
 #: Words whose ids a task remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
-FILE_SCHEMA = pa.schema([("ids", pa.list_(pa.uint32(), LENGTH)), ("mask", pa.list_(pa.uint8(), LENGTH))])
+
+def file_schema(ids: int) -> pa.Schema:
+    """Columns of a file for a tokenizer with so many ids: the ids take two bytes if they fit."""
+    return pa.schema([("ids", pa.list_(pa.uint16() if ids <= 1 << 16 else pa.uint32(), LENGTH)), ("mask", pa.list_(pa.bool_(), LENGTH))])
+
+
+#: Columns of the table that lists the documents.
 INDEX_SCHEMA = "part int, file string, doc_id long, place long, n_tokens long"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never reach over white space, and remembers the words it met."""
+    """Encodes texts with a tokenizer whose tokens never reach over white space, and remembers the words it met.
+
+    The tokenizer has to ignore case and to keep letters apart from other marks.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        self.marks = {m: self._ids([m])[0] for m in ".,"}
+        self.between, = self.tokenizer.encode("|", add_special_tokens=False).ids
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, np.uint32).tobytes() for e in found]
+
+    def _learn(self, words: list[str]) -> None:
+        # Most words differ from known ones in case or in the mark behind them only.
+        plain = {w: w.lower() if w.isascii() else w for w in words}
+        parts = {w: (p[:-1], p[-1]) if p[-1] in self.marks and p[-2:-1].isalpha() else (p, "") for w, p in plain.items()}
+        new = {p for p, _ in parts.values() if p not in self.known}
+        letters = [p for p in new if p.isalpha()]
+        for k in range(0, len(letters), 1000):  # many words in one text, with a mark between them that none of them holds
+            some = letters[k: k + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" | ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            cuts = np.flatnonzero(ids == self.between)
+            self.known.update(zip(some, (ids[a:b].tobytes() for a, b in zip(np.r_[0, cuts + 1], np.r_[cuts, len(ids)]))))
+        others = [p for p in new if not p.isalpha()]
+        self.known.update(zip(others, self._ids(others)))
+        self.known.update((w, self.known[p] + self.marks.get(mark, b"")) for w, (p, mark) in parts.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for of in words for w in of if w not in self.known})
+        new = {w for of in words for w in of if w not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {"": b""}
-            new = list({w for of in words for w in of if w})
-        for k in range(0, len(new), 10_000):
-            some = new[k: k + 10_000]
-            self.known.update(zip(some, (np.array(e.ids, np.uint32).tobytes() for e in
-                                         self.tokenizer.encode_batch(some, add_special_tokens=False))))
+            new = {w for of in words for w in of if w}
+        if new:
+            self._learn(list(new))
         return [np.frombuffer(b"".join([self.known[w] for w in of]), np.uint32) for of in words]
 
 
@@ -66,12 +94,13 @@ def loaded(path: str) -> WordEncoder:
 class TokenWriter:
     """Packs ids into the sequences of one file."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, schema: pa.Schema):
+        self.schema = schema
         self.path = f"{folder}/{uuid.uuid4().hex}.arrow"
         system, path = opened(self.path)
         system.create_dir(path.rpartition("/")[0], recursive=True)
         self.out = system.open_output_stream(path)
-        self.file = pa.ipc.new_file(self.out, FILE_SCHEMA)
+        self.file = pa.ipc.new_file(self.out, schema)
         self.held: list[np.ndarray] = []
         self.waiting = self.size = 0
 
@@ -90,12 +119,12 @@ class TokenWriter:
         self.waiting = len(self.held[0])
 
     def _write(self, ids: np.ndarray) -> None:
-        mask = np.ones(-(-len(ids) // LENGTH) * LENGTH, np.uint8)
-        mask[len(ids):] = 0
-        padded = np.zeros(len(mask), np.uint32)
+        padded = np.zeros(-(-len(ids) // LENGTH) * LENGTH, np.uint32)
         padded[: len(ids)] = ids
+        columns = padded, np.arange(len(padded)) < len(ids)
         self.file.write_batch(pa.RecordBatch.from_arrays(
-            [pa.FixedSizeListArray.from_arrays(pa.array(x), LENGTH) for x in (padded, mask)], schema=FILE_SCHEMA))
+            [pa.FixedSizeListArray.from_arrays(pa.array(x).cast(f.type.value_type), LENGTH) for x, f in zip(columns, self.schema)],
+            schema=self.schema))
 
     def close(self) -> None:
         if self.waiting:
@@ -135,7 +164,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         encoder = loaded(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         end, writer = np.array([END], np.uint32), None
         for batch in batches:
-            writer = writer or TokenWriter(folder)
+            writer = writer or TokenWriter(folder, file_schema(encoder.tokenizer.get_vocab_size()))
             sizes, first = [], writer.size
             texts = batch.column("text").to_pylist()
             for k in range(0, len(texts), 500):
