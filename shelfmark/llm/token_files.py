@@ -30,7 +30,7 @@ LENGTH, SEQUENCES = 2048, 64
 #: Id that ends a document.
 END = 2
 #: Words whose ids a task remembers at most.
-REMEMBERED = 800_000
+REMEMBERED = 1_500_000
 
 
 def file_schema(ids: int) -> pa.Schema:
