@@ -74,12 +74,13 @@ def to_int(c: Column) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    return c.try_cast("double")
+    """Value of a decimal number, NULL for anything else (a cast alone also takes ``4.5f`` or ``0x1p3``)."""
+    return F.when(c.rlike(r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"), c.try_cast("double"))
 
 
 def to_date(c: Column) -> Column:
     """A real calendar date written year-month-day, else NULL (no exception under ANSI)."""
-    return F.try_to_date(c, DATE_FORMAT)
+    return F.when(c.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, DATE_FORMAT))
 
 
 def space_pieces(stripped: Column) -> Column:
@@ -112,11 +113,6 @@ def category_id(token: Column) -> Column:
     return to_int(strip(F.regexp_replace(F.substring_index(token, "[", -1), r"\]+$", "")))
 
 
-def valid_staged_date(raw: Column) -> Column:
-    """Typed date for a staged year-month-day text; NULL when absent or not a real date."""
-    return to_date(raw)
-
-
 def trimmed_length(c: Column) -> Column:
     """Length in characters after removing trailing spaces (spaces beyond a limit are allowed)."""
     return F.length(F.regexp_replace(c, " +$", ""))

@@ -44,19 +44,19 @@ def similar_per_product(product_similar: DataFrame) -> DataFrame:
 
 def view_review(product: DataFrame, review: DataFrame, product_similar: DataFrame,
                 product_categories: DataFrame) -> DataFrame:
-    """Per distinct product: review, similar and category row counts, zero-filled."""
-    ids = product.select("id_product").distinct()
-    return (
-        ids.join(reviews_per_product(review), "id_product", "left")
-        .join(similar_per_product(product_similar), "id_product", "left")
-        .join(categories_per_product(product_categories), "id_product", "left")
-        .select(
-            "id_product",
-            F.coalesce("review_count", F.lit(0)).cast("long").alias("downloaded"),
-            F.coalesce("similar_count", F.lit(0)).cast("long").alias("num_similares"),
-            F.coalesce("category_count", F.lit(0)).cast("long").alias("num_categorias"),
-        )
-    )
+    """Per distinct product: review, similar and category row counts, zero-filled.
+
+    The rows of all four tables meet in one aggregation, which is combined before its only shuffle.
+    """
+    counted = {"downloaded": (review, "id_review"), "num_similares": (product_similar, "asin_similar"),
+               "num_categorias": (product_categories, "id_category_son")}
+    entries = product.select("id_product", F.lit(True).alias("known"), *(F.lit(0).alias(name) for name in counted))
+    for name, (rows, column) in counted.items():
+        there = F.col(column).isNotNull().cast("int")
+        entries = entries.unionAll(rows.select(
+            "id_product", F.lit(False), *(there if other == name else F.lit(0) for other in counted)))
+    return (entries.groupBy("id_product").agg(F.bool_or("known").alias("known"), *(F.sum(name).alias(name) for name in counted))
+            .where("known").drop("known"))
 
 
 def register_view_review(product: DataFrame, review: DataFrame, product_similar: DataFrame,
@@ -96,7 +96,9 @@ def report_for_asin(product: DataFrame, review: DataFrame, product_similar: Data
     """The view's counts for the product(s) carrying one ASIN (exact after stripping the argument)."""
     wanted = product.where(F.col("asin") == strip(F.lit(asin)))
     titled = wanted.groupBy("id_product").agg(F.min("title").alias("title"))
-    counts = view_review(wanted.select("id_product"), review, product_similar, product_categories)
+    ids = wanted.select("id_product").distinct()
+    own = (rows.join(ids, "id_product", "left_semi") for rows in (review, product_similar, product_categories))
+    counts = view_review(ids, *own)
     return titled.join(counts, "id_product").select(
         "id_product", "title", "downloaded", "num_similares", "num_categorias")
 
@@ -253,14 +255,20 @@ CATEGORIES_PER_PRODUCT_SQL = (
 SIMILAR_PER_PRODUCT_SQL = (
     "SELECT id_product, COUNT(asin_similar) AS similar_count FROM stg_similar GROUP BY id_product")
 
-VIEW_REVIEW_SQL = """
-SELECT p.id_product, COALESCE(r.n, 0) AS downloaded, COALESCE(s.n, 0) AS num_similares,
-       COALESCE(c.n, 0) AS num_categorias
-FROM (SELECT DISTINCT id_product FROM stg_product) p
-LEFT JOIN (SELECT id_product, COUNT(id_review) AS n FROM stg_review GROUP BY id_product) r USING (id_product)
-LEFT JOIN (SELECT id_product, COUNT(asin_similar) AS n FROM stg_similar GROUP BY id_product) s USING (id_product)
-LEFT JOIN (SELECT id_product, COUNT(id_category_son) AS n FROM stg_product_category GROUP BY id_product) c
-  USING (id_product)"""
+#: The view over any four tables that hold the relations.
+VIEW_REVIEW_OVER = """
+SELECT id_product, CAST(SUM(reviews) AS BIGINT) AS downloaded, CAST(SUM(links) AS BIGINT) AS num_similares,
+       CAST(SUM(nodes) AS BIGINT) AS num_categorias
+FROM (
+  SELECT id_product, 1 AS products, 0 AS reviews, 0 AS links, 0 AS nodes FROM {product}
+  UNION ALL SELECT id_product, 0, CAST(id_review IS NOT NULL AS INT), 0, 0 FROM {review}
+  UNION ALL SELECT id_product, 0, 0, CAST(asin_similar IS NOT NULL AS INT), 0 FROM {product_similar}
+  UNION ALL SELECT id_product, 0, 0, 0, CAST(id_category_son IS NOT NULL AS INT) FROM {product_categories}
+) AS entries
+GROUP BY id_product HAVING SUM(products) > 0"""
+
+VIEW_REVIEW_SQL = VIEW_REVIEW_OVER.format(product="stg_product", review="stg_review", product_similar="stg_similar",
+                                          product_categories="stg_product_category")
 
 TOP_REVIEWED_PRODUCTS_SQL = """
 SELECT p.id_product, p.title, COALESCE(r.n, 0) AS quantidade_reviews

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8% once a sketch is dense
 
 
+def _named(customer: str) -> Column:
+    """A customer as the sketches count it: they pass over empty texts, which are a value here."""
+    return F.concat(F.lit("="), F.col(customer))
+
+
 def _product_groups(product: DataFrame) -> DataFrame:
     return product.select("id_product", "prod_group").distinct()
 
@@ -43,11 +48,11 @@ def approx_distinct_reviewers_per_product(review: DataFrame, lg_k: int = HLL_LG_
     so small counts come out exact and large ones within the sketch's error.
     """
     return review.groupBy("id_product").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_k)).cast("double").alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(_named("customer"), lg_k)).cast("double").alias("approx_customers"))
 
 
 def approx_distinct_customers_per_group(product: DataFrame, review: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    sketches = review.groupBy("id_product").agg(F.hll_sketch_agg("customer", lg_k).alias("sk"))
+    sketches = review.groupBy("id_product").agg(F.hll_sketch_agg(_named("customer"), lg_k).alias("sk"))
     return (
         _product_groups(product).join(sketches, "id_product")
         .groupBy("prod_group")

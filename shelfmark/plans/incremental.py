@@ -1,7 +1,7 @@
 """Delivery-by-delivery catalogue merge with insert-if-absent semantics.
 
-Each dump file is a delivery. Deliveries are applied in (file_time,
-file_name) order; delivery number s writes its new rows of every table into
+Each dump file is a delivery. Those that are there are applied in (file_time,
+file_name) order and numbered as they are applied; delivery number s writes its new rows of every table into
 ``<state>/<table>/seq=<s>`` (overwrite) and then records itself in
 ``<state>/_applied/seq=<s>``. What delivery s adds depends only on the
 folders of deliveries before it, so:
@@ -78,23 +78,24 @@ def apply_delivery(spark: SparkSession, dump_lines: DataFrame, file_name: str, s
      .write.mode("overwrite").parquet(f"{state}/_applied/seq={seq}"))
 
 
-def applied(spark: SparkSession, state: str) -> set[int]:
+def applied(spark: SparkSession, state: str) -> dict[str, int]:
+    """The files that are merged, with their delivery numbers."""
     df = _read(spark, state, "_applied")
-    return set() if df is None else {r["applied_seq"] for r in df.select("applied_seq").collect()}
+    return {} if df is None else {r["file_name"]: r["applied_seq"] for r in df.collect()}
 
 
 def incremental_merge(spark: SparkSession, dump_lines: DataFrame, state: str, max_deliveries: int | None = None) -> int:
-    """Apply every delivery not yet recorded, in order; returns how many were applied in this call."""
+    """Apply every delivery not yet recorded, in order; returns how many were applied in this call.
+
+    A file gets the next free number when its turn comes, so one that turns up late is merged once, after those
+    already there, whatever its time.
+    """
     done = applied(spark, state)
-    count = 0
-    for seq, (file_name, _) in enumerate(deliveries(dump_lines)):
-        if seq in done:
-            continue
-        if max_deliveries is not None and count >= max_deliveries:
-            break
+    waiting = [name for name, _ in deliveries(dump_lines) if name not in done][:max_deliveries]
+    first = max(done.values(), default=-1) + 1
+    for seq, file_name in enumerate(waiting, first):
         apply_delivery(spark, dump_lines, file_name, seq, state)
-        count += 1
-    return count
+    return len(waiting)
 
 
 def merged_table(spark: SparkSession, state: str, table: str) -> DataFrame:

@@ -204,9 +204,8 @@ def weekly_review_windows(spark: SparkSession, source: str, work: str, late_days
         tagged = with_prev.withColumn("latest_before", latest).persist()
         write_batch(tagged.where(F.datediff("latest_before", "review_date") > late_days)
                     .select("id_review", "review_date", "latest_before"), late, batch_id)
-        window = F.window(F.col("review_date").cast("timestamp"), "7 days", "7 days", "4 days")
-        write_batch(tagged.groupBy(window.alias("w")).agg(F.count(F.lit(1)).alias("n_reviews"))
-                    .select(F.col("w.start").cast("date").alias("week_start"), "n_reviews"), weeks, batch_id)
+        write_batch(tagged.groupBy(F.trunc("review_date", "week").alias("week_start"))  # its Monday
+                    .agg(F.count(F.lit(1)).alias("n_reviews")), weeks, batch_id)
         write_batch(tagged.agg(F.max("review_date").alias("max_date")), maxes, batch_id)
         tagged.unpersist()
 
