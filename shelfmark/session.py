@@ -2,10 +2,9 @@
 
 Jobs that write intermediate tables (the parsed dump, streaming state, staging
 CSV) put them under the cluster's shared checkpoint folder, read from the
-session's ``spark.checkpoint.dir`` setting. Where that is unset, the folder
-``checkpoints`` under the session's warehouse location (shared storage on a
-cluster) is registered instead; nothing falls back to a machine-local
-temporary folder.
+session's ``spark.checkpoint.dir`` setting. Where that is unset, a local session
+uses the folder ``checkpoints`` under its warehouse location; on a cluster, whose
+machines may not share that folder, it is an error.
 """
 
 from __future__ import annotations
@@ -50,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
