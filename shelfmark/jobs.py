@@ -386,34 +386,40 @@ def helpful_votes_model(spark, folder):
 
 # ---------------------------------------------------------------- streams
 
-def _land_reviews(spark, folder, n_chunks: int = 8) -> str:
-    source = scratch_path(spark, "review-stream")
-    replay.land_by_range(_stg(spark, folder, "stg_review"), "id_review", source, n_chunks)
-    return source + "/*"
+def _review_files(folder: str) -> str:
+    return tables.table_path(folder, "stg_review")
+
+
+def _announced_reviews(spark, folder, n_ranges: int = 8) -> str:
+    source = scratch_path(spark, "review-ranges")
+    replay.announce_id_ranges(_stg(spark, folder, "stg_review"), "id_review", source, n_ranges)
+    return source
 
 
 def streaming_review_counts(spark, folder):
-    return streams.streaming_review_counts(spark, _land_reviews(spark, folder), scratch_path(spark, "review-counts"))
+    return streams.streaming_review_counts(spark, _review_files(folder), scratch_path(spark, "review-counts"))
 
 
 def weekly_review_windows(spark, folder):
-    return streams.weekly_review_windows(spark, _land_reviews(spark, folder), scratch_path(spark, "weekly"))
+    return streams.weekly_review_windows(spark, _announced_reviews(spark, folder),
+                                         lambda: _stg(spark, folder, "stg_review"), scratch_path(spark, "weekly"))
 
 
 def stream_first_review_per_customer(spark, folder):
-    return streams.stream_first_review_per_customer(spark, _land_reviews(spark, folder),
-                                                    scratch_path(spark, "first-review"))
+    return streams.stream_first_review_per_customer(
+        spark, _announced_reviews(spark, folder), lambda: _stg(spark, folder, "stg_review"),
+        scratch_path(spark, "first-review"))
 
 
 def streaming_top_products(spark, folder):
-    return streams.streaming_top_products(spark, _land_reviews(spark, folder), scratch_path(spark, "top-products"))
+    return streams.streaming_top_products(spark, _review_files(folder), scratch_path(spark, "top-products"))
 
 
 def stream_dump_ingest(spark, folder):
-    lines = tables.dump_lines(spark, folder)
-    source = scratch_path(spark, "dump-stream")
-    replay.land_by_key(lines, "file_name", [f for f, _ in incremental.deliveries(lines)], source)
-    return streams.stream_dump_ingest(spark, source + "/*", scratch_path(spark, "dump-ingest"))
+    source = scratch_path(spark, "dump-deliveries")
+    replay.announce_deliveries(tables.dump_lines(spark, folder), source)
+    return streams.stream_dump_ingest(spark, source, lambda: tables.dump_lines(spark, folder),
+                                      scratch_path(spark, "dump-ingest"))
 
 
 def dump_top_reviewed_products(spark, folder, k: int = 5):

@@ -12,13 +12,14 @@ large share of all reviews) into one task. Instead each file is cut into
 blocks of ``block_lines`` consecutive line numbers:
 
 1. one aggregate pass summarises every block (Id count, last Id line);
-2. small windows over the block summaries give each block its carried-in
-   state (Ids before it, the last Id line of earlier blocks of the file);
+2. small windows over one file's block summaries give each block its
+   carried-in state (Ids before it in the file, the last Id line), and a
+   window over one row per file adds the Ids of earlier files;
 3. a window partitioned by block finishes the prefix inside each block, so no
    task ever holds more than ``block_lines`` lines.
 
-The summary table has one row per block, so its size is the line count divided
-by the block size, independent of how lines are spread over files or records.
+Only the window over files has no partitions, and it holds one row per file;
+every other window holds the blocks of one file or the lines of one block.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import dump_syntax as ds
 
-# Block sizing: aim for at most TARGET_BLOCKS blocks (the global running sum
-# runs over one row per block) and at least MIN_BLOCK_LINES lines per block.
+# Block sizing: at most TARGET_BLOCKS blocks per file (a file's running sums
+# hold one row per block) and at least MIN_BLOCK_LINES lines per block.
 TARGET_BLOCKS = 1 << 20
 MIN_BLOCK_LINES = 1 << 12
 DEFAULT_BLOCK_LINES = None
@@ -46,6 +47,18 @@ def block_size_for(dump_lines: DataFrame) -> int:
     return max(MIN_BLOCK_LINES, -(-int(top) // TARGET_BLOCKS))
 
 
+def _before_block(blocks: DataFrame, count: str, name: str) -> DataFrame:
+    """Add to each block the total of ``count`` over all earlier blocks in dump order."""
+    in_file = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_files = (blocks.groupBy("file_name").agg(F.sum(count).alias("n_file"))
+                     .select("file_name", F.coalesce(F.sum("n_file").over(files), F.lit(0)).alias("n_earlier")))
+    return (blocks.withColumn("n_in_file", F.coalesce(F.sum(count).over(in_file), F.lit(0)))
+            .join(earlier_files, "file_name")
+            .withColumn(name, F.col("n_earlier") + F.col("n_in_file"))
+            .drop("n_earlier", "n_in_file"))
+
+
 def classify_lines(dump_lines: DataFrame, block_lines: int) -> DataFrame:
     """Strip each dump line, claim it by the grammar, and tag its line block."""
     text = ds.strip(F.col("line"))
@@ -90,13 +103,10 @@ def frame_lines(dump_lines: DataFrame, block_lines: int | None = DEFAULT_BLOCK_L
         F.max("id_line").alias("last_id_line"),
         F.max_by("id_val", "id_line").alias("last_id_val"),
     )
-    # 2. Carried-in state per block. The global running sum runs over block
-    #    summaries only (rows = lines / block_lines), never over lines.
-    before_all = Window.orderBy("file_name", "blk").rowsBetween(Window.unboundedPreceding, -1)
+    # 2. Carried-in state per block, from earlier blocks of its file and from earlier files.
     before_in_file = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select(
-        "file_name", "blk",
-        F.coalesce(F.sum("n_ids").over(before_all), F.lit(0)).alias("ids_before"),
+    carried = _before_block(blocks, "n_ids", "ids_before").select(
+        "file_name", "blk", "ids_before",
         F.max("last_id_line").over(before_in_file).alias("carry_line"),
         F.max_by("last_id_val", "last_id_line").over(before_in_file).alias("carry_val"),
     )
@@ -129,9 +139,7 @@ def number_reviews(review_lines: DataFrame) -> DataFrame:
     """
     pieces = review_lines.groupBy("file_name", "blk", "record_no").agg(F.count("*").alias("n"))
     block_totals = pieces.groupBy("file_name", "blk").agg(F.sum("n").alias("n_blk"))
-    before_all = Window.orderBy("file_name", "blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_offsets = block_totals.select(
-        "file_name", "blk", F.coalesce(F.sum("n_blk").over(before_all), F.lit(0)).alias("blk_before"))
+    block_offsets = _before_block(block_totals, "n_blk", "blk_before").select("file_name", "blk", "blk_before")
     in_block = Window.partitionBy("file_name", "blk").orderBy("record_no").rowsBetween(Window.unboundedPreceding, -1)
     same_record = Window.partitionBy("record_no").orderBy("file_name", "blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

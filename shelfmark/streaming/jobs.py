@@ -1,4 +1,8 @@
-"""Structured Streaming jobs over file streams of reviews and dump files.
+"""Structured Streaming jobs over reviews and dump files as they arrive.
+
+Running counts do not depend on order and stream the review files themselves.
+Jobs that do depend on it stream announcements (``replay``) of complete id
+ranges or dump files, and each batch reads the announced rows in parallel.
 
 Every job reads a file stream (``readStream.parquet`` with
 ``maxFilesPerTrigger``), keeps its progress in a checkpoint folder, and
@@ -13,6 +17,8 @@ the per-batch functions receive only the keys that changed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +29,8 @@ from shelfmark.functions.sql_fragments import DUMP_LINES_CTE, VALID_DATE, colon_
 from shelfmark.operators import records as rec
 from shelfmark.operators.framing import frame_lines
 from shelfmark.operators.prefix import running_max_before
+from shelfmark.session import checkpoint_root
+from shelfmark.streaming.replay import DELIVERY_SCHEMA, RANGE_SCHEMA
 
 REVIEW_SCHEMA = T.StructType([
     T.StructField("id_review", T.LongType()),
@@ -34,15 +42,14 @@ REVIEW_SCHEMA = T.StructType([
     T.StructField("helpful", T.IntegerType()),
 ])
 
-DUMP_LINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("file_time", T.TimestampNTZType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
 
+def announced_reviews(ranges: DataFrame, review: DataFrame) -> DataFrame:
+    """Reviews whose ids lie in the announced ranges (a file of announcements holds one)."""
+    lo, hi = ranges.agg(F.min("first_id"), F.max("last_id")).first()
+    return review.where(F.col("id_review").between(lo, hi) if lo is not None else F.lit(False))
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+
+def file_stream(spark: SparkSession, source: str, schema: T.StructType | str, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
 
@@ -156,13 +163,16 @@ FIRST_SCHEMA = T.StructType([
     T.StructField("id_product", T.LongType()), T.StructField("data_review", T.StringType())])
 
 
-def stream_first_review_per_customer(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
-                                     max_batches: int | None = None) -> DataFrame:
-    """Emit each customer's first review once; customers seen in earlier batches are skipped."""
+def stream_first_review_per_customer(spark: SparkSession, source: str, read_reviews: Callable[[], DataFrame],
+                                     work: str, max_batches: int | None = None) -> DataFrame:
+    """Emit each customer's first review once; customers seen in earlier batches are skipped.
+
+    ``source`` holds announced id ranges, ascending; ``read_reviews`` gives the table as it is now.
+    """
     out = f"{work}/first"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        firsts = (batch.where(F.col("customer").isNotNull())
+        firsts = (announced_reviews(batch, read_reviews()).where(F.col("customer").isNotNull())
                   .groupBy("customer")
                   .agg(F.min_by(F.struct("id_review", "id_product", "data_review"), F.col("id_review")).alias("r"))
                   .select("customer", F.col("r.id_review").alias("first_id_review"),
@@ -170,7 +180,7 @@ def stream_first_review_per_customer(spark: SparkSession, source: str, work: str
         seen = read_batches(spark, out, _copy(FIRST_SCHEMA), before=batch_id).select("customer")
         write_batch(firsts.join(seen, "customer", "left_anti"), out, batch_id)
 
-    run_until_caught_up(file_stream(spark, source, REVIEW_SCHEMA, files_per_batch), emit,
+    run_until_caught_up(file_stream(spark, source, RANGE_SCHEMA), emit,
                         f"{work}/checkpoint", "append", max_batches)
     return read_batches(spark, out, _copy(FIRST_SCHEMA)).drop("batch")
 
@@ -184,32 +194,33 @@ LATE_SCHEMA = T.StructType([
     T.StructField("latest_before", T.DateType())])
 
 
-def weekly_review_windows(spark: SparkSession, source: str, work: str, late_days: int = 180,
-                          files_per_batch: int = 1, max_batches: int | None = None) -> DataFrame:
+def weekly_review_windows(spark: SparkSession, source: str, read_reviews: Callable[[], DataFrame], work: str,
+                          late_days: int = 180, max_batches: int | None = None) -> DataFrame:
     """Reviews per Monday-to-Sunday week of the review date, late rows counted and also listed.
 
     A row is late when its date is more than ``late_days`` before the latest
     valid date among rows with a smaller id. The latest date of earlier
     batches is kept as one row per batch; inside a batch a blocked running
-    max gives the latest earlier date.
+    max gives the latest earlier date. ``source`` holds announced id ranges,
+    ascending; ``read_reviews`` gives the table as it is now.
     """
     weeks, late, maxes = f"{work}/weeks", f"{work}/late", f"{work}/max_date"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.select("id_review", to_date(F.col("data_review")).alias("review_date")) \
+        valid = announced_reviews(batch, read_reviews()).select("id_review", to_date(F.col("data_review")).alias("review_date")) \
             .where(F.col("review_date").isNotNull())
         before = read_batches(spark, maxes, _copy(MAXDATE_SCHEMA), before=batch_id).agg(F.max("max_date")).first()[0]
         with_prev = running_max_before(valid, "id_review", "review_date", "prev")
         latest = F.greatest(F.col("prev"), F.lit(before).cast("date")) if before is not None else F.col("prev")
-        tagged = with_prev.withColumn("latest_before", latest).persist()
+        tagged = with_prev.withColumn("latest_before", latest).checkpoint()
         write_batch(tagged.where(F.datediff("latest_before", "review_date") > late_days)
                     .select("id_review", "review_date", "latest_before"), late, batch_id)
         write_batch(tagged.groupBy(F.trunc("review_date", "week").alias("week_start"))  # its Monday
                     .agg(F.count(F.lit(1)).alias("n_reviews")), weeks, batch_id)
         write_batch(tagged.agg(F.max("review_date").alias("max_date")), maxes, batch_id)
-        tagged.unpersist()
 
-    run_until_caught_up(file_stream(spark, source, REVIEW_SCHEMA, files_per_batch), process,
+    checkpoint_root(spark)
+    run_until_caught_up(file_stream(spark, source, RANGE_SCHEMA), process,
                         f"{work}/checkpoint", "append", max_batches)
     return weekly_counts(spark, work)
 
@@ -231,24 +242,31 @@ INGEST_SCHEMA = T.StructType([
     T.StructField("n_reviews", T.IntegerType())])
 
 
-def stream_dump_ingest(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+def stream_dump_ingest(spark: SparkSession, source: str, read_lines: Callable[[], DataFrame], work: str,
                        max_batches: int | None = None) -> DataFrame:
-    """Parse each arriving dump file into records and append them; a file is never processed twice.
+    """Parse each complete dump file into records and append them; a file is never processed twice.
 
-    Each landed file holds one complete dump file (all its lines). Records
-    never span files, so every batch is framed and parsed on its own; a
-    dump file already parsed by an earlier batch is skipped.
+    ``source`` holds one announcement per complete file, with its number of
+    lines; ``read_lines`` gives the stored dump lines as they are now, in any
+    number of parts. If lines of an announced file are missing, the stream
+    stops with an error before it writes anything of that batch, and takes the
+    batch up again when it is restarted.
     """
     out = f"{work}/records"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         done = read_batches(spark, out, _copy(INGEST_SCHEMA), before=batch_id).select("file_name").distinct()
-        fresh = batch.join(done, "file_name", "left_anti")
-        summary = rec.record_summary(frame_lines(fresh))
+        fresh = {r["file_name"]: r["n_lines"] for r in batch.join(done, "file_name", "left_anti").collect()}
+        lines = read_lines().where(F.col("file_name").isin(list(fresh)))
+        stored = {r["file_name"]: r["count"] for r in lines.groupBy("file_name").count().collect()}
+        missing = sorted(name for name, n in fresh.items() if stored.get(name, 0) < n)
+        if missing:
+            raise ValueError(f"announced dump files with missing lines: {missing}")
+        summary = rec.record_summary(frame_lines(lines))
         write_batch(summary.select("file_name", "first_line_no", "id_product", "asin",
                                    F.col("review_lines").alias("n_reviews")), out, batch_id)
 
-    run_until_caught_up(file_stream(spark, source, DUMP_LINE_SCHEMA, files_per_batch), ingest,
+    run_until_caught_up(file_stream(spark, source, DELIVERY_SCHEMA), ingest,
                         f"{work}/checkpoint", "append", max_batches)
     return read_batches(spark, out, _copy(INGEST_SCHEMA)).drop("batch")
 

@@ -1,46 +1,41 @@
-"""Land an existing table as an ordered sequence of files for a file-stream source.
+"""Announce what a table holds, piece by piece, for streams that read the pieces themselves.
 
-Backfills and tests drive the streaming jobs through the same file source
-they use in production: rows are cut into consecutive ranges of an order
-column and each range is written as its own folder, one after another, so
-file modification times follow the order. A stream reading
-``<folder>/*`` with ``maxFilesPerTrigger`` then sees the ranges in order.
+A stream over announcements gets one small row for each piece of work: a range
+of ids, or a complete delivery with its number of lines. The batch then reads
+the announced rows from the table, in parallel, however large they are. Each
+call writes its announcements one file after another, so a file stream takes
+them in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RANGE_SCHEMA = "first_id long, last_id long"
+DELIVERY_SCHEMA = "file_name string, file_time timestamp_ntz, n_lines long"
+DELIVERIES_PER_FILE = 100
 
-def land_by_range(df: DataFrame, order_col: str, folder: str, n_chunks: int) -> list[str]:
-    """Write ``df`` as ``n_chunks`` consecutive ranges of ``order_col``; return the chunk folders."""
-    bounds = df.agg(F.min(order_col), F.max(order_col)).first()
-    if bounds[0] is None:
-        return []
-    lo, hi = int(bounds[0]), int(bounds[1])
-    width = max(1, -(-(hi - lo + 1) // n_chunks))
-    paths = []
-    for i in range(n_chunks):
-        start = lo + i * width
-        if start > hi:
-            break
-        path = f"{folder.rstrip('/')}/chunk-{i:06d}"
-        (df.where((F.col(order_col) >= start) & (F.col(order_col) < start + width))
-         .orderBy(order_col).coalesce(1).write.mode("overwrite").parquet(path))
-        paths.append(path)
-    return paths
-
-
-def land_by_key(df: DataFrame, key_col: str, keys: list[str], folder: str, order_col: str = "line_no") -> list[str]:
-    """Write the rows of each key value (e.g. one dump file) as one file of its own, in the given order.
-
-    One file per key means a file stream reading one file per batch always
-    sees a key's rows complete (a dump file is never split across batches).
-    """
-    paths = []
-    for i, k in enumerate(keys):
-        path = f"{folder.rstrip('/')}/chunk-{i:06d}"
-        df.where(F.col(key_col) == k).orderBy(order_col).coalesce(1).write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return paths
+
+def announce_range(spark: SparkSession, first_id: int, last_id: int, folder: str) -> None:
+    """Announce that all rows with ids from first_id to last_id are there."""
+    (spark.range(0, 1, 1, numPartitions=1)
+     .select(F.lit(first_id).cast("long").alias("first_id"), F.lit(last_id).cast("long").alias("last_id"))
+     .write.mode("append").parquet(folder))
+
+
+def announce_id_ranges(df: DataFrame, id_column: str, folder: str, n_ranges: int) -> None:
+    """Announce the rows of ``df`` as ``n_ranges`` consecutive ranges of ids."""
+    lo, hi = df.agg(F.min(id_column), F.max(id_column)).first()
+    if lo is None:
+        return
+    width = -(-(hi - lo + 1) // n_ranges)
+    for start in range(lo, hi + 1, width):
+        announce_range(df.sparkSession, start, min(start + width - 1, hi), folder)
+
+
+def announce_deliveries(dump_lines: DataFrame, folder: str, per_file: int = DELIVERIES_PER_FILE) -> None:
+    """Announce each dump file of ``dump_lines`` as complete, in order of delivery, ``per_file`` to a file."""
+    (dump_lines.groupBy("file_name").agg(F.min("file_time").alias("file_time"), F.count(F.lit(1)).alias("n_lines"))
+     .orderBy("file_time", "file_name")
+     .write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder))

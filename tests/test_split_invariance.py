@@ -3,6 +3,8 @@
 import pytest
 
 import comparison as C
+import golden as G
+from conftest import dump_frame
 from shelfmark.operators import normalize as nz
 from shelfmark.operators import records as rec
 from shelfmark.operators.framing import frame_lines
@@ -43,3 +45,15 @@ def test_line_counts_add_up(lines):
     assert n_lines + preamble == lines.count()
     ids = sorted(r.record_no for r in records.collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_many_files_are_numbered_in_file_order(spark):
+    n_files = 12
+    files = dump_frame(spark, *[(G.GOLDEN_DUMP, f"dump-{i:03d}.txt") for i in range(n_files)])
+    framed = frame_lines(files, 5)
+    records = sorted(rec.read_records(framed).collect(), key=lambda r: (r.file_name, r.first_line_no))
+    assert [r.record_no for r in records] == list(range(1, 6 * n_files + 1))
+    reviews = nz.review_table(framed).select("id_review").collect()
+    assert sorted(r.id_review for r in reviews) == list(range(1, len(reviews) + 1))
+    one = nz.review_table(frame_lines(dump_frame(spark, G.GOLDEN_DUMP))).count()
+    assert len(reviews) == one * n_files

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import golden as G
@@ -12,7 +13,7 @@ from shelfmark.operators import records as rec
 from shelfmark.operators.framing import frame_lines
 from shelfmark.plans import incremental
 from shelfmark.streaming import jobs as streams
-from shelfmark.streaming.replay import land_by_key, land_by_range
+from shelfmark.streaming.replay import announce_deliveries, announce_id_ranges
 
 # Made-up reviews: three products, a few customers, some bad and late dates.
 REVIEWS = [
@@ -27,8 +28,15 @@ REVIEWS = [
 @pytest.fixture()
 def review_source(spark, scratch):
     df = spark.createDataFrame(REVIEWS, streams.REVIEW_SCHEMA)
-    land_by_range(df, "id_review", f"{scratch}/src", 5)
-    return df, f"{scratch}/src/*"
+    df.repartition(5).write.parquet(f"{scratch}/src")
+    return df, f"{scratch}/src"
+
+
+@pytest.fixture()
+def review_ranges(review_source, scratch):
+    df, _ = review_source
+    announce_id_ranges(df, "id_review", f"{scratch}/ranges", 5)
+    return lambda: df, f"{scratch}/ranges"
 
 
 def test_review_counts_survive_a_restart(spark, scratch, review_source):
@@ -40,19 +48,20 @@ def test_review_counts_survive_a_restart(spark, scratch, review_source):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_top_products_and_first_reviews(spark, scratch, review_source):
+def test_top_products_and_first_reviews(spark, scratch, review_source, review_ranges):
     df, src = review_source
     top = streams.streaming_top_products(spark, src, f"{scratch}/top", k=2)
     assert [tuple(r) for r in top.orderBy("rnk").collect()] == [(1, 10, 5), (2, 11, 3)]
-    streams.stream_first_review_per_customer(spark, src, f"{scratch}/first", max_batches=3)
-    first = streams.stream_first_review_per_customer(spark, src, f"{scratch}/first")
+    read, ranges = review_ranges
+    streams.stream_first_review_per_customer(spark, ranges, read, f"{scratch}/first", max_batches=3)
+    first = streams.stream_first_review_per_customer(spark, ranges, read, f"{scratch}/first")
     got = {r.customer: r.first_id_review for r in first.collect()}
     assert got == {"C1": 1, "C2": 2, "C3": 4, "C4": 6, "C5": 8, "C6": 10}
 
 
-def test_weekly_windows_count_late_rows(spark, scratch, review_source):
-    _, src = review_source
-    weeks = streams.weekly_review_windows(spark, src, f"{scratch}/weeks")
+def test_weekly_windows_count_late_rows(spark, scratch, review_ranges):
+    read, ranges = review_ranges
+    weeks = streams.weekly_review_windows(spark, ranges, read, f"{scratch}/weeks")
     got = {r.week_start: r.n_reviews for r in weeks.collect()}
     assert got[dt.date(2001, 1, 1)] == 3 and got[dt.date(2001, 1, 8)] == 1 and got[dt.date(2001, 12, 24)] == 1
     assert sum(got.values()) == 8
@@ -94,10 +103,17 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, scratch):
 
 def test_dump_ingest_stream_matches_batch_parse(spark, scratch):
     lines = dump_frame(spark, (G.GOLDEN_DUMP, "dump-a.txt"), (DUMP_B, "dump-b.txt"))
-    land_by_key(lines, "file_name", ["dump-a.txt", "dump-b.txt"], f"{scratch}/land")
-    src, work = f"{scratch}/land/*", f"{scratch}/ingest"
-    streams.stream_dump_ingest(spark, src, work, max_batches=1)
-    got = streams.stream_dump_ingest(spark, src, work)
+    lines.where("line_no % 3 = 0").write.parquet(f"{scratch}/lines")
+    announce_deliveries(lines, f"{scratch}/land", per_file=1)
+    src, work = f"{scratch}/land", f"{scratch}/ingest"
+    read = lambda: spark.read.parquet(f"{scratch}/lines")
+    with pytest.raises(StreamingQueryException, match="missing lines"):
+        streams.stream_dump_ingest(spark, src, read, work)
+    for rest in (1, 2):
+        lines.where(F.col("line_no") % 3 == rest).write.mode("append").parquet(f"{scratch}/lines")
+    streams.stream_dump_ingest(spark, src, read, work, max_batches=1)
+    announce_deliveries(lines, src)  # announced again: nothing is parsed twice
+    got = streams.stream_dump_ingest(spark, src, read, work)
     summary = rec.record_summary(frame_lines(lines))
     want = summary.select("file_name", "first_line_no", "id_product", "asin", F.col("review_lines"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
