@@ -16,8 +16,9 @@ from shelfmark.operators import quality as q
 from shelfmark.operators import records as rec
 from shelfmark.operators import reports as rp
 from shelfmark.operators.framing import frame_lines
-from shelfmark.plans import exports, incremental
+from shelfmark.plans import catalog_load, exports, incremental
 from shelfmark.plans.catalog_load import load_catalog, load_staged, parse_dump
+from shelfmark.sources.csv_staging import STAGING_SCHEMAS
 from shelfmark.sources.jdbc import embedded_url
 from shelfmark.streaming import jobs as streams
 from shelfmark.streaming import replay
@@ -41,6 +42,13 @@ def _framed_once(spark: SparkSession, folder: str) -> DataFrame:
     return _framed(spark, folder).checkpoint()
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh folder and return it as read back."""
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
     return rec.record_summary(_framed(spark, folder))
 
@@ -81,7 +89,8 @@ def decode_category_tokens(spark, folder):
 
 
 def record_errors(spark, folder):
-    return rec.record_errors(_framed(spark, folder))
+    """The values that keep the dump from loading, written to a quarantine table."""
+    return _stored(spark, rec.record_errors(_framed(spark, folder)), "record-errors")
 
 
 def first_n_products(spark, folder, n: int = 1000):
@@ -93,7 +102,7 @@ def declared_vs_loaded_counts(spark, folder):
 
 
 def product_table(spark, folder):
-    return nz.product_table(_summary(spark, folder))
+    return _stored(spark, nz.product_table(_summary(spark, folder)), "product")
 
 
 def category_edges(spark, folder):
@@ -101,7 +110,7 @@ def category_edges(spark, folder):
 
 
 def categories_table(spark, folder):
-    return nz.categories_table(_framed(spark, folder))
+    return _stored(spark, nz.categories_table(_framed(spark, folder)), "categories")
 
 
 def categories_parent_link(spark, folder):
@@ -109,7 +118,7 @@ def categories_parent_link(spark, folder):
 
 
 def product_categories_table(spark, folder):
-    return nz.product_categories_table(_framed(spark, folder))
+    return _stored(spark, nz.product_categories_table(_framed(spark, folder)), "product-categories")
 
 
 def similar_pairs(spark, folder):
@@ -117,7 +126,7 @@ def similar_pairs(spark, folder):
 
 
 def product_similar_seen(spark, folder):
-    return nz.product_similar(_summary(spark, folder), "seen")
+    return _stored(spark, nz.product_similar(_summary(spark, folder), "seen"), "product-similar")
 
 
 def product_similar_catalog(spark, folder):
@@ -125,11 +134,11 @@ def product_similar_catalog(spark, folder):
 
 
 def review_table(spark, folder):
-    return nz.review_table(_framed_once(spark, folder))
+    return _stored(spark, nz.review_table(_framed_once(spark, folder)), "review")
 
 
 def customer_table(spark, folder):
-    return nz.customer_table(_framed(spark, folder))
+    return _stored(spark, nz.customer_table(_framed(spark, folder)), "customer")
 
 
 def load_catalog_job(spark, folder):
@@ -289,20 +298,33 @@ def run_reports(spark, folder):
     return exports.run_reports(spark, reports, scratch_path(spark, "reports"))
 
 
-def jdbc_catalog_export(spark, folder):
-    """Write the dump's six tables to an in-process database and read review back in id ranges."""
+def load_text_dump(spark, path):
+    """Load the catalogue from text files; the stored review table, empty if it was not loaded."""
+    status = catalog_load.load_text_dump(spark, path, scratch_path(spark, "text-catalog"), database="catalog_text")
+    if status.where("table_name = 'review' AND status = 'loaded'").isEmpty():
+        return spark.createDataFrame([], "id_review long, " + STAGING_SCHEMAS["review"])
+    return spark.table("catalog_text.review")
+
+
+def jdbc_catalog_export(spark, folder, url: str | None = None, properties: dict | None = None):
+    """Write the dump's six tables to a database and read review back in id ranges.
+
+    Without a ``url`` the database is one inside this process, for local runs.
+    """
     work = scratch_path(spark, "jdbc")
-    framed, summary = parse_dump(spark, folder, f"{work}/_parse")
+    framed, summary = parse_dump(spark, tables.dump_lines(spark, folder), f"{work}/_parse")
     frames = exports.staging_frames(framed, summary)
     frames["review"] = nz.review_table(framed)
-    return exports.jdbc_catalog_export(spark, frames, embedded_url("catalog_" + work.rsplit("-", 1)[-1]))
+    return exports.jdbc_catalog_export(spark, frames, url or embedded_url("catalog_" + work.rsplit("-", 1)[-1]),
+                                       properties=properties)
 
 
 def insert_if_absent(spark, folder):
-    """Existing staged products plus dump products whose id is new; existing rows never change."""
-    existing = _stg(spark, folder, "stg_product")
+    """A stored copy of the staged products, with the dump products whose id is new appended to it."""
+    target = scratch_path(spark, "products")
+    _stg(spark, folder, "stg_product").write.parquet(target)
     new = nz.product_table(_summary(spark, folder)).withColumn("id_product", F.col("id_product").cast("long"))
-    return exports.add_rows_if_absent(existing, new, ["id_product"])
+    return exports.append_if_absent(spark, target, new, ["id_product"])
 
 
 def incremental_catalog_merge(spark, folder):
@@ -426,5 +448,5 @@ def dump_top_reviewed_products(spark, folder, k: int = 5):
     """The k most-reviewed products, parsed straight from the dump (ties by ascending id)."""
     framed = _framed_once(spark, folder)
     product = nz.product_table(rec.record_summary(framed))
-    review = nz.review_table(framed)
+    review = framed.where(F.col("kind") == "review").select("id_product", F.col("line_no").alias("id_review"))
     return rp.top_reviewed_products(product, review, k)

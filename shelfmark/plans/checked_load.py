@@ -1,134 +1,116 @@
-"""All-or-nothing table loads: check each table, then write it or leave it empty.
-
-A load is a list of ``TableLoad`` steps in dependency order. Each step builds
-its rows and a list of violation queries; references are checked against the
-parents *as written* (a rejected parent counts as empty), so a rejected table
-rejects its dependants. Every check is a Spark job whose answer is one
-boolean; only the per-table status rows come back to the Python process.
-
-Tables are Parquet tables in a Spark database whose location is a shared
-folder, replaced as a full refresh.
+"""All-or-nothing table loads: write each table aside, check what was written, then publish.
+
+A load is a list of ``TableLoad`` steps in dependency order. Each step's rows
+are written to a folder of this load alone and read back; the checks run over
+those stored rows, and references are checked against the parents as loaded (a
+rejected parent counts as empty), so a rejected table rejects its dependants.
+Only when every table is complete do the catalogue's tables point to the new
+folders. A load that stops midway leaves the old catalogue readable, and a
+rerun starts afresh.
+
+The rows that made a load abort or a table fail are kept, with their reasons,
+in the table ``load_problems`` beside the catalogue's tables.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("rows_written", T.LongType()),
-])
+STATUS_SCHEMA = "table_name string, status string, rows_written long"
+PROBLEM_SCHEMA = "table_name string, reason string, found string"
+PROBLEMS = "load_problems"
 
 
 @dataclass
 class TableLoad:
     """One table of a load: its rows and the checks that must find nothing.
 
-    ``problems`` receives the tables written so far (name -> DataFrame; a
-    rejected table maps to an empty DataFrame) and this table's rows (already
-    persisted, so checks and the write compute them once) and returns
-    violation queries.
+    ``problems`` receives the tables loaded so far (name -> DataFrame; a
+    rejected table is empty) and this table's stored rows, and returns the
+    offending rows for each reason.
     """
     name: str
     rows: Callable[[], DataFrame]
-    problems: Callable[[dict[str, DataFrame], DataFrame], list[DataFrame]] = field(
-        default=lambda written, rows: [])
+    problems: Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame]] = field(
+        default=lambda loaded, rows: {})
 
 
 class CatalogStore:
-    """Parquet tables of one catalogue database at a shared location."""
+    """Parquet tables of one catalogue database; every load has a folder of its own at a shared location."""
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self.load_folder = f"{self.location}/load-{uuid.uuid4().hex[:12]}"
 
-    def table_name(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Store rows in this load's folder and read them back; no table points to them yet."""
+        df.write.parquet(f"{self.load_folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.load_folder}/{name}")
 
-    def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
-
-    def ensure_database(self) -> None:
+    def publish(self, tables: dict[str, tuple[str, DataFrame]], views: dict[str, str]) -> None:
+        """Point each table to its stored rows (name -> folder name and rows), then rebuild the views."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
-
-    def drop(self, names: list[str], views: list[str] = ()) -> None:
-        for v in views:
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.table_name(v)}")
-        for n in names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(n)}")
-
-    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
-        (df.write.mode(mode).format("parquet").option("path", self.path(name))
-         .saveAsTable(f"{self.database}.{name}"))
-        return self.read(name)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
-
-    def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
-
-
-def has_rows(df: DataFrame) -> bool:
-    return not df.isEmpty()
+        for name, (folder, rows) in tables.items():
+            self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
+            self.spark.catalog.createTable(f"{self.database}.{name}", path=f"{self.load_folder}/{folder}",
+                                           source="parquet", schema=rows.schema)
+        for name, select in views.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS "
+                           + select.format(db=f"`{self.database}`"))
+
+
+def _problem_rows(spark: SparkSession, table: str, problems: dict[str, DataFrame]) -> DataFrame:
+    """All offending rows of a table in one query: table_name, reason and the row as JSON."""
+    out = spark.createDataFrame([], PROBLEM_SCHEMA)
+    for reason, rows in problems.items():
+        out = out.unionByName(rows.select(F.lit(table).alias("table_name"), F.lit(reason).alias("reason"),
+                                          F.to_json(F.struct("*")).alias("found")))
+    return out
 
 
 def run_checked_load(spark: SparkSession, store: CatalogStore, steps: list[TableLoad],
                      abort_check: DataFrame | None = None,
                      views: dict[str, str] | None = None) -> DataFrame:
-    """Check and write each table in order; return one status row per table.
+    """Write, check and publish the tables; return one status row per table.
 
-    ``abort_check``: a query that, if it finds any row, aborts the whole load
-    before anything is dropped, so existing tables stay unchanged.
+    ``abort_check``: a query that, if it finds any row, aborts the whole load,
+    so existing tables stay unchanged; the rows go to ``load_problems``.
     ``views``: name -> SELECT text (over ``{db}``-qualified tables) created
-    after the tables are written.
+    after the tables are published.
     """
-    if abort_check is not None and has_rows(abort_check):
-        rows = [(s.name, "aborted", 0) for s in steps]
-        return spark.createDataFrame(rows, STATUS_SCHEMA)
-
-    store.ensure_database()
-    store.drop([s.name for s in steps], list(views or {}))
-    written: dict[str, DataFrame] = {}
-    status = []
+    if abort_check is not None:
+        found = store.write("aborting", _problem_rows(spark, "dump", {"no typed value": abort_check}))
+        if not found.isEmpty():
+            store.publish({PROBLEMS: ("aborting", found)}, {})
+            return spark.createDataFrame([(s.name, "aborted", 0) for s in steps], STATUS_SCHEMA)
+
+    loaded: dict[str, DataFrame] = {}
+    folders, status = {}, []
+    all_found = spark.createDataFrame([], PROBLEM_SCHEMA)
     for step in steps:
-        rows = step.rows().persist(StorageLevel.MEMORY_AND_DISK)
-        problems = step.problems(written, rows)
-        bad = bool(problems) and has_rows(_any_row(problems))
-        if bad:
-            empty = spark.createDataFrame([], rows.schema)
-            written[step.name] = store.write(step.name, empty)
-            status.append((step.name, "rejected", 0))
+        rows, folder = store.write(step.name, step.rows()), step.name
+        found = store.write(f"problems-{step.name}", _problem_rows(spark, step.name, step.problems(loaded, rows)))
+        if found.isEmpty():
+            status.append((step.name, "loaded", rows.count()))
         else:
-            table = store.write(step.name, rows)
-            written[step.name] = table
-            status.append((step.name, "loaded", table.count()))
-        rows.unpersist()
-    for name, select in (views or {}).items():
-        spark.sql(f"CREATE OR REPLACE VIEW {store.table_name(name)} AS "
-                  + select.format(db=f"`{store.database}`"))
+            all_found = all_found.unionByName(found)
+            folder = f"{step.name}-rejected"
+            rows = store.write(folder, spark.createDataFrame([], rows.schema))
+            status.append((step.name, "rejected", 0))
+        loaded[step.name], folders[step.name] = rows, (folder, rows)
+    folders[PROBLEMS] = (PROBLEMS, store.write(PROBLEMS, all_found))
+    store.publish(folders, views or {})
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
-def _any_row(problems: list[DataFrame]) -> DataFrame:
-    """One query over all of a table's checks, so they cost one job together."""
-    marks = [p.select(F.lit(1).alias("bad")).limit(1) for p in problems]
-    out = marks[0]
-    for m in marks[1:]:
-        out = out.unionByName(m)
-    return out
-
-
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL reference has no equal parent value."""
-    keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return (child.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-            .join(keys, "_k", "left_anti"))
+    """Child values of a non-NULL reference that no parent row has."""
+    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    return child.select(column).where(F.col(column).isNotNull()).distinct().join(keys, column, "left_anti")

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 
 def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, file_time, line_no, line`` for every line of the text files at ``path``."""
-    raw = (spark.read.text(path)
+    """``file_name, file_time, line_no, line`` for every line of the text file at ``path`` or of all files below it.
+
+    ``file_name`` is the whole path, so files of the same name in different folders stay apart.
+    """
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
            .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_name").alias("file_name"),
+                   F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_modification_time").alias("file_time"),
                    F.col("_metadata.file_block_start").alias("split_start"),
                    F.monotonically_increasing_id().alias("pos")))

@@ -2,6 +2,10 @@
 
 import comparison as C
 from shelfmark import jobs
+from shelfmark.operators import normalize as nz
+from shelfmark.operators.framing import frame_lines
+from shelfmark.operators.records import record_summary
+from shelfmark.sources import tables
 
 
 def plan_of(df) -> str:
@@ -9,9 +13,11 @@ def plan_of(df) -> str:
 
 
 def test_parsing_stays_in_the_jvm(spark):
-    folder = C.data_dir("sf0.001")
-    for job in (jobs.review_table, jobs.product_table, jobs.categories_table, jobs.product_similar_seen):
-        plan = plan_of(job(spark, folder))
+    framed = frame_lines(tables.dump_lines(spark, C.data_dir("sf0.001")))
+    summary = record_summary(framed)
+    for table in (nz.review_table(framed), nz.product_table(summary), nz.categories_table(framed),
+                  nz.product_similar(summary, "seen")):
+        plan = plan_of(table)
         assert "Python" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoop" not in plan
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 import golden as G
 from conftest import dump_frame
-from shelfmark.operators import normalize as nz
 from shelfmark.operators import records as rec
 from shelfmark.operators.framing import frame_lines
 from shelfmark.plans import incremental
+from shelfmark.plans.exports import append_if_absent
 from shelfmark.streaming import jobs as streams
 from shelfmark.streaming.replay import announce_deliveries, announce_id_ranges
 
@@ -120,11 +120,10 @@ def test_dump_ingest_stream_matches_batch_parse(spark, scratch):
     assert got.count() == 8
 
 
-def test_insert_if_absent_never_updates(spark):
-    from shelfmark.plans.exports import add_rows_if_absent
-    existing = spark.createDataFrame([(4, "old")], "id_product long, title string")
+def test_new_keys_are_appended_once_and_never_updated(spark, scratch):
+    table = f"{scratch}/product"
+    spark.createDataFrame([(4, "old")], "id_product long, title string").write.parquet(table)
     new = spark.createDataFrame([(4, "newer"), (9, "new")], "id_product long, title string")
-    once = add_rows_if_absent(existing, new, ["id_product"])
-    twice = add_rows_if_absent(once, new, ["id_product"])
-    assert sorted(map(tuple, twice.collect())) == [(4, "old"), (9, "new")]
-    assert nz.PRODUCT_COLUMNS[0] == "id_product"
+    for _ in range(2):
+        got = append_if_absent(spark, table, new, ["id_product"])
+        assert sorted(map(tuple, got.collect())) == [(4, "old"), (9, "new")]

@@ -57,4 +57,4 @@ def test_only_rows_of_the_table_are_measured(spark):
     """A repeated record with a title over the limit loses to the first one and doesn't keep the table from loading."""
     framed = frame_lines(dump_frame(spark, dump_record(1, "x" * 495) + dump_record(1, "x" * 495 + " [Revised]")))
     product = dump_load_steps(framed, records.record_summary(framed))[0]
-    assert all(problems.isEmpty() for problems in product.problems({}, product.rows()))
+    assert all(problems.isEmpty() for problems in product.problems({}, product.rows()).values())
