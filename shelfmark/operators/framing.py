@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions import dump_syntax as ds
+from shelfmark.session import checkpoint_root
 
 # Block sizing: at most TARGET_BLOCKS blocks per file (a file's running sums
 # hold one row per block) and at least MIN_BLOCK_LINES lines per block.
@@ -60,14 +61,18 @@ def _before_block(blocks: DataFrame, count: str, name: str) -> DataFrame:
 
 
 def classify_lines(dump_lines: DataFrame, block_lines: int) -> DataFrame:
-    """Strip each dump line, claim it by the grammar, and tag its line block."""
-    text = ds.strip(F.col("line"))
+    """Bring each block's lines together, then strip each line and claim it by the grammar.
+
+    The windows over blocks need this exchange anyway; made first, it carries
+    the bare lines and spreads the text work even if the dump is one file part.
+    """
     is_id = F.col("kind") == "id"
     return (
-        dump_lines.select("file_name", "file_time", "line_no", "line")
-        .withColumn("text", text)
+        dump_lines.select("file_name", "file_time", "line_no", "line",
+                          F.expr(f"line_no div {int(block_lines)}").alias("blk"))
+        .repartition("file_name", "blk")
+        .withColumn("text", ds.strip(F.col("line")))
         .withColumn("kind", ds.line_kind(F.col("text")))
-        .withColumn("blk", F.expr(f"line_no div {int(block_lines)}"))
         .withColumn("id_line", F.when(is_id, F.col("line_no")))
         .withColumn("id_val", F.when(is_id, ds.to_int(ds.colon_field(F.col("text")))))
         .drop("line")
@@ -83,6 +88,7 @@ def frame_lines(dump_lines: DataFrame, block_lines: int | None = DEFAULT_BLOCK_L
     text (the stripped line). Preamble lines are dropped. ``block_lines``
     defaults to a size derived from the input (``block_size_for``).
     """
+    checkpoint_root(dump_lines.sparkSession)
     block_lines = block_lines or block_size_for(dump_lines)
     lines = classify_lines(dump_lines, block_lines)
 
@@ -102,7 +108,7 @@ def frame_lines(dump_lines: DataFrame, block_lines: int | None = DEFAULT_BLOCK_L
         F.count("id_line").alias("n_ids"),
         F.max("id_line").alias("last_id_line"),
         F.max_by("id_val", "id_line").alias("last_id_val"),
-    )
+    ).checkpoint()  # one small row per block, read by several windows
     # 2. Carried-in state per block, from earlier blocks of its file and from earlier files.
     before_in_file = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = _before_block(blocks, "n_ids", "ids_before").select(
