@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import graph, hierarchy, models, sketches
+from shelfmark.operators import graph, hierarchy, models, pages, recommend, sketches
 from shelfmark.operators import normalize as nz
 from shelfmark.operators import quality as q
 from shelfmark.operators import records as rec
 from shelfmark.operators import reports as rp
 from shelfmark.operators.framing import frame_lines
-from shelfmark.plans import catalog_load, exports, incremental
+from shelfmark.plans import catalog_load, exports, history, incremental
 from shelfmark.plans.catalog_load import load_catalog, load_staged, parse_dump
+from shelfmark.plans.quarantined_load import quarantined_load
 from shelfmark.sources.csv_staging import STAGING_SCHEMAS
 from shelfmark.sources.jdbc import embedded_url
 from shelfmark.streaming import jobs as streams
@@ -141,6 +142,18 @@ def customer_table(spark, folder):
     return _stored(spark, nz.customer_table(_framed(spark, folder)), "customer")
 
 
+def product_pages(spark, folder, k: int = 5):
+    """A stored page record per product: its data, better-selling similar products, most helpful reviews."""
+    framed = _framed_once(spark, folder)
+    summary = _stored(spark, rec.record_summary(framed), "records")
+    return _stored(spark, pages.product_pages(nz.product_table(summary), nz.product_similar(summary, "seen"),
+                                              nz.review_table(framed), k), "product-pages")
+
+
+def category_paths_report(spark, folder):
+    return pages.category_paths_report(_framed_once(spark, folder))
+
+
 def load_catalog_job(spark, folder):
     """Full refresh of the six tables and the view from the dump; status per table."""
     return load_catalog(spark, folder, scratch_path(spark, "catalog"), database="catalog")
@@ -151,6 +164,11 @@ def load_table_checked(spark, folder):
     return load_staged(spark, folder, scratch_path(spark, "staged-catalog"), database="catalog_staged")
 
 
+def quarantined_catalog_load(spark, folder):
+    """Load every sound staged row and quarantine the others; the quarantined rows' keys and reasons."""
+    return quarantined_load(spark, _stg_all(spark, folder), scratch_path(spark, "sound-catalog"), "catalog_sound")
+
+
 # ---------------------------------------------------------------- staged relations
 
 def _stg(spark, folder, name):
@@ -240,6 +258,14 @@ def group_year_review_cube(spark, folder):
     return rp.group_year_review_cube(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
 
 
+def product_rating_trend(spark, folder):
+    return rp.product_rating_trend(_stg(spark, folder, "stg_review"))
+
+
+def also_reviewed_products(spark, folder, k: int = 5, min_customers: int = 2):
+    return recommend.also_reviewed_products(_stg(spark, folder, "stg_review"), k, min_customers)
+
+
 def key_violations(spark, folder):
     return q.key_violations(_stg_all(spark, folder))
 
@@ -334,6 +360,13 @@ def incremental_catalog_merge(spark, folder):
     return incremental.merged_table(spark, state, "product").select(*nz.PRODUCT_COLUMNS)
 
 
+def product_version_history(spark, folder):
+    """The versions of each product over the deliveries, stored as a table."""
+    state = scratch_path(spark, "product-history")
+    history.apply_deliveries(spark, tables.read_table(spark, folder, "delivery_lines"), state)
+    return history.product_history(spark, state)
+
+
 # ---------------------------------------------------------------- hierarchy and graph
 
 def category_ancestors(spark, folder):
@@ -399,13 +432,23 @@ def group_from_title(spark, folder):
 
 
 def review_based_recommendations(spark, folder):
-    return models.review_based_recommendations(_stg(spark, folder, "stg_review"))
+    return recommend.review_based_recommendations(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
+
+
+def review_based_recommendations_eval(spark, folder, k: int = 10):
+    """Whether each regular customer's last reviewed product is recommended when it is hidden."""
+    return recommend.hidden_product_hits(tables.read_table(spark, folder, "panel_review"), k)
 
 
 def helpful_votes_model(spark, folder):
     return models.helpful_votes_model(_stg(spark, folder, "stg_product"), _stg(spark, folder, "stg_review"))
 
 
+def helpful_votes_model_eval(spark, folder, cutoff: str = "2005-07-01"):
+    """Predicted helpful shares of later reviews, beside the mean share of the earlier ones."""
+    return models.later_helpful_shares(tables.read_table(spark, folder, "panel_review"), cutoff)
+
+
 # ---------------------------------------------------------------- streams
 
 def _review_files(folder: str) -> str:

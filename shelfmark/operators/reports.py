@@ -239,6 +239,17 @@ def group_year_review_cube(product: DataFrame, review: DataFrame) -> DataFrame:
                         "n_reviews")
 
 
+def product_rating_trend(review: DataFrame) -> DataFrame:
+    """Per product and day with ratings of 1 to 5: their number and mean, on that day and up to it."""
+    days = (review.where(F.col("rating").between(1, 5)).select("id_product", to_date(F.col("data_review")).alias("day"), "rating")
+            .where("day IS NOT NULL").groupBy("id_product", "day")
+            .agg(F.count(F.lit(1)).alias("n_day"), F.sum("rating").alias("stars")))
+    so_far = Window.partitionBy("id_product").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (days.withColumn("n_so_far", F.sum("n_day").over(so_far)).withColumn("stars_so_far", F.sum("stars").over(so_far))
+            .select("id_product", "day", "n_day", (F.col("stars") / F.col("n_day")).alias("mean_day"),
+                    "n_so_far", (F.col("stars_so_far") / F.col("n_so_far")).alias("mean_so_far")))
+
+
 # ---------------------------------------------------------------- the same results in SQL
 # Plain-SQL statements of the reports above over the staged relations, used to check them.
 
@@ -344,3 +355,12 @@ FROM (SELECT id_product, {VALID_DATE} AS d FROM stg_review) r
 JOIN (SELECT DISTINCT id_product, prod_group FROM stg_product) p USING (id_product)
 WHERE r.d IS NOT NULL
 GROUP BY CUBE (p.prod_group, year(r.d))"""
+
+PRODUCT_RATING_TREND_SQL = f"""
+WITH rated AS (
+  SELECT id_product, {VALID_DATE} AS day, rating FROM stg_review WHERE rating BETWEEN 1 AND 5
+), days AS (SELECT DISTINCT id_product, day FROM rated WHERE day IS NOT NULL)
+SELECT d.id_product, d.day, COUNT(*) FILTER (WHERE r.day = d.day) AS n_day,
+  AVG(r.rating) FILTER (WHERE r.day = d.day) AS mean_day, COUNT(*) AS n_so_far, AVG(r.rating) AS mean_so_far
+FROM days d JOIN rated r ON r.id_product = d.id_product AND r.day <= d.day
+GROUP BY 1, 2"""

@@ -7,27 +7,18 @@
 * Vote quantiles come from a per-(product, votes) histogram, summed per group;
   the histogram is small because votes take few distinct values, and the
   chosen value is exact, which is within any approximate bound.
-* Heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
-  counters over its rows, summaries merge by summing, and every estimate is
-  below the true count by at most n / (k + 1).
+* Heavy hitters come from a frequent-items sketch: each task keeps a bounded
+  number of counters over its rows, and the sketches are merged.
 * Sampling draws each row independently by a seeded hash of its id, so the
   sample does not depend on how the table is split.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The Misra-Gries task function is shipped to Python workers by value, so
-# executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8% once a sketch is dense
 
@@ -80,53 +71,17 @@ def votes_quantiles(product: DataFrame, review: DataFrame, quantiles=(0.5, 0.9,
     return cum.groupBy("prod_group").agg(*aggs)
 
 
-_MG_SCHEMA = T.StructType([T.StructField("customer", T.StringType()), T.StructField("cnt", T.LongType())])
-
-
-def _cut(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most k counters, lowering all by the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    floor = top.iloc[-1]
-    kept = top.iloc[:-1] - floor
-    return kept[kept > 0]
-
-
-def _summarise(k: int):
-    """Per task: a Misra-Gries summary of its customers plus one row (NULL, rows seen)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for b in batches:
-            seen += len(b)
-            counts = b["customer"].value_counts()
-            summary = _cut(summary.add(counts, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"customer": summary.index.astype(str), "cnt": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"customer": [None], "cnt": [seen]})], ignore_index=True)
-    return run
-
-
-def heavy_hitters(review: DataFrame, share: float = 0.005, slack: float = 0.001, k: int | None = None) -> DataFrame:
+def heavy_hitters(review: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
     """Customers with at least ``share`` of non-NULL reviews, counts within ``slack`` * n.
 
-    Each task keeps k counters; summing the task summaries undercounts any
-    customer by at most n / (k + 1) in total (summaries are mergeable). k
-    defaults to 2 / slack and customers are reported from share - slack / 2
-    upward, so every customer with the full share is kept and none below
-    share - slack. One pass over the reviews; the shuffle carries at most k
-    rows per task.
+    A sketch of m counters is off by at most 3.5 / m of all rows, here half the slack. Customers are reported from
+    share - slack / 2 upward, so all with the full share are there and none below share - slack.
     """
-    k = k or int(2 / slack)
-    rows = review.where(F.col("customer").isNotNull()).select("customer")
-    merged = (rows.mapInPandas(_summarise(k), _MG_SCHEMA)
-              .groupBy("customer").agg(F.sum("cnt").alias("est"))
-              .withColumn("one", F.lit(1)))
-    total = merged.where(F.col("customer").isNull()).select("one", F.col("est").alias("n"))
-    return (merged.where(F.col("customer").isNotNull())
-            .join(F.broadcast(total), "one")
-            .where(F.col("est") >= (share - slack / 2) * F.col("n"))
-            .select("customer", F.col("est").cast("long").alias("est_reviews")))
+    most = math.ceil(1 / (share - slack))  # no more customers can have such a share
+    top = F.call_function("approx_top_k", _named("customer"), F.lit(most), F.lit(math.ceil(7 / slack)))
+    found = review.where(F.col("customer").isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= (share - slack / 2) * F.col("n"))
+            .select(F.substring("t.item", 2, 1 << 30).alias("customer"), F.col("t.count").alias("est_reviews")))
 
 
 def sample_rows(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

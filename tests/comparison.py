@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["dump_lines", "stg_product", "stg_similar", "stg_category", "stg_product_category",
-          "stg_customer", "stg_review"]
+          "stg_customer", "stg_review", "delivery_lines", "panel_review"]
 
 
 def data_dir(scale: str) -> str:

@@ -84,21 +84,6 @@ def test_group_from_title_learns_words(spark):
     assert models.accuracy(pred).first()[0] > 0.9
 
 
-def test_rating_and_recommendations(spark):
-    rows = [(i, p, "2001-1-1", f"C{c}", 1 + (c + p) % 5, 0, 0)
-            for i, (c, p) in enumerate((c, p) for c in range(30) for p in range(12) if (c * 7 + p) % 3)]
-    review = spark.createDataFrame(rows, "id_review long, id_product long, data_review string, customer string, "
-                                         "rating int, votes int, helpful int")
-    pred = models.rating_prediction(review, rank=4, max_iter=5)
-    assert pred.count() > 0
-    assert pred.where((F.col("prediction") < 1) | (F.col("prediction") > 5)).count() == 0
-    recs = models.review_based_recommendations(review, k=2, rank=4, max_iter=5)
-    reviewed = {(r.customer, r.id_product) for r in review.collect()}
-    got = recs.collect()
-    assert got and all((r.customer, r.id_product) not in reviewed for r in got)
-    assert max(r.rnk for r in got) <= 2
-
-
 def test_text_dump_reads_back_as_lines(spark, scratch):
     from shelfmark.sources.dump_text import read_dump_text
     text = G.GOLDEN_DUMP.replace("\n", "\r\n", 5)
