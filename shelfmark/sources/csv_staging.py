@@ -33,7 +33,7 @@ STAGING_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-M-d",
     "mode": "FAILFAST",
-    "multiLine": "true",
+    "lineSep": "\r\n",
 }
 
 # Column order and types of each staging file (the review file has no id column).

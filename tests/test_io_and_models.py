@@ -100,3 +100,18 @@ def test_text_dump_reads_back_as_lines(spark, scratch):
     assert got == want
     framed = frame_lines(lines)
     assert C.spark_rows(nz.review_table(framed)) == C.spark_rows(nz.review_table(golden_frames(spark)[0]))
+
+
+def test_staging_csv_keeps_line_breaks_and_can_be_split(spark, scratch):
+    # Made-up titles with stray line breaks inside; small splits make several tasks read one file.
+    rows = [(i, f"A{i}", f'say "{i}",\rthen {"x" * 50}', None, i, None, 1.5) for i in range(200)]
+    df = spark.createDataFrame(rows, cs.STAGING_SCHEMAS["product"])
+    cs.write_staging_csv(df.coalesce(1), f"{scratch}/product")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        back = cs.read_staging_csv(spark, f"{scratch}/product", "product")
+        assert back.rdd.getNumPartitions() > 3
+        assert C.spark_rows(back) == C.spark_rows(df) and cs.count_csv_rows(spark, f"{scratch}/product") == 200
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -35,3 +35,7 @@ def test_top_k_is_bounded(spark):
 def test_window_top_k_limits_before_the_shuffle(spark):
     plan = plan_of(jobs.top_products_per_group(spark, C.data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_heavy_hitters_stay_in_the_jvm(spark):
+    assert "Python" not in plan_of(jobs.heavy_hitter_customers(spark, C.data_dir("sf0.001")))
