@@ -4,12 +4,13 @@ Addresses and numbers are found by pattern. Removing them alone may not be
 enough: a word that the corpus only ever shows beside one address still points to
 its owner. How strongly a term reveals an entity is measured by their pointwise
 mutual information as a share of the entity's own information (Sánchez and Batet,
-2016): 1 means that who reads the term knows the entity. Terms from the
-surroundings of an entity that exceed a threshold are marked as well.
+2016): 1 means that who reads the term knows the entity. Terms that reach a
+threshold are marked as well.
 
-The job is built from SQL functions. Texts are scanned twice, once for entities
-and their surroundings and once for the number of documents that hold each word;
-everything else works on what was found.
+The job is built from SQL functions. Copies of a text count once. Texts are read
+twice: for the entities and words of each, and to mark what was found. An entity
+or word is counted in whole texts, and a revealing term is marked wherever it
+stands, also in texts that don't show the entity.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[\p{L}\p{M}]{3,}+"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Characters on either side of an entity that count as its surroundings.
-NEAR = 60
+#: A word in more than one of so many texts is frequent. There are at most so many times the words of a mean text.
+FREQUENT = 1000
 
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def pattern_spans(text: Column, pattern: str) -> Column:
-    """Start, end and value of the matches, leftmost first, without overlaps; code points, end exclusive."""
+def pattern_spans(text: Column, pattern: str, keep: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Start, end and value of the matches to keep, leftmost first, without overlaps; code points, end exclusive."""
     # What lies between the matches and the matches themselves alternate, which gives the positions.
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
@@ -51,8 +52,9 @@ def pattern_spans(text: Column, pattern: str) -> Column:
         at = done["at"] + F.length(part["gap"])
         end = at + F.length(part["value"])
         span = F.struct(at.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(F.coalesce(end, at).alias("at"), F.when(part["value"].isNull(), done["found"])
-                        .otherwise(F.concat(done["found"], F.array(span))).alias("found"))
+        return F.struct(F.coalesce(end, at).alias("at"), F.when(part["value"].isNotNull() & keep(part["value"]),
+                                                                      F.concat(done["found"], F.array(span)))
+                        .otherwise(done["found"]).alias("found"))
 
     return F.aggregate(parts, start, step, lambda done: done["found"])
 
@@ -77,48 +79,53 @@ def entity_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def surroundings(text: Column, spans: Column) -> Column:
-    """Terms near each entity: array of (entity, term, start, end, place), place telling different surroundings apart."""
+def entity_names(spans: Column) -> Column:
+    """The different entities among ``spans``; spellings of one address or number have the same name."""
+    return F.array_distinct(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1),
+        F.when(s["rank"] == 0, F.lower(s["value"])).when(s["rank"] == 1, s["value"])
+        .otherwise(F.regexp_replace(s["value"], "[^0-9]", "")))))
 
-    def around(span: Column) -> Column:
-        name = F.concat_ws(":", F.element_at(F.array(*map(F.lit, KINDS)), span["rank"] + 1),
-                           F.when(span["rank"] == 0, F.lower(span["value"]))
-                           .when(span["rank"] == 1, span["value"]).otherwise(F.regexp_replace(span["value"], "[^0-9]", "")))
-        first = F.greatest(span["start"] - NEAR, F.lit(0))
-        before = F.substring(text, first + 1, span["start"] - first)
-        after = F.substring(text, span["end"] + 1, F.lit(NEAR))
-        # A word cut off at the outer edge is not one.
-        whole = lambda x, size: ((x["start"] > 0) | (first == 0)) & (x["end"] <= size)
-        left = F.filter(pattern_spans(before, TERM), lambda x: whole(x, F.length(before)))
-        right = F.filter(pattern_spans(after, TERM), lambda x: x["end"] < NEAR)
-        term = lambda x, shift: F.struct(name.alias("entity"), F.lower(x["value"]).alias("term"),
-                                         (x["start"] + shift).alias("start"), (x["end"] + shift).alias("end"),
-                                         F.xxhash64(before, after).alias("place"))
-        return F.concat(F.transform(left, lambda x: term(x, first)), F.transform(right, lambda x: term(x, span["end"])))
 
-    free = lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    return F.filter(F.flatten(F.transform(spans, around)), free)
+def blanked(text: Column, spans: Column) -> Column:
+    """``text`` with blanks in place of the ``spans`` (in order), so that everything else keeps its position."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(done: Column, s: Column) -> Column:
+        first, end = F.greatest(s["start"], done["at"]), F.greatest(s["end"], done["at"])
+        return F.struct(end.alias("at"), F.concat(done["out"], F.substring(text, done["at"] + 1, first - done["at"]),
+                                                  F.repeat(F.lit(" "), end - first)).alias("out"))
+
+    rest = F.aggregate(spans, start, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) == 0, text).otherwise(rest)
 
 
-def revealing_terms(found: DataFrame, docs: DataFrame, threshold: float, support: int) -> DataFrame:
-    """(entity, term) whose mutual information is at least ``threshold`` of the entity's information.
+def revealing_terms(texts: DataFrame, threshold: float, support: int) -> DataFrame:
+    """(digest, terms) of the texts that hold terms which reveal an entity.
 
-    Counts are numbers of documents. The pair has to occur in ``support`` different surroundings, so copies of one
-    text prove nothing.
+    ``texts``: digest, entities and words of different texts. A term reveals an entity if their mutual information is at
+    least ``threshold`` of the entity's information, and ``support`` texts hold both. Counts are numbers of texts.
     """
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.entity", "n.term", "n.place")
-    pairs = (near.groupBy("entity", "term", "place").agg(F.count_distinct("row").alias("docs"))
-             .groupBy("entity", "term").agg(F.sum("docs").alias("n_both"), F.count(F.lit(1)).alias("places"))
-             .where(F.col("places") >= support))
-    entities = near.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    held = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_term"))
-    total = found.agg(F.count(F.lit(1)).alias("n"))
-    pairs = written(pairs, "pairs")
-    information = F.log(F.col("n") / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * F.col("n") / (F.col("n_entity") * F.col("n_term")))
-    return (pairs.join(entities, "entity").join(held, F.col("term") == F.col("word")).crossJoin(F.broadcast(total))
-            .where((information > 0) & (shared >= threshold * information)).select("entity", "term"))
+    n = texts.count()
+    held = written(texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "words")
+    frequent = held.where(F.col("n_term") * FREQUENT > n)
+    # Entities that the same texts hold share their terms, so one of them is enough: a list of addresses stays linear.
+    shown = texts.select("digest", F.explode("entities").alias("entity"))
+    entities = (shown.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("digest")).alias("a"),
+                                            F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("b"))
+                .groupBy("n_entity", "a", "b").agg(F.min("entity").alias("entity")).select("entity", "n_entity"))
+    information = F.log(F.lit(n) / F.col("n_entity"))
+    # No more texts hold both than hold the entity, which rules out most frequent words before they are counted.
+    possible = F.col("n_term").isNull() | (F.log(F.lit(n) / F.col("n_term")) >= threshold * information - 1e-9)
+    pairs = (shown.join(entities, "entity").join(texts.select("digest", "words"), "digest")
+             .select("entity", "n_entity", F.explode("words").alias("term"))
+             .join(F.broadcast(frequent), "term", "left").where((information > 0) & possible)
+             .groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= support))
+    shared = F.log(F.col("n_both") * F.lit(n) / (F.col("n_entity") * F.col("n_term")))
+    terms = written(pairs.join(held, "term").where(shared >= threshold * information).select("term").distinct(), "revealing-terms")
+    harmless = frequent.join(terms, "term", "left_anti").select("term")
+    return (texts.select("digest", F.explode("words").alias("term")).join(F.broadcast(harmless), "term", "left_anti")
+            .join(terms, "term", "left_semi").groupBy("digest").agg(F.collect_set("term").alias("terms")))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
@@ -134,21 +141,27 @@ def sanitised(text: Column, spans: Column) -> Column:
 def personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
     """Entities and revealing terms of each row: doc_id, entities, terms.
 
-    entities: array of (start, rank, end, value) as in :func:`entity_spans`; terms: array of (start, end) of the terms
-    near an entity that reveal it. Null and empty texts have neither; repeated rows have the same. Columns beyond
-    doc_id and text are not used.
+    entities: array of (start, rank, end, value) as in :func:`entity_spans`; terms: array of (start, end) of every place
+    outside the entities where a term stands that reveals an entity of any row. Null and empty texts have neither;
+    repeated rows have the same. Columns beyond doc_id and text are not used.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spans = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                        let(entity_spans(F.col("text")), lambda s: F.struct(
-                            s.alias("entities"), F.when(F.size(s) > 0, surroundings(F.col("text"), s)).alias("near"))).alias("f"))
-    found = written(spans.select("row", "doc_id", "f.entities", "f.near"), "entities")
-    terms = written(revealing_terms(found, docs, threshold, support), "revealing-terms")
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.entity", "n.term", "n.start", "n.end")
-    marked = (near.join(terms, ["entity", "term"]).groupBy(F.col("row").alias("marked_row"))
-              .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms")))
-    return (found.join(marked, F.col("row") == F.col("marked_row"), "left")
-            .select("doc_id", "entities", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>")).alias("terms")))
+    text = F.col("text")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.md5("text"))
+    words = lambda rest: F.array_distinct(F.transform(
+        F.array_distinct(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0))), F.lower))
+    parts = docs.select("digest", let(entity_spans(text), lambda s: F.struct(
+        entity_names(s).alias("entities"), words(blanked(text, s)).alias("words"))).alias("f"))
+    texts = written(parts.select("digest", "f.entities", "f.words").dropDuplicates(["digest"]), "texts")
+    marked = written(revealing_terms(texts, threshold, support), "marked")
+
+    def places(spans: Column) -> Column:
+        found = pattern_spans(blanked(text, spans), TERM, lambda value: F.array_contains("terms", F.lower(value)))
+        return F.when(F.col("terms").isNull(), F.array().cast(_SPANS)).otherwise(found)
+
+    found = docs.join(marked, "digest", "left").select("doc_id", let(entity_spans(text), lambda s: F.struct(
+        s.alias("entities"), F.transform(places(s), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end")))
+        .alias("terms"))).alias("f"))
+    return found.select("doc_id", "f.entities", "f.terms")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

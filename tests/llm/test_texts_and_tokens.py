@@ -36,6 +36,16 @@ def test_terms_that_reveal_an_entity(spark):
     assert all(got[i] == (["zanzibar"] if i < 3 else []) for i in got)
 
 
+def test_revealing_terms_are_marked_in_whole_texts_and_without_the_entity(spark):
+    """'zanzibar' stands far from the made-up address, twice, and once in a text without it."""
+    texts = [f"Zanzibar {'mail ' * 40} someone@made.up {'today ' * 40} zanzibar {w}" for w in ("tiny", "large", "heavy") * 4]
+    texts = [f"{t} {'today ' * i}" for i, t in enumerate(texts)] + ["only zanzibar today"]
+    texts += [f"please mail the {w} parcel today {'x ' * i}" for i in range(50) for w in ("tiny", "large", "heavy")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][t.start:t.end] for t in r.terms] for r in personal_data.personal_data(rows).collect()}
+    assert all(got[i] == (["Zanzibar", "zanzibar"] if i < 12 else ["zanzibar"] if i == 12 else []) for i in got)
+
+
 def test_quality_counts_and_verdict(spark):
     good = "The river runs past the old mill, and nobody minds.\nIn spring the water rises above the lower stones."
     texts = [good, good + "\nHome | News | Shop | About us", "Home | News | Shop | About\n" * 9, "a b c d e f " * 9, *ODD]
