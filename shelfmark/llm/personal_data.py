@@ -100,32 +100,33 @@ def blanked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(rest)
 
 
-def revealing_terms(texts: DataFrame, threshold: float, support: int) -> DataFrame:
+def revealing_terms(texts: DataFrame, threshold: float) -> DataFrame:
     """(digest, terms) of the texts that hold terms which reveal an entity.
 
-    ``texts``: digest, entities and words of different texts. A term reveals an entity if their mutual information is at
-    least ``threshold`` of the entity's information, and ``support`` texts hold both. Counts are numbers of texts.
+    ``texts``: number, digest, entities and words of different texts. A term reveals an entity if their mutual information is at
+    least ``threshold`` of the entity's information. Counts are numbers of texts; one that holds both can be enough.
     """
     n = texts.count()
     held = written(texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "words")
     frequent = held.where(F.col("n_term") * FREQUENT > n)
     # Entities that the same texts hold share their terms, so one of them is enough: a list of addresses stays linear.
-    shown = texts.select("digest", F.explode("entities").alias("entity"))
-    entities = (shown.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("digest")).alias("a"),
-                                            F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("b"))
+    shown = texts.select("number", F.explode("entities").alias("entity"))
+    entities = (shown.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("number")).alias("a"),
+                                            F.bit_xor(F.xxhash64("number", F.lit(1))).alias("b"))
                 .groupBy("n_entity", "a", "b").agg(F.min("entity").alias("entity")).select("entity", "n_entity"))
     information = F.log(F.lit(n) / F.col("n_entity"))
     # No more texts hold both than hold the entity, which rules out most frequent words before they are counted.
     possible = F.col("n_term").isNull() | (F.log(F.lit(n) / F.col("n_term")) >= threshold * information - 1e-9)
-    pairs = (shown.join(entities, "entity").join(texts.select("digest", "words"), "digest")
+    pairs = (shown.join(entities, "entity").join(texts.select("number", "words"), "number")
              .select("entity", "n_entity", F.explode("words").alias("term"))
              .join(F.broadcast(frequent), "term", "left").where((information > 0) & possible)
-             .groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= support))
+             .groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")))
     shared = F.log(F.col("n_both") * F.lit(n) / (F.col("n_entity") * F.col("n_term")))
     terms = written(pairs.join(held, "term").where(shared >= threshold * information).select("term").distinct(), "revealing-terms")
     harmless = frequent.join(terms, "term", "left_anti").select("term")
-    return (texts.select("digest", F.explode("words").alias("term")).join(F.broadcast(harmless), "term", "left_anti")
-            .join(terms, "term", "left_semi").groupBy("digest").agg(F.collect_set("term").alias("terms")))
+    return (texts.select("number", F.explode("words").alias("term")).join(F.broadcast(harmless), "term", "left_anti")
+            .join(terms, "term", "left_semi").groupBy("number").agg(F.collect_set("term").alias("terms"))
+            .join(texts.select("number", "digest"), "number").select("digest", "terms"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
@@ -138,7 +139,7 @@ def sanitised(text: Column, spans: Column) -> Column:
     return F.aggregate(spans, start, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
 
 
-def personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
+def personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Entities and revealing terms of each row: doc_id, entities, terms.
 
     entities: array of (start, rank, end, value) as in :func:`entity_spans`; terms: array of (start, end) of every place
@@ -151,8 +152,9 @@ def personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3) ->
         F.array_distinct(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0))), F.lower))
     parts = docs.select("digest", let(entity_spans(text), lambda s: F.struct(
         entity_names(s).alias("entities"), words(blanked(text, s)).alias("words"))).alias("f"))
-    texts = written(parts.select("digest", "f.entities", "f.words").dropDuplicates(["digest"]), "texts")
-    marked = written(revealing_terms(texts, threshold, support), "marked")
+    different = parts.select("digest", "f.entities", "f.words").dropDuplicates(["digest"])
+    texts = written(different.withColumn("number", F.monotonically_increasing_id()), "texts")  # shorter than the digest
+    marked = written(revealing_terms(texts, threshold), "marked")
 
     def places(spans: Column) -> Column:
         found = pattern_spans(blanked(text, spans), TERM, lambda value: F.array_contains("terms", F.lower(value)))

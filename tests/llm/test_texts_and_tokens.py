@@ -28,12 +28,20 @@ def test_entities_by_pattern(spark):
 
 
 def test_terms_that_reveal_an_entity(spark):
-    """Only 'zanzibar' is seen with the address alone; 'mail' stands elsewhere too."""
+    """'zanzibar' and the colours are seen with the made-up address alone; 'mail' stands elsewhere too."""
     texts = [f"{w} mail zanzibar someone@made.up today {w}" for w in ("red", "green", "blue")]
     texts += [f"please mail the {w} parcel today" for w in ("tiny", "large", "heavy", "light", "round", "flat")]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [texts[r.doc_id][t.start:t.end] for t in r.terms] for r in personal_data.personal_data(rows).collect()}
-    assert all(got[i] == (["zanzibar"] if i < 3 else []) for i in got)
+    assert got == {i: [w, "zanzibar", w] for i, w in enumerate(("red", "green", "blue"))} | {i: [] for i in range(3, 9)}
+
+
+def test_one_text_is_enough_to_reveal_and_copies_count_once(spark):
+    """The made-up number stands in one text, which has copies; 'parcel' stands in others too."""
+    texts = ["call zanzibar parcel +1 (017) 555-7713"] * 5 + [f"the parcel {w}" for w in ("tiny", "large", "heavy", "light")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][t.start:t.end] for t in r.terms] for r in personal_data.personal_data(rows).collect()}
+    assert got == {i: ["call", "zanzibar"] if i < 5 else [] for i in range(9)}
 
 
 def test_revealing_terms_are_marked_in_whole_texts_and_without_the_entity(spark):
