@@ -199,13 +199,15 @@ def near_links(points: DataFrame, n: int, radius: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, row: str | None = None) -> DataFrame:
     """For each row of ``docs`` its fingerprint and the smallest doc_id of the group it belongs to.
 
-    Returns row, doc_id, fingerprint (16 hex digits), component_id. Two rows are linked if their fingerprints
+    Returns row, doc_id, fingerprint (16 hex digits), component_id, group_id. The last is one of the group's fingerprints
+    and tells groups apart also where doc_ids are null or repeated. Two rows are linked if their fingerprints
     differ in at most ``radius`` bits; a group is what links reach. Null and empty texts have fingerprint 0 and are
     linked like others; a text of fewer words than ``shingle`` is one shingle. A null doc_id is the smallest only in
     a group without any other. Columns beyond doc_id and text are not used.
     """
     own = written(fingerprints(docs, shingle, row), "fingerprints")
-    points = written(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "points")
+    points = written(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+                     .withColumn("group_id", F.col("fingerprint")), "points")
     n = points.count()
     if n > 1:
         links = written(near_links(points, n, radius), "near-links")
@@ -213,24 +215,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, row: str
         joined = written(connected_components(nodes, links)
                          .join(points, F.col("id") == F.col("fingerprint")).select("id", "component", "first_id"), "joined")
         # The groups of several fingerprints; elsewhere the group is the fingerprint.
-        first = joined.groupBy("component").agg(F.min("first_id").alias("group_id"))
-        groups = joined.join(first, "component").select(F.col("id").alias("fingerprint"), "group_id")
+        first = joined.groupBy("component").agg(F.min("first_id").alias("least_id"))
+        groups = joined.join(first, "component").select(F.col("id").alias("fingerprint"), "component", "least_id")
         points = written(points.join(groups, "fingerprint", "left")
-                         .select("fingerprint", F.coalesce("group_id", "first_id").alias("first_id")), "groups")
+                         .select("fingerprint", F.coalesce("least_id", "first_id").alias("first_id"),
+                                 F.coalesce("component", "group_id").alias("group_id")), "groups")
     return own.join(points, "fingerprint").select(
         "row", "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        F.col("first_id").alias("component_id"))
+        F.col("first_id").alias("component_id"), "group_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id."""
+    """``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id, null last."""
     rows, row = numbered(docs, "documents")
     found = near_duplicates(rows, shingle, radius, row)
-    first = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy("component_id").agg(F.min("row").alias("kept_row")).select("kept_row"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = found.groupBy("group_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias("kept_row"))
     return rows.join(first, F.col(row) == F.col("kept_row"), "left_semi").drop(row)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicates among all documents of a data folder, one row per document."""
-    return near_duplicates(read_table(spark, folder, "documents")).drop("row")
+    return near_duplicates(read_table(spark, folder, "documents")).drop("row", "group_id")

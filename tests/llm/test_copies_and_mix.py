@@ -62,6 +62,15 @@ def test_near_duplicates(spark, radius):
     assert values[60:63] == [0, 0, 0] and values[63] == values[64]
 
 
+def test_near_copies_leave_one_of_each_group_without_or_with_repeated_ids(spark):
+    texts = ["the red fox sleeps under a tree", "a big stone lies in the river", "new ships sail to old towns at night"]
+    for ids in ([None] * 4, [7] * 4, [None, 7, 7, 3]):
+        docs = spark.createDataFrame([*zip(ids, [*texts, texts[0]])], "doc_id long, text string")
+        kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+        assert sorted(t for _, t in kept) == sorted(texts)
+    assert (3, texts[0]) in kept
+
+
 def test_tree_finds_all_within_reach():
     draw = np.random.default_rng(5)
     points = draw.integers(0, 1 << 63, 500).astype(np.uint64)
