@@ -1,5 +1,6 @@
 """Personal data, quality rules, page texts, chats, archives and tokens on small made-up rows."""
 
+import hashlib
 import io
 import os
 import re
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfmark.llm import byte_bpe, page_text, personal_data, preference_chats, quality_rules, token_files, web_archives
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -124,6 +126,12 @@ def test_byte_bpe_agrees_with_tiktoken(text):
     assert np.frombuffer(ids, "<u4").tolist() == TIKTOKEN.encode_ordinary(text) and BPE.decode(ids) == text.encode()
 
 
+def test_last_stage_decodes_its_ids(spark):
+    rows = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    got = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.tokens(spark, rows, "").collect()}
+    assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(ODD)}
+
+
 def test_long_pieces_merge_alike():
     for piece in (b"then" * 300, b"a" * 1000, "é".encode() * 400):
         assert BPE._merge_long(piece).tolist() == TIKTOKEN.encode_ordinary(piece.decode())
