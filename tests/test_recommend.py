@@ -41,6 +41,26 @@ def test_every_customer_gets_new_products(seen):
         assert len(set(ids)) == len(ids) and set(ids) <= new
 
 
+def test_scores_sum_up_all_related_products(spark):
+    """Each product has over a hundred related ones; the reviews are made up."""
+    draw = random.Random(2)
+    own = {f"c{c}": set(draw.sample(range(150), 40)) for c in range(50)}
+    of = {p: {c for c in own if p in own[c]} for p in range(150)}
+    seen = spark.createDataFrame([(c, p) for c in own for p in own[c]], "customer string, id_product long")
+
+    def similarity(a, b):
+        n = len(of[a] & of[b])
+        return n / (len(of[a]) * len(of[b])) ** 0.5 if n > 1 else 0
+
+    got = {}
+    for r in recommend.recommendations(seen, recommend.popularity(seen)).orderBy("customer", "rnk").collect():
+        got.setdefault(r.customer, []).append((r.id_product, r.score))
+    for c in own:
+        score = {q: sum(similarity(p, q) for p in own[c]) for q in of if q not in own[c]}
+        assert [s for _, s in got[c]] == pytest.approx(sorted(score.values(), reverse=True)[:5])
+        assert [s for _, s in got[c]] == pytest.approx([score[q] for q, _ in got[c]])
+
+
 def test_hidden_products(spark):
     # Made-up tastes: each customer stays within ten products of one kind.
     draw, day = random.Random(1), dt.date(2001, 1, 1)
