@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -51,6 +52,8 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE).search
         self.marks = {m: self._ids([m])[0] for m in ".,"}
         self.between, = self.tokenizer.encode("|", add_special_tokens=False).ids
 
@@ -60,7 +63,8 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         # Most words differ from known ones in case or in the mark behind them only.
-        plain = {w: w.lower() if w.isascii() else w for w in words}
+        # Special tokens are told by case, so what looks like one stays as it is.
+        plain = {w: w.lower() if w.isascii() and not self.special(w) else w for w in words}
         parts = {w: (p[:-1], p[-1]) if p[-1] in self.marks and p[-2:-1].isalpha() else (p, "") for w, p in plain.items()}
         new = {p for p, _ in parts.values() if p not in self.known}
         letters = [p for p in new if p.isalpha()]
