@@ -133,14 +133,16 @@ def sanitised(text: Column, spans: Column) -> Column:
     """``text`` with each of the ``spans`` (start, kind, end; in order) replaced by its general notion."""
     general = F.create_map(*(F.lit(x) for pair in GENERAL.items() for x in pair))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    step = lambda done, s: F.when(s["start"] < done["at"], done).otherwise(F.struct(
+    # Of a span that begins within the one before, the rest goes too.
+    step = lambda done, s: F.when(s["start"] < done["at"], F.struct(
+        F.greatest(s["end"], done["at"]).alias("at"), done["out"].alias("out"))).otherwise(F.struct(
         s["end"].alias("at"),
         F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), general[s["kind"]]).alias("out")))
     return F.aggregate(spans, start, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
 
 
 def personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """Entities and revealing terms of each row: doc_id, entities, terms.
+    """Entities and revealing terms of each row, and its text without them: doc_id, entities, terms, sanitised.
 
     entities: array of (start, rank, end, value) as in :func:`entity_spans`; terms: array of (start, end) of every place
     outside the entities where a term stands that reveals an entity of any row. Null and empty texts have neither;
@@ -160,10 +162,15 @@ def personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
         found = pattern_spans(blanked(text, spans), TERM, lambda value: F.array_contains("terms", F.lower(value)))
         return F.when(F.col("terms").isNull(), F.array().cast(_SPANS)).otherwise(found)
 
-    found = docs.join(marked, "digest", "left").select("doc_id", let(entity_spans(text), lambda s: F.struct(
+    found = docs.join(marked, "digest", "left").select("doc_id", "text", let(entity_spans(text), lambda s: F.struct(
         s.alias("entities"), F.transform(places(s), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end")))
         .alias("terms"))).alias("f"))
-    return found.select("doc_id", "f.entities", "f.terms")
+    found = found.select("doc_id", "text", "f.entities", "f.terms")
+    span = lambda s, kind: F.struct(s["start"].alias("start"), kind.alias("kind"), s["end"].alias("end"))
+    spans = F.array_sort(F.concat(
+        F.transform("entities", lambda s: span(s, F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1))),
+        F.transform("terms", lambda s: span(s, F.lit("term")))))
+    return found.select("doc_id", "entities", "terms", sanitised(text, spans).alias("sanitised"))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

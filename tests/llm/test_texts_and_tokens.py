@@ -38,6 +38,14 @@ def test_terms_that_reveal_an_entity(spark):
     assert got == {i: [w, "zanzibar", w] for i, w in enumerate(("red", "green", "blue"))} | {i: [] for i in range(3, 9)}
 
 
+def test_sanitised_texts_hold_neither_entities_nor_revealing_terms(spark):
+    # The address and the number are made up.
+    texts = ["Zanzibar: mail a@b.org or +1 (017) 555-7713 today", "mail today or zanzibar", *["mail: today or"] * 2, "mail today or", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.sanitised for r in personal_data.personal_data(rows, threshold=0.5).collect()}
+    assert got == {0: "[...]: mail [email] or [phone] today", 1: "mail today or [...]", 2: texts[2], 3: texts[3], 4: texts[4], 5: ""}
+
+
 def test_one_text_is_enough_to_reveal_and_copies_count_once(spark):
     """The made-up number stands in one text, which has copies; 'parcel' stands in others too."""
     texts = ["call zanzibar parcel +1 (017) 555-7713"] * 5 + [f"the parcel {w}" for w in ("tiny", "large", "heavy", "light")]
@@ -137,6 +145,13 @@ def test_long_pieces_merge_alike():
         assert BPE._merge_long(piece).tolist() == TIKTOKEN.encode_ordinary(piece.decode())
 
 
+def test_special_tokens_are_told_by_case():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a <|ENDOFTEXT|> b", "<|EndOfText|>.", "x<|endoftext|>", "<|endoftext|>"]
+    want = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in token_files.WordEncoder(path).encode(texts)] == want
+
+
 def test_token_files_round_trip(spark, scratch):
     rows = spark.createDataFrame([(len(ODD) - i, t) for i, t in enumerate(ODD)], "doc_id long, text string").repartition(3)
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
