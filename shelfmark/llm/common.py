@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +51,34 @@ def numbered(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
     while row.lower() in (c.lower() for c in docs.columns):
         row += "_"
     return written(docs.withColumn(row, F.monotonically_increasing_id()), name), row
+
+
+class WordMemory:
+    """What a task has learned about words, so that each is worked out once.
+
+    ``learn`` gives the values of new words. The memory forgets all words before they take over ``most`` bytes;
+    ``entry`` is about what a word takes besides its letters. Empty it at the end of a task: Spark keeps Python
+    processes for later tasks.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], list], most: int = 48 << 20, entry: int = 260):
+        self.learn, self.most, self.entry = learn, most, entry
+        self.known: dict[str, object] = {}
+        self.size = 0
+
+    def table(self, texts: list[list[str]]) -> dict:
+        """A dictionary that holds the values of all words of ``texts``, for use until the next call."""
+        words = set(chain.from_iterable(texts))
+        new = list(words.difference(self.known))
+        size = sum(map(len, new)) + self.entry * len(new)
+        if self.size + size > self.most and self.known:
+            self.forget()
+            new = list(words)
+            size = sum(map(len, new)) + self.entry * len(new)
+        if new:
+            self.known.update(zip(new, self.learn(new)))
+            self.size += size
+        return self.known
+
+    def forget(self) -> None:
+        self.known, self.size = {}, 0
