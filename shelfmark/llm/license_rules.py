@@ -16,8 +16,8 @@ RULES = r"""
 1 merge mit use copy modify merge publish distribute sublicense and or sell copies of the software
 1 redistribution bsd redistribution and use in source and binary forms with or without modification are permitted
 1 endorse bsd-3 neither the name of .{1,80}? nor the names of its contributors may be used to endorse or promote products
-1 acknowledgment bsd-4 all advertising materials mentioning features or use of this software must display the following acknowledge?ment
-1 acknowledgement bsd-4 all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+1 acknowledgment bsd-4 all advertising materials mentioning features or use of this software must display the following acknowledgment
+1 acknowledgement bsd-4 all advertising materials mentioning features or use of this software must display the following acknowledgement
 1 fee isc permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
 1 apache apache-2 you may not use this file except in compliance with the license you may obtain a copy of the license at https? www apache org licenses license 2 0
 1 redistribute gpl you can redistribute it and or modify it under the terms of the gnu general public license
@@ -31,7 +31,7 @@ RULES = r"""
 1 fuck wtfpl you just do what the fuck you want to
 1 beer beerware if we meet some day and you think this stuff is worth it you can buy me a beer
 1 evil json the software shall be used for good not evil
-1 waives cc0 the person who associated a work with this deed has dedicated the work to the public domain
+1 deed cc0 the person who associated a work with this deed has dedicated the work to the public domain
 1 waived cc0 to the extent possible under law .{1,120}? has waived all copyright and related or neighboring rights
 1 eclipse epl this program and the accompanying materials are made available under the terms of the eclipse public license
 1 development cddl the contents of this file are subject to the terms of the common development and distribution license
@@ -90,14 +90,14 @@ RULES = r"""
 1 opensource bsd-3 opensource org licenses? bsd 3 clause
 1 opensource isc opensource org licenses? isc(?: license)?
 1 unlicense unlicense unlicense org
-2 mit mit (?:released|distributed|licen[sc]ed|available|provided|published|covered) under (?:the )?(?:terms of the )?(?:mit|expat)(?: x11)?(?: licen[sc]e)?
+2 mit mit (?:released|distributed|licen[sc]ed|available|provided|published|covered) under (?:the )?(?:terms of the )?mit(?: x11)?(?: licen[sc]e)?
 2 mit mit under the (?:terms of the )?mit licen[sc]e
 2 mit mit mit licen[sc]ed
 2 mit mit unter der mit lizenz
 2 mit mit sous (?:la )?licence mit
 2 mit mit bajo (?:la )?licencia mit
 2 mit mit sotto (?:la )?licenza mit
-2 apache apache-2 (?:released|distributed|licen[sc]ed|available|provided|published|covered) under (?:the )?(?:terms of the )?apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?
+2 apache apache-2 (?:released|distributed|licen[sc]ed|available|provided|published|covered) under (?:the )?(?:terms of the )?apache(?: software)?(?: licen[sc]e)?(?: version| v)? 2(?: 0)?
 2 apache apache under the (?:terms of the )?apache(?: software)? licen[sc]e
 2 apache apache-2 unter der apache lizenz(?: version)? 2(?: 0)?
 2 apache apache-2 sous (?:la )?licence apache(?: version)? 2(?: 0)?
@@ -106,22 +106,22 @@ RULES = r"""
 2 bsd bsd-3 under (?:the |a )?(?:terms of the )?(?:new|modified|revised|3 clause|three clause) bsd(?: style)? licen[sc]e
 2 bsd bsd under (?:the |a )?(?:terms of the )?bsd(?: style)? licen[sc]e
 2 isc isc under (?:the )?(?:terms of the )?isc licen[sc]e
-2 gnu gpl-3 under (?:the )?(?:terms of the )?gnu (?:general public licen[sc]e|gpl)(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?3(?: 0)?(?: of the licen[sc]e)?(?: or at your option any later version| or later| only)?
-2 gnu gpl-2 under (?:the )?(?:terms of the )?gnu (?:general public licen[sc]e|gpl)(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?2(?: 0)?(?: of the licen[sc]e)?(?: or at your option any later version| or later| only)?
+2 gnu gpl-3 under (?:the )?(?:terms of the )?gnu (?:general public licen[sc]e|gpl)(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?3(?: 0)?(?: of the licen[sc]e)?(?: or at your option any later version| or later| only)?
+2 gnu gpl-2 under (?:the )?(?:terms of the )?gnu (?:general public licen[sc]e|gpl)(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?2(?: 0)?(?: of the licen[sc]e)?(?: or at your option any later version| or later| only)?
 2 gnu gpl under (?:the )?(?:terms of the )?gnu (?:general public licen[sc]e|gpl)
-2 gpl gpl-3 under (?:the )?(?:terms of the )?gpl ?(?:version |v )?v?3(?: 0)?(?: or later| only)?
+2 gpl gpl-3 under (?:the )?(?:terms of the )?gpl (?:version |v )?v?3(?: 0)?(?: or later| only)?
 2 gplv3 gpl-3 under (?:the )?(?:terms of the )?(?:gnu )?gplv3
-2 gpl gpl-2 under (?:the )?(?:terms of the )?gpl ?(?:version |v )?v?2(?: 0)?(?: or later| only)?
+2 gpl gpl-2 under (?:the )?(?:terms of the )?gpl (?:version |v )?v?2(?: 0)?(?: or later| only)?
 2 gplv2 gpl-2 under (?:the )?(?:terms of the )?(?:gnu )?gplv2
 2 gpl gpl under (?:the )?(?:terms of the )?gpl
-2 lesser lgpl-2.1 under (?:the )?(?:terms of the )?gnu lesser general public licen[sc]e(?: version| v)? ?2 1
-2 lesser lgpl-3 under (?:the )?(?:terms of the )?gnu lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?
+2 lesser lgpl-2.1 under (?:the )?(?:terms of the )?gnu lesser general public licen[sc]e(?: version| v)? 2 1
+2 lesser lgpl-3 under (?:the )?(?:terms of the )?gnu lesser general public licen[sc]e(?: version| v)? 3(?: 0)?
 2 lesser lgpl under (?:the )?(?:terms of the )?gnu lesser general public licen[sc]e
 2 lgpl lgpl under (?:the )?(?:terms of the )?(?:gnu )?lgpl
-2 affero agpl-3 under (?:the )?(?:terms of the )?gnu affero general public licen[sc]e(?: version| v)? ?3(?: 0)?
+2 affero agpl-3 under (?:the )?(?:terms of the )?gnu affero general public licen[sc]e(?: version| v)? 3(?: 0)?
 2 affero agpl under (?:the )?(?:terms of the )?gnu affero general public licen[sc]e
 2 agpl agpl under (?:the )?(?:terms of the )?(?:gnu )?agpl
-2 mozilla mpl-2 under (?:the )?(?:terms of the )?mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?
+2 mozilla mpl-2 under (?:the )?(?:terms of the )?mozilla public licen[sc]e(?: version| v)? 2(?: 0)?
 2 mozilla mpl under (?:the )?(?:terms of the )?mozilla public licen[sc]e
 2 eclipse epl under (?:the )?(?:terms of the )?eclipse public licen[sc]e
 2 artistic artistic under (?:the )?(?:terms of the )?(?:perl )?artistic licen[sc]e
@@ -147,9 +147,9 @@ RULES = r"""
 3 mit mit licen(?:cia|za|ce) mit
 3 expat mit expat licen[sc]e
 3 x11 x11 x11 licen[sc]e
-3 apache apache-2 apache(?: software)? licen[sc]e(?: version| v)? ?v?2(?: 0)?
-3 apache apache-1.1 apache(?: software)? licen[sc]e(?: version| v)? ?1 1
-3 apache apache-1 apache(?: software)? licen[sc]e(?: version| v)? ?1 0
+3 apache apache-2 apache(?: software)? licen[sc]e(?: version| v)? v?2(?: 0)?
+3 apache apache-1.1 apache(?: software)? licen[sc]e(?: version| v)? 1 1
+3 apache apache-1 apache(?: software)? licen[sc]e(?: version| v)? 1 0
 3 apache apache-2 apache (?:v )?v?2 0
 3 apache apache apache(?: software)? licen[sc]e
 3 apache apache apache lizenz
@@ -160,35 +160,35 @@ RULES = r"""
 3 zero 0bsd zero clause bsd(?: licen[sc]e)?
 3 bsd bsd bsd(?: style)? licen[sc]e
 3 isc isc isc licen[sc]e
-3 gnu gpl-3 gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?v?3(?: 0)?
-3 gnu gpl-2 gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?v?2(?: 0)?
-3 gnu gpl-1 gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?v?1(?: 0)?
+3 gnu gpl-3 gnu general public licen[sc]e(?: gpl)?(?: version| v)? v?3(?: 0)?
+3 gnu gpl-2 gnu general public licen[sc]e(?: gpl)?(?: version| v)? v?2(?: 0)?
+3 gnu gpl-1 gnu general public licen[sc]e(?: gpl)?(?: version| v)? v?1(?: 0)?
 3 gnu gpl gnu general public licen[sc]e
 3 gnu gpl gnu gpl
 3 gpl gpl-3 gpl (?:version |v )?v?3(?: 0)?(?: or later| only)?
 3 gplv3 gpl-3 gplv3
 3 gpl gpl-2 gpl (?:version |v )?v?2(?: 0)?(?: or later| only)?
 3 gplv2 gpl-2 gplv2
-3 lesser lgpl-3 (?:gnu )?lesser general public licen[sc]e(?: lgpl)?(?: version| v)? ?v?3(?: 0)?
-3 lesser lgpl-2.1 (?:gnu )?lesser general public licen[sc]e(?: lgpl)?(?: version| v)? ?v?2 1
+3 lesser lgpl-3 (?:gnu )?lesser general public licen[sc]e(?: lgpl)?(?: version| v)? v?3(?: 0)?
+3 lesser lgpl-2.1 (?:gnu )?lesser general public licen[sc]e(?: lgpl)?(?: version| v)? v?2 1
 3 lesser lgpl (?:gnu )?lesser general public licen[sc]e
 3 library lgpl-2 (?:gnu )?library general public licen[sc]e
 3 lgpl lgpl-3 lgpl (?:version |v )?v?3(?: 0)?(?: or later| only)?
 3 lgplv3 lgpl-3 lgplv3
 3 lgpl lgpl-2.1 lgpl (?:version |v )?v?2 1(?: or later| only)?
 3 lgpl lgpl lgpl(?: licen[sc]e)?
-3 affero agpl-3 (?:gnu )?affero general public licen[sc]e(?: agpl)?(?: version| v)? ?v?3(?: 0)?
+3 affero agpl-3 (?:gnu )?affero general public licen[sc]e(?: agpl)?(?: version| v)? v?3(?: 0)?
 3 affero agpl (?:gnu )?affero general public licen[sc]e
 3 agpl agpl-3 agpl (?:version |v )?v?3(?: 0)?(?: or later| only)?
 3 agplv3 agpl-3 agplv3
 3 agpl agpl agpl(?: licen[sc]e)?
-3 mozilla mpl-2 mozilla public licen[sc]e(?: mpl)?(?: version| v)? ?v?2(?: 0)?
-3 mozilla mpl-1.1 mozilla public licen[sc]e(?: mpl)?(?: version| v)? ?v?1 1
+3 mozilla mpl-2 mozilla public licen[sc]e(?: mpl)?(?: version| v)? v?2(?: 0)?
+3 mozilla mpl-1.1 mozilla public licen[sc]e(?: mpl)?(?: version| v)? v?1 1
 3 mozilla mpl mozilla public licen[sc]e
 3 mpl mpl-2 mpl (?:version |v )?v?2 0
 3 netscape npl netscape public licen[sc]e
-3 eclipse epl-2 eclipse public licen[sc]e(?: epl)?(?: version| v)? ?v?2(?: 0)?
-3 eclipse epl-1 eclipse public licen[sc]e(?: epl)?(?: version| v)? ?v?1(?: 0)?
+3 eclipse epl-2 eclipse public licen[sc]e(?: epl)?(?: version| v)? v?2(?: 0)?
+3 eclipse epl-1 eclipse public licen[sc]e(?: epl)?(?: version| v)? v?1(?: 0)?
 3 eclipse epl eclipse public licen[sc]e
 3 eclipse edl-1 eclipse distribution licen[sc]e
 3 ibm ipl-1 ibm public licen[sc]e
@@ -196,8 +196,8 @@ RULES = r"""
 3 cpl cpl-1 cpl 1 0
 3 development cddl common development and distribution licen[sc]e(?: version)?(?: 1 [01])?
 3 cddl cddl cddl(?: 1 [01])?
-3 artistic artistic-2 artistic licen[sc]e(?: version| v)? ?2(?: 0)?
-3 artistic artistic-1 artistic licen[sc]e(?: version| v)? ?1(?: 0)?
+3 artistic artistic-2 artistic licen[sc]e(?: version| v)? 2(?: 0)?
+3 artistic artistic-1 artistic licen[sc]e(?: version| v)? 1(?: 0)?
 3 artistic artistic (?:perl )?artistic licen[sc]e
 3 zlib zlib zlib(?: libpng)? licen[sc]e
 3 libpng libpng libpng licen[sc]e(?: version)?(?: 2)?
@@ -220,8 +220,8 @@ RULES = r"""
 3 intel intel intel open source licen[sc]e
 3 tcl tcl tcl tk licen[sc]e
 3 academic afl academic free licen[sc]e(?: version| v)?(?: [123] [01])?
-3 software osl open software licen[sc]e(?: version| v)? ?[123] [01]
-3 osl osl osl(?: version| v)? ?[123] [01]
+3 software osl open software licen[sc]e(?: version| v)? [123] [01]
+3 osl osl osl(?: version| v)? [123] [01]
 3 reciprocal ms-rl microsoft reciprocal licen[sc]e
 3 microsoft ms-pl microsoft public licen[sc]e
 3 european eupl european union public licen[sc]e(?: version| v)?(?: 1 [012])?
@@ -232,7 +232,7 @@ RULES = r"""
 3 q qpl q public licen[sc]e
 3 sleepycat sleepycat sleepycat licen[sc]e
 3 mulan mulan-psl mulan psl(?: v2)?
-3 upl upl universal permissive licen[sc]e
+3 permissive upl universal permissive licen[sc]e
 3 documentation gfdl (?:gnu )?free documentation licen[sc]e(?: version| v)?(?: 1 [123])?
 3 gfdl gfdl gfdl(?: 1 [123])?
 3 font ofl-1.1 (?:sil )?open font licen[sc]e(?: version)?(?: 1 1)?
@@ -240,7 +240,7 @@ RULES = r"""
 3 server sspl server side public licen[sc]e
 3 sspl sspl sspl(?: v1| 1 0)?
 3 business busl business source licen[sc]e(?: version)?(?: 1 1)?
-3 elastic elastic-2 elastic licen[sc]e(?: version| v)? ?v?2(?: 0)?
+3 elastic elastic-2 elastic licen[sc]e(?: version| v)? v?2(?: 0)?
 3 elastic elastic elastic licen[sc]e
 3 clause commons-clause commons clause(?: licen[sc]e condition)?
 3 odbl odbl odbl(?: v?1 0)?
@@ -251,9 +251,9 @@ RULES = r"""
 3 pddl pddl pddl(?: v?1 0)?
 3 government ogl open government licen[sc]e(?: v?[123](?: 0)?)?
 3 datenlizenz dl-de datenlizenz deutschland(?: (?:zero|namensnennung))?(?: version)?(?: 2 0)?
-3 etalab etalab-2 licence ouverte(?: open licence)?(?: etalab)?(?: 2 0)?
+3 ouverte etalab-2 licence ouverte(?: open licence)?(?: etalab)?(?: 2 0)?
 3 openrail openrail (?:bigscience |bigcode |creativeml )?openrail(?: [ms])?(?: licen[sc]e)?
-3 rail rail responsible ai licen[sc]e
+3 responsible rail responsible ai licen[sc]e
 3 llama llama llama [234](?: [1-3])? community licen[sc]e(?: agreement)?
 3 cc0 cc0 (?:creative commons )?cc0(?: 1 0)?(?: universal)?
 3 zero cc0 creative commons zero
