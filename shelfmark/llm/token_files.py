@@ -67,14 +67,14 @@ class WordEncoder:
         plain = {w: w.lower() if w.isascii() and not self.special(w) else w for w in words}
         parts = {w: (p[:-1], p[-1]) if p[-1] in self.marks and p[-2:-1].isalpha() else (p, "") for w, p in plain.items()}
         new = {p for p, _ in parts.values() if p not in self.known}
-        letters = [p for p in new if p.isalpha()]
-        for k in range(0, len(letters), 1000):  # many words in one text, with a mark between them that none of them holds
-            some = letters[k: k + 1000]
+        alone = [p for p in new if "|" in p or self.special(p)]
+        together = list(new.difference(alone))
+        for k in range(0, len(together), 1000):  # many words in one text, with a mark between them that none of them holds
+            some = together[k: k + 1000]
             ids = np.array(self.tokenizer.encode_batch_fast([" | ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
             cuts = np.flatnonzero(ids == self.between)
             self.known.update(zip(some, (ids[a:b].tobytes() for a, b in zip(np.r_[0, cuts + 1], np.r_[cuts, len(ids)]))))
-        others = [p for p in new if not p.isalpha()]
-        self.known.update(zip(others, self._ids(others)))
+        self.known.update(zip(alone, self._ids(alone)))
         self.known.update((w, self.known[p] + self.marks.get(mark, b"")) for w, (p, mark) in parts.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
