@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.common import read_table
+from shelfmark.llm.common import WordMemory, read_table
 
 #: Split pattern of the tokenizer: contractions, letters, digits, other marks, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,8 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CELLS = 1 << 20
 #: Bytes of a piece from which it is merged on its own: a round per merge would cost the square of its length.
 LONG = 512
-#: Words whose ids a task remembers at most.
-REMEMBERED = 400_000
+#: Bytes that the ids of known words take at most in a task.
+REMEMBERED = 100 << 20
 
 _NONE = np.int32(1 << 30)
 
@@ -75,18 +75,28 @@ class PairRanks:
         return out
 
 
+def token_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a .tiktoken file with their ranks, which are their ids: lines of a token in base 64 and its rank."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())}
+
+
+def bytes_of(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """What little-endian unsigned 32-bit ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class ByteBpe:
-    """Encodes and decodes with the ranks of a .tiktoken file: lines of a token in base 64 and its rank."""
+    """Encodes with the ranks of a .tiktoken file."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())}
+        self.ranks = token_ranks(path)
         self.tokens = dict(zip(self.ranks.values(), self.ranks))
         self.pairs = PairRanks(self.ranks)
         self.first = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PATTERN).findall
         self.unsafe = regex.compile(r"\s ").search
-        self.known: dict[str, bytes] = {}
+        self.known = WordMemory(self._learn, REMEMBERED)
 
     def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
         """The ids of each piece."""
@@ -160,21 +170,24 @@ class ByteBpe:
         head, *rest = text.split(" ")
         return [head, *[" " + w for w in rest]]
 
+    def _learn(self, words: list[str]) -> list[bytes]:
+        pieces = [self.split(w) for w in words]
+        own = list({p for parts in pieces for p in parts})
+        ids = dict(zip(own, (x.astype("<u4").tobytes() for x in self.merge([p.encode() for p in own]))))
+        return [b"".join([ids[p] for p in parts]) for parts in pieces]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words = [self._words(t) for t in texts]
-        new = {w for of in words for w in of if w not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {w for of in words for w in of}
-        pieces = {w: self.split(w) for w in new}
-        own = list({p for parts in pieces.values() for p in parts})
-        ids = dict(zip(own, (x.astype("<u4").tobytes() for x in self.merge([p.encode() for p in own]))))
-        self.known.update((w, b"".join([ids[p] for p in parts])) for w, parts in pieces.items())
-        return [b"".join([self.known[w] for w in of]) for of in words]
+        known = self.known.table(words)
+        return [b"".join([known[w] for w in of]) for of in words]
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return bytes_of(ids, self.tokens)
+
+
+def rank_file(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 @functools.cache
@@ -196,33 +209,39 @@ def blocks_of(texts: list[str | None], letters: int = 1 << 21) -> Iterator[list[
         yield block
 
 
-def encoded(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, path: str | None = None, decode: bool = False) -> DataFrame:
     """(doc_id, ids): the token ids of each text, as little-endian unsigned 32-bit integers in a binary column.
 
+    With ``decode`` also bytes, which is what the ids stand for; one Python process per core then does both ways.
     ``path``: the rank file, at the same place on every machine; by default byte_bpe_50k.tiktoken in the folder
     that TOKENIZER_DIR names there. Null and empty texts have no ids. Rows are encoded one by one, so repeated
     rows and null ids come out as they are; columns beyond doc_id and text are not used.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        bpe = loaded(rank_file(path))
         for batch in batches:
             at = 0
             for texts in blocks_of(batch.column("text").to_pylist()):
-                ids = pa.array(bpe.encode(texts), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), ids], ["doc_id", "ids"])
+                ids = bpe.encode(texts)
+                columns = {"doc_id": batch.column("doc_id").slice(at, len(texts)), "ids": pa.array(ids, pa.binary())}
+                if decode:
+                    columns["bytes"] = pa.array(map(bpe.decode, ids), pa.binary())
+                yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
                 at += len(texts)
+        bpe.known.forget()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        work, "doc_id long, ids binary" + ", bytes binary" * decode)
 
 
 def decoded(tokens: DataFrame, path: str | None = None) -> DataFrame:
     """``tokens`` (doc_id, ids) with the column bytes: what the ids stand for, byte for byte."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        tokens = {rank: token for token, rank in token_ranks(rank_file(path)).items()}
         for batch in batches:
-            raw = pa.array([bpe.decode(x.as_py()) for x in batch.column("ids")], pa.binary())
+            raw = pa.array([bytes_of(x.as_py(), tokens) for x in batch.column("ids")], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), raw], ["doc_id", "ids", "bytes"])
 
     return tokens.select("doc_id", "ids").mapInArrow(work, "doc_id long, ids binary, bytes binary")
@@ -230,7 +249,7 @@ def decoded(tokens: DataFrame, path: str | None = None) -> DataFrame:
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Number and SHA-256 of each text's ids, and SHA-256 of what they decode to."""
-    return decoded(encoded(docs, path), path).select(
+    return encoded(docs, path, decode=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 

@@ -33,6 +33,8 @@ from shelfmark.llm.common import WordMemory, read_table, written
 
 #: Characters of text in a block, unless one text is longer.
 BLOCK = 1 << 21
+#: Words that are encoded together.
+TOGETHER = 2000
 #: Stands for a space in pieces.
 BLANK = "▁"
 
@@ -66,25 +68,40 @@ class TwoTokenizers:
         # Words can be encoded one by one if no piece goes on behind a space.
         self.by_word = not any(re.search(f"[^{BLANK}]{BLANK}", p) for p in pieces)
         self.odd_space = re.compile(r"\s |^ | $").search
-        self.words = WordMemory(self._encode, entry=400)
+        self.words = WordMemory(self._encode_words, most=80 << 20, entry=330)
 
     MARKS = (",", "|", ";", "")
 
-    def _encode(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """Ids of both sides for each text; None if they don't stand for exactly a space and the text."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        a_bytes, b_bytes = self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        return [(array("I", x).tobytes(), array("I", y).tobytes())
-                if b"".join(map(a_bytes, x)) == b"".join(map(b_bytes, y)) == b" " + t.encode() else None
-                for t, x, y in zip(texts, a, b)]
+    def _encode(self, text: str) -> tuple[bytes, bytes] | None:
+        """Ids of both sides; None if they don't stand for exactly a space and the text."""
+        a = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        b = self.b.encode(text, num_threads=1)
+        same = b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode()
+        return (array("I", a).tobytes(), array("I", b).tobytes()) if same else None
+
+    def _encode_words(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """The same for each word; many are encoded as one text, whose ids are cut where words begin."""
+        if len(words) > TOGETHER:
+            return [x for k in range(0, len(words), TOGETHER) for x in self._encode_words(words[k: k + TOGETHER])]
+        text = " ".join(words)
+        found = self._encode(text)
+        if found is None:  # because of some word: look for it in either half
+            half = len(words) // 2
+            return [*self._encode_words(words[:half]), *self._encode_words(words[half:])] if half else [None]
+        begins = np.flatnonzero(np.frombuffer(b" " + text.encode(), np.uint8) == 32)
+        sides = []
+        for ids, sizes in zip(found, self.sizes):
+            ends = np.cumsum(sizes[np.frombuffer(ids, np.uint32)])
+            at = [*(4 * np.searchsorted(ends, begins, "right")).tolist(), len(ids)]
+            sides.append([ids[i:j] for i, j in zip(at, at[1:])])
+        return list(zip(*sides))
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
         parts = [t.split(" ") if self.by_word and t and not self.odd_space(t) else [] for t in texts]
         known = self.words.table(parts)
         out = []
         for text, words in zip(texts, parts):
-            found = [known[w] for w in words] or (self._encode([text]) if text else [None])
+            found = [known[w] for w in words] or [self._encode(text) if text else None]
             out.append(None if None in found else tuple(b"".join(side) for side in zip(*found)))
         return out
 
