@@ -42,14 +42,20 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def free_name(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until ``docs`` has no such column in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def numbered(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
     """``docs`` written with a row number that stays the same in every later read, and its column's name.
 
     The number tells apart rows that agree in every column. The name is one that ``docs`` doesn't have.
     """
-    row = "row_number"
-    while row.lower() in (c.lower() for c in docs.columns):
-        row += "_"
+    row = free_name("row_number", docs)
     return written(docs.withColumn(row, F.monotonically_increasing_id()), name), row
 
 

@@ -107,8 +107,8 @@ def exact_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, all columns as they were."""
     rows, row = numbered(docs, "documents")
-    kept = exact_duplicates(rows, row).where("kept").select(F.col("row").alias("kept_row"))
-    return rows.join(kept, F.col(row) == F.col("kept_row"), "left_semi").drop(row)
+    kept = exact_duplicates(rows, row).where("kept").select(F.col("row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*(rows[f"`{c}`"] for c in docs.columns))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ as many whole times as its target allows, and the rest of the target from the
 front of that order.
 
 The order is cut into slices by key, about as many as a slice has documents. Sums
-per slice place the slices, and a running sum inside each slice places its
-documents, so a source with a third of all documents is never sorted in one task.
+per slice tell in which slice a source reaches its target, and only that one is
+sorted, so a source with a third of all documents is never sorted in one task.
 """
 
 from __future__ import annotations
@@ -16,17 +16,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.common import SPACE, numbered, read_table, written
+from shelfmark.llm.common import SPACE, let, numbered, read_table, written
+from shelfmark.llm.quality_rules import good_line, letters
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (1, 2, 3)
 #: Times that a document may be taken at most.
 MOST_TIMES = 3
+#: Weight of a text without any good line.
+LEAST_WEIGHT = 0.05
 
 
-def text_weight(text: Column, size: Column) -> Column:
-    """Quality weight of a text in (0, 1]: the fewer symbols of markup it has for each word, the more."""
-    return 1 / (1 + 4 * F.regexp_count(text, F.lit(r"[#*$%&|<>]")) / F.greatest(size, F.lit(1)))
+def text_weight(text: Column) -> Column:
+    """Quality weight of a text in (0, 1]: the share of its letters in lines that read like text, less for repeated lines."""
+
+    def weight(lines: Column) -> Column:
+        good = letters(F.array_join(F.filter(lines, good_line), "")) / F.greatest(letters(text), F.lit(1))
+        return F.greatest(good * F.size(F.array_distinct(lines)) / F.size(lines), F.lit(LEAST_WEIGHT))
+
+    return let(F.split(text, "\n"), weight)
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_times: int = MOST_TIMES) -> DataFrame:
@@ -47,65 +55,93 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_
     level = (total("source_size", every) - total(most, before)) / (total("weight", every) - total("weight", before))
     levels = (numbers.withColumn("weight", weight).withColumn("room", most / F.col("weight"))
               .withColumn("level", level).withColumn("free", F.col("room") > F.col("level")))
-    share = F.min_by(F.when(F.col("free"), F.col("level")), F.when(F.col("free"), F.col("room"))).over(every)
+    first_free = F.when(F.col("free"), F.struct("room", "source_number"))  # later ones of equal room have another level
+    share = F.min_by("level", first_free).over(every)
     return (levels.withColumn("share", share)
             .select("source_number", "source", "source_size", "n_docs", "speed",
                     F.when(F.col("free"), F.col("share") * F.col("weight")).otherwise(most).cast("double").alias("target")))
 
 
+def fill_round(sized: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` with one more round: each source takes documents in the order of their keys as long as they fit.
+
+    ``state``: source_number, gap (words still to take), rounds; a round is the gap at its start and the place in the
+    order up to which all documents of at most that size were taken. Only the slice in which a source stops is sorted.
+    """
+    open_ = (sized.join(state.where("gap > 0"), "source_number")
+             .where((F.col("size") <= F.col("gap")) & ~taken_before(F.col("rounds"))))
+    slices = open_.groupBy("source_number", "gap", "slice").agg(F.sum("size").alias("words"))
+    earlier = Window.partitionBy("source_number").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = slices.withColumn("ahead", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    # The first slice that doesn't fit as a whole, or one behind the last.
+    stop = ahead.groupBy("source_number").agg(
+        F.min(F.when(F.col("ahead") + F.col("words") > F.col("gap"), F.struct("slice", "ahead"))).alias("stop"),
+        F.sum("words").alias("all_words"), F.max("slice").alias("last_slice"))
+    stop = written(stop.select(F.col("source_number").alias("s"), F.coalesce("stop.slice", F.col("last_slice") + 1).alias("stop_slice"),
+                               F.coalesce("stop.ahead", "all_words").alias("before")), "stops")
+    inside = Window.partitionBy("source_number").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, 0)
+    last = (open_.join(stop, (F.col("source_number") == F.col("s")) & (F.col("slice") == F.col("stop_slice")))
+            .select("source_number", "key", "row", "gap", (F.col("before") + F.sum("size").over(inside)).alias("words"))
+            .where("words <= gap").groupBy(F.col("source_number").alias("n"))
+            .agg(F.max(F.struct("key", "row")).alias("last"), F.max("words").alias("words")))
+    found = state.join(stop, F.col("source_number") == F.col("s"), "left").join(last, F.col("source_number") == F.col("n"), "left")
+    this = F.struct("gap", F.col("stop_slice").alias("slice"), F.col("last.key").alias("key"), F.col("last.row").alias("row"))
+    return written(found.select(
+        "source_number", (F.col("gap") - F.coalesce("words", "before", F.lit(0))).alias("gap"),
+        F.when(F.col("s").isNull(), F.col("rounds")).otherwise(F.concat("rounds", F.array(this))).alias("rounds")), "fill")
+
+
+def taken_before(rounds: Column) -> Column:
+    """Whether one of the ``rounds`` of its source took a document (size, slice, key, row)."""
+    return F.exists(rounds, lambda r: (F.col("size") <= r["gap"]) & (
+        (F.col("slice") < r["slice"]) | ((F.col("slice") == r["slice"]) & F.coalesce(
+            F.struct("key", "row") <= F.struct(r["key"].alias("key"), r["row"].alias("row")), F.lit(False)) & r["key"].isNotNull())))
+
+
 def mixed(docs: DataFrame, seed: int = 17, row: str | None = None) -> DataFrame:
     """How often the mix takes each document: row, doc_id, size, source_size, target, times, taken.
 
-    size: words of the text (null: none); taken: size x times. A source's taken words differ from its target by
-    less than a document. The keys follow from doc_id, text and ``seed``, so reruns agree; rows that agree in
-    all of them may swap places. A null source is a source, a null doc_id an id. Empty texts weigh nothing and
-    are taken with the documents around them.
+    size: words of the text (null: none); taken: size x times. Documents fill what whole epochs leave of a source's
+    target in the order of their keys; one that is too long is left out and the next ones are tried, until none fits.
+    What is left then goes to one more document if that comes closer to the target. The keys follow from doc_id, text
+    and ``seed``, so reruns agree; rows that agree in all of them may swap places. A null source is a source, a null
+    doc_id an id. Empty texts weigh nothing and are taken with the documents around them.
     """
     text = F.coalesce("text", F.lit(""))
     size = F.regexp_count(text, F.lit(f"[^{SPACE}]+")).cast("long")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", F.length("text")), 11) + 0.5) / float(1 << 53)
     number = F.col(row) if row else F.monotonically_increasing_id()
-    sized = docs.select(number.alias("row"), "doc_id", "source", size.alias("size"), text_weight(text, size).alias("weight"),
-                        uniform.alias("uniform"))
-    sized = written(sized.select("row", "doc_id", "source", "size", (-F.log("uniform") / F.col("weight")).alias("key"), "weight"),
-                    "sizes")
-    sources = written(source_targets(sized.groupBy("source").agg(
+    drawn = written(docs.select(number.alias("row"), "doc_id", "source", size.alias("size"), text_weight(text).alias("weight"),
+                                uniform.alias("uniform"))
+                    .select("row", "doc_id", "source", "size", (-F.log("uniform") / F.col("weight")).alias("key"), "weight"), "sizes")
+    sources = written(source_targets(drawn.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"), F.avg("weight").alias("speed"))), "targets")
 
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    part = (1 - F.exp(-F.col("key") * F.col("speed"))) * F.ceil(F.sqrt("n_docs"))
-    placed = (sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-              .withColumn("epochs", epochs.cast("long"))
-              .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-              .withColumn("slice", F.floor(part).cast("int")))
-    slices = placed.groupBy(F.col("source_number").alias("s"), F.col("slice").alias("p")).agg(F.sum("size").alias("words"))
-    earlier = Window.partitionBy("s").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    slices = written(slices.select("s", "p", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("ahead")), "slices")
-    inside = (Window.partitionBy("source_number", "slice").orderBy("key", "doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, 0))
-    start = F.col("ahead") + F.col("running") - F.col("size")
-    front = written(placed.withColumn("running", F.sum("size").over(inside))
-                    .join(slices, (F.col("source_number") == F.col("s")) & (F.col("slice") == F.col("p")))
-                    .select("row", "doc_id", "size", "source_size", "target", "source_number", "key", "epochs", "rest",
-                            (start + F.col("size") <= F.col("rest")).alias("chosen")), "front")
-    # What the front leaves of the budget goes to the one document whose size comes closest to it.
-    gaps = written(front.groupBy(F.col("source_number").alias("s")).agg(
-        (F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap")), "gaps")
-    fits = ~F.col("chosen") & (F.col("size") < 2 * F.col("gap"))
-    last = (front.join(gaps, F.col("source_number") == F.col("s")).where(fits).groupBy("source_number")
-            .agg(F.min_by("row", F.struct(F.abs(F.col("size") - F.col("gap")), "key", "row")).alias("last_row"))
-            .select("last_row"))
-    return (front.join(last, F.col("row") == F.col("last_row"), "left")
-            .withColumn("times", F.col("epochs") + (F.col("chosen") | F.col("last_row").isNotNull()).cast("long"))
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
+    sources = sources.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+    slice_ = F.floor((1 - F.exp(-F.col("key") * F.col("speed"))) * F.ceil(F.sqrt("n_docs"))).cast("int")
+    sized = drawn.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
+        "row", "doc_id", "size", "source_size", "target", "source_number", "key", "epochs", slice_.alias("slice"))
+
+    none = F.array().cast("array<struct<gap:double,slice:int,key:double,row:long>>")
+    state = sources.select("source_number", F.col("rest").alias("gap"), none.alias("rounds"))
+    left = float("inf")
+    while left > (left := state.agg(F.sum("gap")).first()[0] or 0.0):
+        state = fill_round(sized, state)
+    front = sized.join(state, "source_number").withColumn("chosen", taken_before(F.col("rounds")))
+    fits = ~F.col("chosen") & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap"))
+    last = (front.where(fits).groupBy("source_number")
+            .agg(F.min_by("row", F.struct(F.abs(F.col("size") - F.col("gap")), "key", "row")).alias("last_row")))
+    times = F.col("epochs") + (F.col("chosen") | (F.col("row").eqNullSafe(F.col("last_row")))).cast("long")
+    return (front.join(written(last, "last-rows"), "source_number", "left").withColumn("times", times)
             .select("row", "doc_id", "size", "source_size", "target", "times", (F.col("times") * F.col("size")).alias("taken")))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
     rows, row = numbered(docs, "documents")
-    times = mixed(rows, row=row).where("times > 0").select(F.col("row").alias("taken_row"), "times")
-    times = times.select("taken_row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("taken_time"))
-    return rows.join(times, F.col(row) == F.col("taken_row")).select(*(rows[f"`{c}`"] for c in docs.columns))
+    times = mixed(rows, row=row).where("times > 0").select(F.col("row").alias(row), F.sequence(F.lit(1), F.col("times").cast("int")).alias("times"))
+    return rows.join(times.select(row, F.explode("times")), row).select(*(rows[f"`{c}`"] for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

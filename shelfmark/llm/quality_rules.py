@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.common import SPACE, let, read_table, word_list
+from shelfmark.llm.common import SPACE, free_name, let, read_table, word_list
 
 #: Words of a window whose repetition counts.
 WINDOW = 5
@@ -70,13 +70,14 @@ def letters(text: Column) -> Column:
     return F.length(text)
 
 
-def line_rules(docs: DataFrame, least_words: int = 10, most_repeated: int = 20, least_left: int = 50) -> DataFrame:
-    """``docs`` with the struct column ``quality``: the counts, the cleaned text and the verdict.
+def line_rules(docs: DataFrame, least_words: int = 10, most_repeated: int = 20, least_left: int = 50,
+               column: str = "quality") -> DataFrame:
+    """``docs`` with the struct column ``column``: the counts, the cleaned text and the verdict.
 
     Fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, clean_text.
     base_failed: under ``least_words`` words, or over ``most_repeated`` % of them in repeated windows. kept: not
     base_failed, and the good lines hold at least ``least_left`` % of the characters in words. A null or empty
-    text has no words and fails. Repeated rows are judged alike; a column ``quality`` of the input is replaced.
+    text has no words and fails. Repeated rows are judged alike; a column of that name in the input is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.split(text, "\n")
@@ -87,26 +88,26 @@ def line_rules(docs: DataFrame, least_words: int = 10, most_repeated: int = 20,
         n = F.size(words).cast("long")
         return F.struct(n.alias("n_words"), repeated_words(words).cast("long").alias("n_repeat_words"))
 
-    measured = docs.withColumn("quality", F.struct(
+    measured = docs.withColumn(column, F.struct(
         let(word_list(F.col("text")), counts).alias("words"), letters(text).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         let(clean, lambda t: F.struct(t.alias("text"), letters(t).alias("chars"))).alias("clean")))
-    n, repeated = F.col("quality.words.n_words"), F.col("quality.words.n_repeat_words")
+    n, repeated = F.col(f"{column}.words.n_words"), F.col(f"{column}.words.n_repeat_words")
     failed = (n < least_words) | (100 * repeated > most_repeated * n)
-    enough = 100 * F.col("quality.clean.chars") >= least_left * F.col("quality.word_chars")
-    return measured.withColumn("quality", F.struct(
-        n.alias("n_words"), "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines",
+    enough = 100 * F.col(f"{column}.clean.chars") >= least_left * F.col(f"{column}.word_chars")
+    return measured.withColumn(column, F.struct(
+        n.alias("n_words"), f"{column}.word_chars", f"{column}.n_symbols", f"{column}.n_dup_lines",
         repeated.alias("n_repeat_words"), failed.alias("base_failed"), (~failed & enough).alias("kept"),
-        F.col("quality.clean.text").alias("clean_text")))
+        F.col(f"{column}.clean.text").alias("clean_text")))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their bad lines; n_chars, if there, follows the text."""
-    columns = docs.columns
-    kept = line_rules(docs.withColumnRenamed("quality", "own_quality")).where("quality.kept")
-    new = {"text": F.col("quality.clean_text"), "n_chars": F.length("quality.clean_text").cast("long")}
-    return kept.select(*(new.get(c, F.col("own_quality" if c == "quality" else f"`{c}`")).alias(c) for c in columns))
+    found = free_name("quality", docs)
+    kept = line_rules(docs, column=found).where(f"{found}.kept")
+    new = {"text": F.col(f"{found}.clean_text"), "n_chars": F.length(f"{found}.clean_text").cast("long")}
+    return kept.select(*(new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -230,8 +230,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     rows, row = numbered(docs, "documents")
     found = near_duplicates(rows, shingle, radius, row)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    first = found.groupBy("group_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias("kept_row"))
-    return rows.join(first, F.col(row) == F.col("kept_row"), "left_semi").drop(row)
+    first = found.groupBy("group_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(first, row, "left_semi").select(*(rows[f"`{c}`"] for c in docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

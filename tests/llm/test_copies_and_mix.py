@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from shelfmark.llm import exact_dedup, mixing, simhash
+from shelfmark.llm import exact_dedup, mixing, quality_rules, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, row_number int"
 
@@ -107,3 +107,11 @@ def test_mix_comes_near_its_targets(spark):
     times = {r.doc_id: r.times for r in got}
     mix = mixing.mix_documents(docs)
     assert mix.columns == docs.columns and mix.count() == sum(times.values())
+
+
+def test_columns_with_the_names_of_helpers(spark):
+    docs = documents(spark, ["This is a line of a text that has more than ten words in it.", None]).selectExpr(
+        "*", "1 as kept_row", "2 as quality_", "3 as Quality", "4 as own_quality", "5 as component")
+    for step in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates, quality_rules.clean_documents):
+        kept = step(docs)
+        assert kept.columns == docs.columns and {(r.kept_row, r.Quality, r.own_quality) for r in kept.collect()} == {(1, 3, 4)}
