@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.byte_bpe import decoded, encoded
+from shelfmark.llm.byte_bpe import encoded
 from shelfmark.llm.common import written
 from shelfmark.llm.exact_dedup import drop_exact_duplicates
 from shelfmark.llm.mixing import mix_documents
@@ -38,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document of the mix, and the SHA-256 of the text that they decode to."""
-    return decoded(encoded(docs)).select("doc_id", "ids", F.sha2("bytes", 256).alias("decoded_sha256"))
+    return encoded(docs, decode=True).select("doc_id", "ids", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 STAGES = [("quality rules", quality), ("exact copies", exact_copies), ("near copies", near_copies),
