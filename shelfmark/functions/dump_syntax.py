@@ -115,4 +115,4 @@ def category_id(token: Column) -> Column:
 
 def trimmed_length(c: Column) -> Column:
     """Length in characters after removing trailing spaces (spaces beyond a limit are allowed)."""
-    return F.length(F.regexp_replace(c, " +$", ""))
+    return F.length(F.rtrim(c))

@@ -15,7 +15,7 @@ from shelfmark.operators import normalize as nz
 from shelfmark.operators import quality as q
 from shelfmark.operators import records as rec
 from shelfmark.operators import reports as rp
-from shelfmark.operators.framing import frame_lines
+from shelfmark.operators.framing import first_lines, frame_lines
 from shelfmark.plans import catalog_load, exports, history, incremental
 from shelfmark.plans.catalog_load import load_catalog, load_staged, parse_dump
 from shelfmark.plans.quarantined_load import quarantined_load
@@ -95,7 +95,9 @@ def record_errors(spark, folder):
 
 
 def first_n_products(spark, folder, n: int = 1000):
-    return rec.first_n_records(_summary(spark, folder), n)
+    """The first n records of the dump; only the lines up to there are framed."""
+    lines = first_lines(tables.dump_lines(spark, folder), n)
+    return rec.first_n_records(rec.record_summary(frame_lines(lines)), n)
 
 
 def declared_vs_loaded_counts(spark, folder):
@@ -354,7 +356,7 @@ def insert_if_absent(spark, folder):
 
 
 def incremental_catalog_merge(spark, folder):
-    """Apply each dump file as a delivery with insert-if-absent merges; the final product table."""
+    """Merge the dump files, each a delivery, in order of delivery, inserting only what is absent; the final product table."""
     state = scratch_path(spark, "merge")
     incremental.incremental_merge(spark, tables.dump_lines(spark, folder), state)
     return incremental.merged_table(spark, state, "product").select(*nz.PRODUCT_COLUMNS)
@@ -452,7 +454,7 @@ def helpful_votes_model_eval(spark, folder, cutoff: str = "2005-07-01"):
 # ---------------------------------------------------------------- streams
 
 def _review_files(folder: str) -> str:
-    return tables.table_path(folder, "stg_review")
+    return tables.stream_path(folder, "stg_review")
 
 
 def _announced_reviews(spark, folder, n_ranges: int = 8) -> str:
@@ -489,7 +491,4 @@ def stream_dump_ingest(spark, folder):
 
 def dump_top_reviewed_products(spark, folder, k: int = 5):
     """The k most-reviewed products, parsed straight from the dump (ties by ascending id)."""
-    framed = _framed_once(spark, folder)
-    product = nz.product_table(rec.record_summary(framed))
-    review = framed.where(F.col("kind") == "review").select("id_product", F.col("line_no").alias("id_review"))
-    return rp.top_reviewed_products(product, review, k)
+    return rp.top_reviewed_records(_summary(spark, folder), k)

@@ -79,25 +79,15 @@ def classify_lines(dump_lines: DataFrame, block_lines: int) -> DataFrame:
     )
 
 
-def frame_lines(dump_lines: DataFrame, block_lines: int | None = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Assign every non-preamble line its record.
+def block_heads(dump_lines: DataFrame, block_lines: int) -> DataFrame:
+    """One row per block: file_name, blk, how many Id lines it holds (n_ids) and its last Id line.
 
-    Output columns: file_name, file_time, line_no, blk, record_no (1-based
-    position of the record in dump order), first_line_no (its Id line),
-    id_product (integer value of the Id, NULL if not an integer), kind and
-    text (the stripped line). Preamble lines are dropped. ``block_lines``
-    defaults to a size derived from the input (``block_size_for``).
+    Only Id lines matter here, found with an anchored pattern that stops at the first non-space character instead of
+    stripping every line.
     """
-    checkpoint_root(dump_lines.sparkSession)
-    block_lines = block_lines or block_size_for(dump_lines)
-    lines = classify_lines(dump_lines, block_lines)
-
-    # 1. One row per block: how many Id lines it holds and its last Id line.
-    #    Only Id lines matter here, found with an anchored pattern that stops
-    #    at the first non-space character instead of stripping every line.
     is_id = F.col("line").rlike(f"^{ds.WHITESPACE_CLASS}*Id:")
     id_text = F.when(is_id, ds.strip(F.col("line")))
-    blocks = (
+    return (
         dump_lines.select(
             "file_name",
             F.expr(f"line_no div {int(block_lines)}").alias("blk"),
@@ -108,7 +98,39 @@ def frame_lines(dump_lines: DataFrame, block_lines: int | None = DEFAULT_BLOCK_L
         F.count("id_line").alias("n_ids"),
         F.max("id_line").alias("last_id_line"),
         F.max_by("id_val", "id_line").alias("last_id_val"),
-    ).checkpoint()  # one small row per block, read by several windows
+    )
+
+
+def first_lines(dump_lines: DataFrame, n: int, block_lines: int | None = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """The lines of whole blocks, from the start of the dump on, that hold its first ``n`` records completely.
+
+    The records of each block are counted first, so the lines behind are left out before any line is moved.
+    """
+    block_lines = block_lines or block_size_for(dump_lines)
+    blocks = _before_block(block_heads(dump_lines, block_lines), "n_ids", "ids_before")
+    # Record n ends where record n + 1 begins.
+    last = blocks.where(F.col("ids_before") + F.col("n_ids") > n).agg(F.min(F.struct("file_name", "blk")).alias("last")).first()["last"]
+    if last is None:
+        return dump_lines
+    in_last_file = (F.col("file_name") == last["file_name"]) & (F.col("line_no") < (last["blk"] + 1) * block_lines)
+    return dump_lines.where((F.col("file_name") < last["file_name"]) | in_last_file)
+
+
+def frame_lines(dump_lines: DataFrame, block_lines: int | None = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Assign every non-preamble line its record.
+
+    Output columns: file_name, file_time, line_no, blk, record_no (1-based
+    position of the record in dump order), first_line_no (its Id line),
+    id_product (integer value of the Id, NULL if not an integer), kind and
+    text (the stripped line). Preamble lines are dropped. ``block_lines``
+    defaults to a size derived from the input (``block_size_for``).
+    """
+    checkpoint_root(dump_lines.sparkSession)
+    block_lines = block_lines or block_size_for(dump_lines)
+    lines = classify_lines(dump_lines, block_lines)
+
+    # 1. One row per block: how many Id lines it holds and its last Id line.
+    blocks = block_heads(dump_lines, block_lines).checkpoint()  # small, and read by several windows
     # 2. Carried-in state per block, from earlier blocks of its file and from earlier files.
     before_in_file = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = _before_block(blocks, "n_ids", "ids_before").select(

@@ -133,11 +133,12 @@ def _first_seen(summary: DataFrame) -> DataFrame:
         F.min("record_no").alias("first_seen"))
 
 
-def product_similar(summary: DataFrame, scope: str = "seen") -> DataFrame:
+def product_similar(summary: DataFrame, scope: str = "seen", earlier: DataFrame | None = None) -> DataFrame:
     """Similar edges whose target ASIN is on a record.
 
     scope='seen': the target must appear at or before the linking record (the
     catalogue's established rule). scope='catalog': anywhere in the dump.
+    ``earlier`` (asin) holds ASINs that were seen before this dump.
     Repeated pairs are collapsed before the join, keeping each pair's latest
     record, which is the one most likely to satisfy the order rule.
     """
@@ -150,6 +151,9 @@ def product_similar(summary: DataFrame, scope: str = "seen") -> DataFrame:
         .agg(F.max("record_no").alias("last_record"))
     )
     seen = _first_seen(summary)
+    if earlier is not None:
+        seen = (seen.unionByName(earlier.select("asin", F.lit(0).cast("long").alias("first_seen")))
+                .groupBy("asin").agg(F.min("first_seen").alias("first_seen")))
     cond = pairs["asin_similar"] == seen["asin"]
     if scope == "seen":
         cond = cond & (seen["first_seen"] <= pairs["last_record"])

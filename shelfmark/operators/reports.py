@@ -8,6 +8,8 @@ as a bounded TakeOrderedAndProject instead of a global sort.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ REPORT_COUNT_PRODUCTS = "01_contagem_total_produtos"
 REPORT_TOP_PRODUCTS = "02_top_5_produtos_com_mais_reviews"
 REPORT_COUNT_REVIEWS = "03_quantidade_de_review"
 
+#: The view's counts: for each the column whose values it counts, in reviews, similar links and category links.
+VIEW_COUNTS = {"downloaded": "id_review", "num_similares": "asin_similar", "num_categorias": "id_category_son"}
+
 
 def count_products(product: DataFrame) -> DataFrame:
     """Report 1: every product row, discontinued and repeated rows included."""
@@ -48,17 +53,26 @@ def view_review(product: DataFrame, review: DataFrame, product_similar: DataFram
 
     The rows of all four tables meet in one aggregation, which is combined before its only shuffle.
     """
-    counted = {"downloaded": (review, "id_review"), "num_similares": (product_similar, "asin_similar"),
-               "num_categorias": (product_categories, "id_category_son")}
-    entries = product.select("id_product", F.lit(True).alias("known"), *(F.lit(0).alias(name) for name in counted))
-    for name, (rows, column) in counted.items():
-        there = F.col(column).isNotNull().cast("int")
-        entries = entries.unionAll(rows.select(
-            "id_product", F.lit(False), *(there if other == name else F.lit(0) for other in counted)))
-    return (entries.groupBy("id_product").agg(F.bool_or("known").alias("known"), *(F.sum(name).alias(name) for name in counted))
+    known = product.select("id_product", F.lit(True).alias("known"), *(F.lit(0).alias(name) for name in VIEW_COUNTS))
+    entries = known.unionByName(_count_entries(review, product_similar, product_categories).withColumn("known", F.lit(False)))
+    return (entries.groupBy("id_product").agg(F.bool_or("known").alias("known"), *(F.sum(name).alias(name) for name in VIEW_COUNTS))
             .where("known").drop("known"))
 
 
+def _count_entries(*tables: DataFrame) -> DataFrame:
+    """A row for each row of the tables (reviews, similar links, category links), with 1 in the column that counts it."""
+    entries = [rows.select("id_product", *((F.col(column).isNotNull().cast("int") if other == name else F.lit(0)).alias(other)
+                                           for other in VIEW_COUNTS))
+               for rows, (name, column) in zip(tables, VIEW_COUNTS.items())]
+    return functools.reduce(DataFrame.unionByName, entries)
+
+
+def added_counts(review: DataFrame, product_similar: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """What these rows add to the view's counts: a row for each product that they name."""
+    return (_count_entries(review, product_similar, product_categories).where(F.col("id_product").isNotNull())
+            .groupBy("id_product").agg(*(F.sum(name).alias(name) for name in VIEW_COUNTS)))
+
+
 def register_view_review(product: DataFrame, review: DataFrame, product_similar: DataFrame,
                          product_categories: DataFrame, name: str = "view_review") -> DataFrame:
     """Register the statistics view under a name and return it."""
@@ -82,6 +96,17 @@ def top_reviewed_products(product: DataFrame, review: DataFrame, k: int = 5) ->
     )
 
 
+def top_reviewed_records(summary: DataFrame, k: int = 5) -> DataFrame:
+    """Report 2 straight from a dump's records, whose review lines are counted already."""
+    return (
+        summary.where(F.col("id_product").isNotNull())
+        .groupBy("id_product")
+        .agg(F.min_by("title", "record_no").alias("title"), F.sum("review_lines").cast("long").alias("quantidade_reviews"))
+        .orderBy(F.desc("quantidade_reviews"), F.asc("id_product"))
+        .limit(k)
+    )
+
+
 def join_product_view(product: DataFrame, review: DataFrame) -> DataFrame:
     """Every product row with its title and its review row count (0 if none)."""
     return (

@@ -19,6 +19,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A table as the source of a file stream, which takes a single file only from a pattern."""
+    return table_path(folder, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import golden as G
 from conftest import dump_frame
 from shelfmark.operators import records as rec
+from shelfmark.operators import reports
 from shelfmark.operators.framing import frame_lines
 from shelfmark.plans import incremental
 from shelfmark.plans.exports import append_if_absent
@@ -97,10 +98,57 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, scratch):
     similar = {tuple(r) for r in incremental.merged_table(spark, state, "product_similar").collect()}
     assert (9, "A000000001") in similar
     before = sorted(map(tuple, review.collect()))
-    incremental.apply_delivery(spark, lines, "dump-a.txt", 0, state)
+    assert incremental.merge_deliveries(spark, lines, ["dump-a.txt"], state) == 0
     assert sorted(map(tuple, incremental.merged_table(spark, state, "review").collect())) == before
 
 
+TABLES = [name for name in incremental.MERGED_TABLES if name != "product_counts"]
+
+
+def contents(spark, state):
+    return {name: sorted(map(str, incremental.merged_table(spark, state, name).collect())) for name in TABLES}
+
+
+def test_one_run_merges_like_one_run_for_each_delivery_also_after_a_stop(spark, scratch, monkeypatch):
+    lines = dump_frame(spark, (G.GOLDEN_DUMP, "dump-b.txt"), (DUMP_B, "dump-a.txt"), (DUMP_B.replace("Id: 9", "Id: 11"), "dump-c.txt"))
+    for _ in range(3):
+        assert incremental.incremental_merge(spark, lines, f"{scratch}/single", max_deliveries=1) == 1
+    assert incremental.incremental_merge(spark, lines, f"{scratch}/first", max_deliveries=1) == 1
+    with monkeypatch.context() as patch:  # a run that stops before it is recorded
+        patch.setattr(incremental.rp, "added_counts", lambda *tables: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.incremental_merge(spark, lines, f"{scratch}/first")
+    assert len(contents(spark, f"{scratch}/first")["product"]) < len(contents(spark, f"{scratch}/single")["product"])
+    assert incremental.incremental_merge(spark, lines, f"{scratch}/first") == 2
+    assert contents(spark, f"{scratch}/first") == contents(spark, f"{scratch}/single")
+
+
+def test_merged_view_counts_without_reading_reviews(spark, scratch):
+    lines = dump_frame(spark, (G.GOLDEN_DUMP, "dump-a.txt"), (DUMP_B, "dump-b.txt"))
+    state = f"{scratch}/merge"
+    for _ in range(3):
+        incremental.incremental_merge(spark, lines, state, max_deliveries=1)
+    view = incremental.merged_view(spark, state)
+    tables = (incremental.merged_table(spark, state, t) for t in ("product", "review", "product_similar", "product_categories"))
+    assert sorted(map(tuple, view.collect())) == sorted(map(tuple, reports.view_review(*tables).collect()))
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "product_counts" in plan and "/review" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_stored_keys_stay_in_their_buckets(spark, scratch):
+    state = f"{scratch}/merge"
+    incremental.incremental_merge(spark, dump_frame(spark, (G.GOLDEN_DUMP, "dump-a.txt")), state)
+    catalog = incremental.MergedCatalog(spark, state)
+    new = spark.range(100).selectExpr("cast(id as int) as id_product", "'x' as asin")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = catalog.absent("product", new)._jdf.queryExecution().sparkPlan().toString()
+        moved = catalog.absent("product", new)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "left_anti" in plan.lower().replace("leftanti", "left_anti") and moved.count("Exchange hashpartitioning") == 1
+
+
 def test_dump_ingest_stream_matches_batch_parse(spark, scratch):
     lines = dump_frame(spark, (G.GOLDEN_DUMP, "dump-a.txt"), (DUMP_B, "dump-b.txt"))
     lines.where("line_no % 3 = 0").write.parquet(f"{scratch}/lines")
