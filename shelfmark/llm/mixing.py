@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.common import SPACE, let, numbered, read_table, written
-from shelfmark.llm.quality_rules import good_line, letters
+from shelfmark.llm.quality_rules import good_line
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (1, 2, 3)
@@ -28,10 +28,10 @@ LEAST_WEIGHT = 0.05
 
 
 def text_weight(text: Column) -> Column:
-    """Quality weight of a text in (0, 1]: the share of its letters in lines that read like text, less for repeated lines."""
+    """Quality weight of a text in (0, 1]: its share in lines that read like text, less for repeated lines."""
 
     def weight(lines: Column) -> Column:
-        good = letters(F.array_join(F.filter(lines, good_line), "")) / F.greatest(letters(text), F.lit(1))
+        good = F.length(F.array_join(F.filter(lines, good_line), "\n")) / F.greatest(F.length(text), F.lit(1))
         return F.greatest(good * F.size(F.array_distinct(lines)) / F.size(lines), F.lit(LEAST_WEIGHT))
 
     return let(F.split(text, "\n"), weight)
