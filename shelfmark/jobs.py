@@ -16,7 +16,7 @@ from shelfmark.operators import quality as q
 from shelfmark.operators import records as rec
 from shelfmark.operators import reports as rp
 from shelfmark.operators.framing import first_lines, frame_lines
-from shelfmark.plans import catalog_load, exports, history, incremental
+from shelfmark.plans import catalog_load, exports, history, incremental, latest
 from shelfmark.plans.catalog_load import load_catalog, load_staged, parse_dump
 from shelfmark.plans.quarantined_load import quarantined_load
 from shelfmark.sources.csv_staging import STAGING_SCHEMAS
@@ -248,6 +248,10 @@ def customer_activity(spark, folder):
     return rp.customer_activity(_stg(spark, folder, "stg_review"))
 
 
+def customer_retention(spark, folder):
+    return rp.customer_retention(_stg(spark, folder, "stg_review"))
+
+
 def monthly_review_counts(spark, folder):
     return rp.monthly_review_counts(_stg(spark, folder, "stg_review"))
 
@@ -362,6 +366,13 @@ def incremental_catalog_merge(spark, folder):
     return incremental.merged_table(spark, state, "product").select(*nz.PRODUCT_COLUMNS)
 
 
+def latest_catalog_merge(spark, folder):
+    """The products with their counts after each delivery has replaced what older ones said of its products."""
+    state = scratch_path(spark, "latest-catalog")
+    latest.apply_deliveries(spark, tables.read_table(spark, folder, "delivery_lines"), state)
+    return latest.current_table(spark, state, "product")
+
+
 def product_version_history(spark, folder):
     """The versions of each product over the deliveries, stored as a table."""
     state = scratch_path(spark, "product-history")

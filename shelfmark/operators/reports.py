@@ -219,6 +219,21 @@ def customer_activity(review: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(review: DataFrame) -> DataFrame:
+    """How many customers still write reviews in the months after their first one, by month of first review.
+
+    Customers are brought down to the different months in which they wrote before anything is compared.
+    """
+    active = (review.where(F.col("customer").isNotNull()).select("customer", F.trunc(valid_date(), "month").alias("month"))
+              .where(F.col("month").isNotNull()).distinct())
+    started = active.withColumn("first_month", F.min("month").over(Window.partitionBy("customer")))
+    later = F.months_between("month", "first_month").cast("int").alias("months_later")
+    counts = started.groupBy("first_month", later).agg(F.count(F.lit(1)).alias("n_customers"))
+    # All who start in a month write in it, so none of its later months counts more.
+    everyone = F.max("n_customers").over(Window.partitionBy("first_month"))
+    return counts.withColumn("share", F.col("n_customers") / everyone)
+
+
 def monthly_review_counts(review: DataFrame) -> DataFrame:
     ok = F.col("rating").between(1, 5)
     return (
@@ -389,3 +404,13 @@ SELECT d.id_product, d.day, COUNT(*) FILTER (WHERE r.day = d.day) AS n_day,
   AVG(r.rating) FILTER (WHERE r.day = d.day) AS mean_day, COUNT(*) AS n_so_far, AVG(r.rating) AS mean_so_far
 FROM days d JOIN rated r ON r.id_product = d.id_product AND r.day <= d.day
 GROUP BY 1, 2"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT customer, CAST(date_trunc('month', {VALID_DATE}) AS DATE) AS month
+  FROM stg_review WHERE customer IS NOT NULL AND {VALID_DATE} IS NOT NULL
+), started AS (SELECT customer, MIN(month) AS first_month FROM active GROUP BY customer),
+sizes AS (SELECT first_month, COUNT(*) AS n FROM started GROUP BY first_month)
+SELECT first_month, CAST(date_diff('month', first_month, month) AS INTEGER) AS months_later,
+  COUNT(*) AS n_customers, COUNT(*) / ANY_VALUE(n) AS share
+FROM active JOIN started USING (customer) JOIN sizes USING (first_month) GROUP BY ALL"""

@@ -6,7 +6,7 @@ import pytest
 
 import comparison as C
 from conftest import dump_frame
-from shelfmark.plans import history
+from shelfmark.plans import history, latest
 from shelfmark.plans.quarantined_load import TARGETS, quarantined_load
 from shelfmark.sources import tables
 
@@ -86,3 +86,35 @@ def test_loaded_and_quarantined_rows_add_up(spark, scratch):
         merged = staged[name] if name == "stg_review" else staged[name].distinct()
         parts = [spark.table(f"sound_odd.{t}").count() for t in (target, f"quarantined_{target}")]
         assert sum(parts) == merged.count() and parts[0] > 0
+
+
+def full_delivery(title: str, asin: str, customers: list[str]) -> str:
+    """A made-up delivery of one product with links and reviews."""
+    reviews = "\n".join(f"    2001-1-{k + 1}  cutomer: {c}  rating: 5  votes: 0  helpful: 0" for k, c in enumerate(customers))
+    return (f"Id: 1\nASIN: A1\n  title: {title}\n  similar: 2  A1  {asin}\n  categories: 1\n   |Books[1]|{title}[{len(title)}]\n"
+            f"  reviews: total: {len(customers)}  downloaded: {len(customers)}  avg rating: 5\n{reviews}\n")
+
+
+def test_the_newest_delivery_of_a_product_counts_whenever_it_comes(spark, scratch, monkeypatch):
+    lines = dump_frame(spark, (full_delivery("Old", "A2", ["C1"]) + "Id: 2\nASIN: A2\n", "c.txt"),
+                       (full_delivery("Newer", "A9", ["C1", "C2", "C2"]), "a.txt"), ("Id: 3\nASIN: A9\n", "b.txt"))
+    want = [(1, "A1", "Newer", None, None, 3, 2, 2), (2, "A2", None, None, None, 0, 0, 0), (3, "A9", None, None, None, 0, 0, 0)]
+    for k, order in enumerate((["c.txt", "a.txt", "b.txt"], ["b.txt", "a.txt", "c.txt"], ["a.txt"])):
+        state = f"{scratch}/{k}"
+        for name in order:
+            assert latest.apply_deliveries(spark, lines.where(f"file_name = '{name}'"), state) == 1
+        assert latest.apply_deliveries(spark, lines, state) == 3 - len(order)
+        assert sorted(map(tuple, latest.current_table(spark, state, "product").collect())) == want
+        assert sorted(r.customer for r in latest.current_table(spark, state, "review").collect()) == ["C1", "C2", "C2"]
+        assert latest.current_table(spark, state, "product_similar").count() == 2
+
+    state = f"{scratch}/stopped"
+    latest.apply_deliveries(spark, lines.where("file_name = 'c.txt'"), state)
+    before = latest.current_table(spark, state, "product").collect()
+    with monkeypatch.context() as patch:
+        patch.setattr(latest, "similar_counts", lambda *tables: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            latest.apply_deliveries(spark, lines, state)
+    assert latest.current_table(spark, state, "product").collect() == before
+    assert latest.apply_deliveries(spark, lines, state) == 2
+    assert sorted(map(tuple, latest.current_table(spark, state, "product").collect())) == want
