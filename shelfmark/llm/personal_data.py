@@ -38,25 +38,83 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: A word in more than one of so many texts is frequent. There are at most so many times the words of a mean text.
 FREQUENT = 1000
 
+#: Items of an array that are folded one after the other.
+RUN = 128
+
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def in_runs(items: Column) -> Column:
+    """An array cut into arrays of RUN items. Folding each of them and then the few results keeps long arrays linear."""
+    last = F.greatest(F.floor((F.size(items) - 1) / RUN), F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * RUN + 1, F.lit(RUN)))
+
+
+def carried(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integer ``values`` what those before it combine to, from 0 on; then what all do."""
+    step = lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x)))
+    return F.aggregate(values, F.array(F.lit(0)), step)
+
+
 def pattern_spans(text: Column, pattern: str, keep: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
     """Start, end and value of the matches to keep, leftmost first, without overlaps; code points, end exclusive."""
     # What lies between the matches and the matches themselves alternate, which gives the positions.
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
+    span = lambda start, end, value: F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     def step(done: Column, part: Column) -> Column:
         at = done["at"] + F.length(part["gap"])
         end = at + F.length(part["value"])
-        span = F.struct(at.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(F.coalesce(end, at).alias("at"), F.when(part["value"].isNotNull() & keep(part["value"]),
-                                                                      F.concat(done["found"], F.array(span)))
+                                                                      F.concat(done["found"], F.array(span(at, end, part["value"]))))
                         .otherwise(done["found"]).alias("found"))
 
-    return F.aggregate(parts, start, step, lambda done: done["found"])
+    def placed(runs: Column) -> Column:
+        shifted = lambda at: F.transform(runs, lambda run, k: F.transform(
+            run["found"], lambda s: span(s["start"] + F.get(at, k), s["end"] + F.get(at, k), s["value"])))
+        return F.flatten(let(carried(F.transform(runs, lambda run: run["at"]), lambda x, y: x + y), shifted))
+
+    return let(F.transform(let(parts, in_runs), lambda run: F.aggregate(run, start, step)), placed)
+
+
+def replaced(text: Column, spans: Column, fill: Callable[..., Column], rest: Callable[[Column], Column]) -> Column:
+    """``text`` with ``fill(span, at, first, end)`` in place of each of the ``spans`` (in order of start).
+
+    at: where the spans before it end; first, end: what it covers besides them. ``rest(n)`` stands for the last n
+    characters of a span that reaches into the next run.
+    """
+
+    def run_text(runs: Column, covered: Column) -> Callable[[Column, Column], Column]:
+        def one(run: Column, k: Column) -> Column:
+            begin = F.when(k == 0, 0).otherwise(run[0]["start"])
+            stop = F.coalesce(F.get(runs, k + 1)[0]["start"], F.length(text))
+            first_at = F.least(F.greatest(begin, F.get(covered, k)), stop)
+
+            def filled(own: Column) -> Column:  # positions count from the run's begin
+                part = own["text"]
+
+                def step(done: Column, s: Column) -> Column:
+                    at = done["at"]
+                    first = F.least(F.greatest(s["start"], at), own["stop"])
+                    end = F.least(F.greatest(s["end"], at), own["stop"])
+                    return F.struct(end.alias("at"), F.concat(
+                        done["out"], F.substring(part, at - own["begin"] + 1, first - at), fill(s, at, first, end)).alias("out"))
+
+                return F.aggregate(run, F.struct(own["at"].alias("at"), rest(own["at"] - own["begin"]).alias("out")), step,
+                                   lambda d: F.concat(d["out"], F.substring(part, d["at"] - own["begin"] + 1, F.length(part))))
+
+            return let(F.struct(F.substring(text, begin + 1, stop - begin).alias("text"), begin.alias("begin"),
+                                stop.alias("stop"), first_at.alias("at")), filled)
+
+        return one
+
+    def joined(runs: Column) -> Column:
+        ends = F.transform(runs, lambda run: F.array_max(F.transform(run, lambda s: s["end"])))
+        return let(carried(ends, F.greatest), lambda covered: F.array_join(F.transform(runs, run_text(runs, covered)), ""))
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(in_runs(spans), joined))
 
 
 def entity_spans(text: Column) -> Column:
@@ -89,15 +147,7 @@ def entity_names(spans: Column) -> Column:
 
 def blanked(text: Column, spans: Column) -> Column:
     """``text`` with blanks in place of the ``spans`` (in order), so that everything else keeps its position."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, s: Column) -> Column:
-        first, end = F.greatest(s["start"], done["at"]), F.greatest(s["end"], done["at"])
-        return F.struct(end.alias("at"), F.concat(done["out"], F.substring(text, done["at"] + 1, first - done["at"]),
-                                                  F.repeat(F.lit(" "), end - first)).alias("out"))
-
-    rest = F.aggregate(spans, start, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) == 0, text).otherwise(rest)
+    return replaced(text, spans, lambda s, at, first, end: F.repeat(F.lit(" "), end - first), lambda n: F.repeat(F.lit(" "), n))
 
 
 def revealing_terms(texts: DataFrame, threshold: float) -> DataFrame:
@@ -132,13 +182,8 @@ def revealing_terms(texts: DataFrame, threshold: float) -> DataFrame:
 def sanitised(text: Column, spans: Column) -> Column:
     """``text`` with each of the ``spans`` (start, kind, end; in order) replaced by its general notion."""
     general = F.create_map(*(F.lit(x) for pair in GENERAL.items() for x in pair))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     # Of a span that begins within the one before, the rest goes too.
-    step = lambda done, s: F.when(s["start"] < done["at"], F.struct(
-        F.greatest(s["end"], done["at"]).alias("at"), done["out"].alias("out"))).otherwise(F.struct(
-        s["end"].alias("at"),
-        F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), general[s["kind"]]).alias("out")))
-    return F.aggregate(spans, start, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+    return replaced(text, spans, lambda s, at, first, end: F.when(s["start"] < at, "").otherwise(general[s["kind"]]), lambda n: F.lit(""))
 
 
 def personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
