@@ -8,6 +8,8 @@ output as a folder of part files, one per task, so export stays parallel.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,9 +66,23 @@ def count_csv_rows(spark: SparkSession, path: str) -> int:
 
 
 def export_report_csv(df: DataFrame, output_dir: str, name: str) -> str:
-    """Write a small report with a header as ``<output_dir>/<name>.csv`` (one part file), replacing it."""
-    path = f"{output_dir.rstrip('/')}/{name}.csv"
-    (df.coalesce(1).write.mode("overwrite")
+    """Write a small report with a header as the file ``<output_dir>/<name>.csv``, replacing an earlier one."""
+    path, parts = f"{output_dir.rstrip('/')}/{name}.csv", f"{output_dir.rstrip('/')}/_{name}-{uuid.uuid4().hex[:12]}"
+    (df.coalesce(1).write
      .options(header="true", quote='"', escape='"', emptyValue="", nullValue="", lineSep="\r\n")
-     .csv(path))
+     .csv(parts))
+    publish_part(df.sparkSession, parts, path)
     return path
+
+
+def publish_part(spark: SparkSession, parts: str, path: str) -> None:
+    """Give the only part file in the folder ``parts`` the name ``path``; readers see the earlier file or the new one."""
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    folder = hadoop.Path(parts)
+    files = hadoop.FileContext.getFileContext(folder.getFileSystem(settings).getUri(), settings)
+    part, = (f.getPath() for f in files.util().listStatus(folder) if f.getPath().getName().startswith("part-"))
+    kind = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(kind, 1)
+    how[0] = kind.OVERWRITE
+    files.rename(part, hadoop.Path(path), how)
+    files.delete(folder, True)  # made above for this report
