@@ -90,19 +90,19 @@ def replaced(text: Column, spans: Column, fill: Callable[..., Column], rest: Cal
         def one(run: Column, k: Column) -> Column:
             begin = F.when(k == 0, 0).otherwise(run[0]["start"])
             stop = F.coalesce(F.get(runs, k + 1)[0]["start"], F.length(text))
-            first_at = F.least(F.greatest(begin, F.get(covered, k)), stop)
+            first_at = F.greatest(begin, F.get(covered, k))  # a long span can cover whole runs
 
             def filled(own: Column) -> Column:  # positions count from the run's begin
                 part = own["text"]
 
                 def step(done: Column, s: Column) -> Column:
                     at = done["at"]
-                    first = F.least(F.greatest(s["start"], at), own["stop"])
-                    end = F.least(F.greatest(s["end"], at), own["stop"])
+                    first, end = F.greatest(s["start"], at), F.greatest(s["end"], at)
+                    new = fill(s, at, F.least(first, own["stop"]), F.least(end, own["stop"]))
                     return F.struct(end.alias("at"), F.concat(
-                        done["out"], F.substring(part, at - own["begin"] + 1, first - at), fill(s, at, first, end)).alias("out"))
+                        done["out"], F.substring(part, at - own["begin"] + 1, first - at), new).alias("out"))
 
-                return F.aggregate(run, F.struct(own["at"].alias("at"), rest(own["at"] - own["begin"]).alias("out")), step,
+                return F.aggregate(run, F.struct(own["at"].alias("at"), rest(F.least(own["at"], own["stop"]) - own["begin"]).alias("out")), step,
                                    lambda d: F.concat(d["out"], F.substring(part, d["at"] - own["begin"] + 1, F.length(part))))
 
             return let(F.struct(F.substring(text, begin + 1, stop - begin).alias("text"), begin.alias("begin"),
