@@ -105,7 +105,7 @@ REVIEW_LINES_CTE = DUMP_LINES_CTE + REVIEW_LINES_PART
 RECORDS_AND_REVIEWS_CTE = RECORD_ATTRIBUTES_CTE + REVIEW_LINES_PART
 
 # Category path tokens decoded, non-integer ids dropped, with neighbours.
-PATH_NODES_CTE = DUMP_LINES_CTE + f""",
+PATH_NODES_PART = f""",
 path_tokens AS (
   SELECT record_no, id_product, line_no,
     list_filter(list_transform(string_split(t, '|'), lambda x: {strip('x')}), lambda x: x <> '') AS toks
@@ -126,6 +126,7 @@ path_tokens AS (
     LAG(id_category) OVER (PARTITION BY record_no, line_no ORDER BY i) AS parent_id
   FROM decoded WHERE id_category IS NOT NULL
 )"""
+PATH_NODES_CTE = DUMP_LINES_CTE + PATH_NODES_PART
 
 # Similar lists of each record's last similar line, element by element.
 SIMILAR_ELEMENTS_CTE = RECORD_ATTRIBUTES_CTE + f""",

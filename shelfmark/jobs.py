@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import graph, hierarchy, models, pages, recommend, sketches
+from shelfmark.operators import graph, hierarchy, models, pages, recommend, relisted, sketches
 from shelfmark.operators import normalize as nz
 from shelfmark.operators import quality as q
 from shelfmark.operators import records as rec
@@ -152,6 +152,22 @@ def product_pages(spark, folder, k: int = 5):
                                               nz.review_table(framed), k), "product-pages")
 
 
+def category_pages(spark, folder, k: int = 5):
+    """A stored page record per category: subcategories, size, mean rating, best sellers and busiest reviewers."""
+    framed = _framed_once(spark, folder)
+    nodes = _stored(spark, nz.path_nodes(framed), "path-nodes")
+    return _stored(spark, pages.category_pages(
+        nz.categories_parent_link(framed, nodes), nz.product_categories_table(framed, nodes),
+        nz.product_table(rec.record_summary(framed)), rec.review_lines(framed), k), "category-pages")
+
+
+def match_relisted_products(spark, folder, least: float = 0.6):
+    """Products that the dump adds, with the known product that each probably repeats under a new id."""
+    known = _stg(spark, folder, "stg_product")
+    delivered = nz.product_table(_summary(spark, folder))
+    return relisted.match_titles(delivered.join(known, "id_product", "left_anti"), known, least)
+
+
 def category_paths_report(spark, folder):
     return pages.category_paths_report(_framed_once(spark, folder))
 
@@ -440,6 +456,11 @@ def rating_prediction(spark, folder):
     return models.rating_prediction(_stg(spark, folder, "stg_review"))
 
 
+def rating_prediction_eval(spark, folder, cutoff: str = "2005-07-01"):
+    """Predicted ratings of later reviews, beside the mean rating of the earlier ones."""
+    return models.later_ratings(tables.read_table(spark, folder, "taste_review"), cutoff)
+
+
 def group_from_title(spark, folder):
     return models.group_from_title(_stg(spark, folder, "stg_product"))
 

@@ -1,4 +1,4 @@
-"""One record per product for its page, and its category paths set beside the category tree."""
+"""One record per product or category for its page, and category paths set beside the category tree."""
 
 from __future__ import annotations
 
@@ -45,6 +45,46 @@ def product_pages(product: DataFrame, product_similar: DataFrame, review: DataFr
                     filled("good_reviews", "bigint"), filled("bad_reviews", "bigint")))
 
 
+def category_pages(categories: DataFrame, product_categories: DataFrame, product: DataFrame, review: DataFrame,
+                   k: int = 5) -> DataFrame:
+    """Per category: its subcategories, number of products, mean rating, best sellers and busiest reviewers.
+
+    ``categories`` names each category's real father; ``review`` has id_product, customer and rating. Ratings outside
+    1 to 5 and sales ranks below 1 count as none. Lists may be empty but not null; at equal rank or count the smaller
+    id comes first. Reviews are added up per product and customer before they meet the categories, since a product has
+    many of those.
+    """
+    links = (product_categories.where("id_product IS NOT NULL")
+             .select("id_product", F.col("id_category_son").alias("id_category")))
+    children = (categories.where("id_category_father IS NOT NULL").groupBy(F.col("id_category_father").alias("id_category"))
+                .agg(F.array_sort(F.collect_list(F.col("id_category"))).alias("subcategories")))
+
+    rated = F.col("rating").between(1, 5)
+    written = (review.where("id_product IS NOT NULL").groupBy("id_product", "customer")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(rated).alias("n_rated"),
+                    F.sum(F.when(rated, F.col("rating"))).alias("stars")))
+    by_customer = (links.join(written, "id_product").groupBy("id_category", "customer")
+                   .agg(F.sum("n").alias("n"), F.sum("n_rated").alias("n_rated"), F.sum("stars").alias("stars")).checkpoint())
+    ratings = by_customer.groupBy("id_category").agg((F.sum("stars") / F.nullif(F.sum("n_rated"), F.lit(0))).alias("mean_rating"))
+
+    def first(rows: DataFrame, order: list, value: str, name: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("id_category").orderBy(*order))
+        return (rows.withColumn("at", place).where(F.col("at") <= k)
+                .groupBy("id_category").agg(_listed("at", value).alias(name)))
+
+    sold = links.join(product.where("salesrank >= 1").select("id_product", "salesrank"), "id_product")
+    sellers = first(sold, ["salesrank", "id_product"], "id_product", "best_sellers")
+    customers = first(by_customer.where("customer IS NOT NULL"), [F.desc("n"), F.asc("customer")], "customer", "top_customers")
+    sizes = links.groupBy("id_category").agg(F.count(F.lit(1)).alias("n_products"))
+    filled = lambda c, kind: F.coalesce(c, F.array().cast(f"array<{kind}>")).alias(c)
+    pages = categories.select("id_category", "category_name")
+    for part in (children, sizes, ratings, sellers, customers):
+        pages = pages.join(part, "id_category", "left")
+    return pages.select("id_category", "category_name", filled("subcategories", "int"),
+                        F.coalesce("n_products", F.lit(0)).alias("n_products"), "mean_rating",
+                        filled("best_sellers", "int"), filled("top_customers", "string"))
+
+
 def tree_paths(categories: DataFrame) -> DataFrame:
     """The way from the top to each category: id_category, ids, names.
 
@@ -109,6 +149,31 @@ FROM product p LEFT JOIN better b USING (id_product)
 LEFT JOIN lists g ON g.id_product = p.id_product AND g.side = 'good'
 LEFT JOIN lists w ON w.id_product = p.id_product AND w.side = 'bad'"""
 
+CATEGORY_PAGES_SQL = sf.RECORDS_AND_REVIEWS_CTE + sf.PATH_NODES_PART + """,
+product AS (
+  SELECT id_product, salesrank
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id_product ORDER BY record_no) AS rn
+        FROM records WHERE id_product IS NOT NULL)
+  WHERE rn = 1
+), tree AS (
+  SELECT id_category, category_name, parent_id
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id_category ORDER BY record_no, line_no, pos) AS rn FROM nodes)
+  WHERE rn = 1
+), links AS (SELECT DISTINCT id_product, id_category FROM nodes WHERE id_product IS NOT NULL),
+children AS (SELECT parent_id AS id_category, list(id_category ORDER BY id_category) AS ids FROM tree GROUP BY 1),
+sizes AS (SELECT id_category, COUNT(*) AS n FROM links GROUP BY 1),
+own AS (SELECT l.id_category, r.customer, r.rating FROM links l JOIN review_rows r USING (id_product)),
+ratings AS (SELECT id_category, AVG(rating) AS mean_rating FROM own WHERE rating BETWEEN 1 AND 5 GROUP BY 1),
+sellers AS (
+  SELECT id_category, list(id_product ORDER BY salesrank, id_product)[1:5] AS ids
+  FROM links JOIN product USING (id_product) WHERE salesrank >= 1 GROUP BY 1
+), busy AS (SELECT id_category, customer, COUNT(*) AS n FROM own WHERE customer IS NOT NULL GROUP BY 1, 2),
+customers AS (SELECT id_category, list(customer ORDER BY n DESC, customer)[1:5] AS ids FROM busy GROUP BY 1)
+SELECT t.id_category, t.category_name, COALESCE(c.ids, []), COALESCE(s.n, 0), r.mean_rating,
+  COALESCE(b.ids, []), COALESCE(w.ids, [])
+FROM tree t LEFT JOIN children c USING (id_category) LEFT JOIN sizes s USING (id_category)
+LEFT JOIN ratings r USING (id_category) LEFT JOIN sellers b USING (id_category) LEFT JOIN customers w USING (id_category)"""
+
 CATEGORY_PATHS_REPORT_SQL = sf.PATH_NODES_CTE.replace("WITH", "WITH RECURSIVE", 1) + """,
 tree AS (
   SELECT id_category, category_name, parent_id

@@ -4,9 +4,10 @@ A load is a list of ``TableLoad`` steps in dependency order. Each step's rows
 are written to a folder of this load alone and read back; the checks run over
 those stored rows, and references are checked against the parents as loaded (a
 rejected parent counts as empty), so a rejected table rejects its dependants.
-Only when every table is complete do the catalogue's tables point to the new
-folders. A load that stops midway leaves the old catalogue readable, and a
-rerun starts afresh.
+Only when every table is complete does the catalogue switch to the new folders.
+The switch is one step for all tables: a single row, the view ``current_loads``,
+names the load that each of them shows. A load that stops midway leaves the old
+catalogue readable, and a rerun starts afresh.
 
 The rows that made a load abort or a table fail are kept, with their reasons,
 in the table ``load_problems`` beside the catalogue's tables.
@@ -41,13 +42,18 @@ class TableLoad:
 
 
 class CatalogStore:
-    """Parquet tables of one catalogue database; every load has a folder of its own at a shared location."""
+    """Parquet tables of one catalogue database; every load has a folder of its own at a shared location.
+
+    For each table ``t``, the table ``t_loads`` has a partition for each load, and ``t`` is a view of the partition
+    that ``current_loads`` names. Spark puts that name into the query as a constant, so only this folder is read.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
-        self.load_folder = f"{self.location}/load-{uuid.uuid4().hex[:12]}"
+        self.load = uuid.uuid4().hex[:12]
+        self.load_folder = f"{self.location}/load-{self.load}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store rows in this load's folder and read them back; no table points to them yet."""
@@ -55,15 +61,34 @@ class CatalogStore:
         return self.spark.read.schema(df.schema).parquet(f"{self.load_folder}/{name}")
 
     def publish(self, tables: dict[str, tuple[str, DataFrame]], views: dict[str, str]) -> None:
-        """Point each table to its stored rows (name -> folder name and rows), then rebuild the views."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
+        """Show these stored rows (name -> folder name and rows) in their tables, all at once; others stay as they are."""
+        db = f"`{self.database}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.location}'")
+        shown = self._current_loads()
+        if not tables.keys() <= shown.keys():  # new tables start without a load
+            shown = dict.fromkeys(tables, "") | shown
+            self._switch(shown)
         for name, (folder, rows) in tables.items():
-            self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{name}`")
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=f"{self.load_folder}/{folder}",
-                                           source="parquet", schema=rows.schema)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.`{name}_loads` ({columns}, in_load STRING) USING parquet "
+                           f"PARTITIONED BY (in_load) LOCATION '{self.location}/loads/{name}'")
+            self.spark.sql(f"ALTER TABLE {db}.`{name}_loads` ADD PARTITION (in_load = '{self.load}') "
+                           f"LOCATION '{self.load_folder}/{folder}'")
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {db}.`{name}` AS SELECT {', '.join(f'`{c}`' for c in rows.columns)} "
+                           f"FROM {db}.`{name}_loads` WHERE in_load = (SELECT `{name}` FROM {db}.current_loads)")
         for name, select in views.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS "
-                           + select.format(db=f"`{self.database}`"))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {db}.`{name}` AS " + select.format(db=db))
+        self._switch(shown | dict.fromkeys(tables, self.load))
+
+    def _current_loads(self) -> dict[str, str]:
+        """The load that each table shows; none before the first load."""
+        if not self.spark.catalog.tableExists(f"{self.database}.current_loads"):
+            return {}
+        return self.spark.table(f"`{self.database}`.current_loads").first().asDict()
+
+    def _switch(self, loads: dict[str, str]) -> None:
+        row = ", ".join(f"'{load}' AS `{name}`" for name, load in loads.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.current_loads AS SELECT {row}")
 
 
 def _problem_rows(spark: SparkSession, table: str, problems: dict[str, DataFrame]) -> DataFrame:
