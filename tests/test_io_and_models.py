@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 import comparison as C
@@ -45,6 +47,27 @@ def test_jdbc_round_trip(spark):
     assert C.spark_rows(back) == C.spark_rows(review)
 
 
+def test_rows_written_twice_reach_the_database_once(spark):
+    """A task repeated after its commit is played by staging all rows a second time; equal rows of the table stay."""
+    url = jdbc.embedded_url("shelfmark_repeated")
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "id int, name string").repartition(3)
+    jdbc.write_table(rows.limit(1), url, "things")
+    stored = rows.checkpoint()
+    for _ in range(2):
+        jdbc.stage_rows(stored, url, "things_staged")
+    jdbc.swap_in(stored, url, "things", "things_staged")
+    assert C.spark_rows(jdbc.cast_like(spark.read.jdbc(url, "things"), rows)) == C.spark_rows(rows)
+
+
+def test_failed_switch_keeps_the_old_rows(spark):
+    url = jdbc.embedded_url("shelfmark_failed")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    jdbc.write_table(rows, url, "things")
+    with pytest.raises(Exception, match="(?i)missing"):
+        jdbc.swap_in(rows, url, "things", "missing_table")
+    assert C.spark_rows(jdbc.cast_like(spark.read.jdbc(url, "things"), rows)) == C.spark_rows(rows)
+
+
 def test_run_reports_statuses(spark, scratch):
     framed, summary = golden_frames(spark)
     reports = exports.catalog_reports(nz.product_table(summary), nz.review_table(framed))

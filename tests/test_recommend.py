@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import models, recommend
+from shelfmark.operators import models, recommend, relisted
 
 # Made-up reviews: one customer knows nearly every product, two products are known by nearly everyone.
 DRAW = random.Random(5)
@@ -93,6 +93,42 @@ def test_ratings_are_predicted_for_unseen_pairs(spark):
     assert off.off < 0.5 * off.baseline
 
 
+def test_ratings_without_tastes_fall_back_to_the_mean(spark):
+    # Made-up ratings that follow nothing but a hash.
+    review = spark.range(3000).selectExpr("id AS id_review", "id % 61 AS id_product", "'2001-1-1' AS data_review",
+                                          "concat('c', id % 97) AS customer", "CAST(1 + pmod(xxhash64(id), 5) AS int) AS rating")
+    off = models.rating_prediction(review, rank=4).agg(
+        F.avg((F.col("prediction") - F.col("rating")) ** 2).alias("off"), F.var_pop("rating").alias("baseline")).first()
+    assert off.off < 1.03 * off.baseline
+
+
+def test_later_ratings_beat_the_mean_of_the_earlier_ones(spark):
+    """Made-up tastes as above; the odd rows lack a customer or date, have no real rating, or are new to the model."""
+    day = lambda n: dt.date(2005, 1 + n % 12, 1)
+    rows = [(c * 100 + p, p, day(c * 7 + p), f"c{c}", 5 if (c + p) % 2 else 1) for c in range(60) for p in range(30)]
+    odd = [(90001, 1, None, "c1", 5), (90002, 1, day(11), None, 5), (90003, 1, day(11), "c1", 6),
+           (90004, 1, day(11), "new", 4), (90005, 777, day(11), "c1", 4), (90006, 777, day(11), "new", 4)]
+    review = spark.createDataFrame(rows + odd, "id_review long, id_product long, review_date date, customer string, rating int")
+    got = models.later_ratings(review).collect()
+    later = {r[0]: r[4] for r in rows + odd if r[2] and r[2] >= dt.date(2005, 7, 1) and r[3] and r[4] <= 5}
+    assert {r.id_review: r.rating for r in got} == later
+    earlier = [r[4] for r in rows if r[2] < dt.date(2005, 7, 1)]
+    assert all(abs(r.baseline_rating - sum(earlier) / len(earlier)) < 1e-9 and 1 <= r.predicted_rating <= 5 for r in got)
+    error = lambda c: sum((r[c] - r.rating) ** 2 for r in got)
+    assert error("predicted_rating") < 0.5 * error("baseline_rating")
+
+
+def test_relisted_products_match_by_words(spark):
+    """Case, order, repeats and spaces don't matter; equal similarity goes to the smallest id."""
+    new = [(1, "The  Rivers of\u3000Europe"), (2, "europe OF rivers the the"), (3, None), (4, " \t "), (5, "a b c d e"),
+           (6, "a b x y z"), (7, "alone"), (8, "one two three four")]
+    known = [(20, "rivers of the Europe"), (10, "Rivers, of the Europe"), (11, "the europe of rivers"), (12, "a b c"),
+             (12, "a b c d"), (13, None), (14, ""), (15, "one two three"), (16, "one two four"), (17, "one two")]
+    got = relisted.match_titles(spark.createDataFrame(new, "id_product int, title string"),
+                                spark.createDataFrame(known, "id_product long, title string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 11, 1.0), (2, 11, 1.0), (5, 12, 0.8), (8, 15, 0.75)]
+
+
 def test_later_helpful_shares_beat_the_mean(spark):
     # Made-up votes: the more stars, the more helpful; one row has more helpful votes than votes.
     rows = [(i, i % 20, "Book", dt.date(2005, 1 + i % 12, 1), 1 + i % 5, 10, 2 * (i % 5)) for i in range(600)]
