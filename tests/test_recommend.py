@@ -29,6 +29,22 @@ def test_shared_customers_are_exact(seen, least):
     assert {tuple(r) for r in recommend.shared_customers(seen, least).collect()} == want
 
 
+def test_shared_customers_of_popular_products_and_many_parts(seen, monkeypatch):
+    """The counts don't depend on how products are dealt out; with k, the best partners are there."""
+    by_product = {}
+    for c, p in SEEN:
+        by_product.setdefault(p, set()).add(c)
+    want = {(a, b, n) for a, b in permutations(by_product, 2) if (n := len(by_product[a] & by_product[b])) >= 2}
+    monkeypatch.setattr(recommend, "POPULAR", 20)
+    monkeypatch.setattr(recommend, "PART_REVIEWS", 20)
+    monkeypatch.setattr(recommend, "PAIRS", 10)
+    assert {tuple(r) for r in recommend.shared_customers(seen).collect()} == want
+    got = {tuple(r) for r in recommend.shared_customers(seen, k=3).collect()}
+    for p in by_product:
+        best = sorted((-n, b) for a, b, n in want if a == p)[:3]
+        assert got <= want and {(p, b, -n) for n, b in best} <= got
+
+
 def test_every_customer_gets_new_products(seen):
     got = {}
     for r in recommend.recommendations(seen, recommend.popularity(seen), k=6).collect():
