@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.dump_syntax import to_date, trimmed_length
 from shelfmark.functions.sql_fragments import VALID_DATE
+from shelfmark.session import checkpoint_root, small_tasks
 
 PRODUCT_COLUMNS = ["id_product", "asin", "title", "prod_group", "total_review", "salesrank", "avg_rating"]
 
@@ -146,7 +147,11 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def key_violations(tables: dict[str, DataFrame], rules=STAGED_KEYS) -> DataFrame:
-    return _union_all([key_violations_of(tables[r.table], r) for r in rules])
+    """Key violations of all rules, found at once and stored, in tasks whose memory doesn't grow with the tables."""
+    spark = tables[rules[0].table].sparkSession
+    checkpoint_root(spark)
+    with small_tasks(spark, max(tables[name].count() for name in {r.table for r in rules})):
+        return _union_all([key_violations_of(tables[r.table], r) for r in rules]).checkpoint()
 
 
 def type_violations(tables: dict[str, DataFrame]) -> DataFrame:

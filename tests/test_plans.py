@@ -1,7 +1,7 @@
 """Physical plans: no Python in the parsing path, no cartesian products, pruned scans, bounded top-k."""
 
 import comparison as C
-from shelfmark import jobs
+from shelfmark import jobs, session
 from shelfmark.operators import normalize as nz
 from shelfmark.operators.framing import frame_lines
 from shelfmark.operators.records import record_summary
@@ -39,3 +39,12 @@ def test_window_top_k_limits_before_the_shuffle(spark):
 
 def test_heavy_hitters_stay_in_the_jvm(spark):
     assert "Python" not in plan_of(jobs.heavy_hitter_customers(spark, C.data_dir("sf0.001")))
+
+
+def test_tasks_that_group_many_rows_stay_small(spark):
+    """The rows of a task don't grow with the table, and the session's settings return."""
+    names = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = [spark.conf.get(name) for name in names]
+    with session.small_tasks(spark, 50_000_000):
+        assert ", 51)" in plan_of(spark.range(9).selectExpr("id % 5 AS k").groupBy("k").count())
+    assert [spark.conf.get(name) for name in names] == before
