@@ -185,13 +185,16 @@ def write_review_date_split(review: DataFrame, clean_path: str, quarantine_path:
 
 
 def duplicate_reviews(review: DataFrame) -> DataFrame:
-    """Groups of reviews equal in every column but id_review (NULLs compare equal)."""
+    """Groups of reviews equal in every column but id_review (NULLs compare equal), found at once and stored."""
     cols = ["id_product", "data_review", "customer", "rating", "votes", "helpful"]
-    return (
-        review.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("id_review").alias("first_id_review"))
-        .where(F.col("n_rows") > 1)
-    )
+    checkpoint_root(review.sparkSession)
+    with small_tasks(review.sparkSession, review.count()):
+        return (
+            review.groupBy(*cols)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.min("id_review").alias("first_id_review"))
+            .where(F.col("n_rows") > 1)
+            .checkpoint()
+        )
 
 
 def review_value_anomalies(review: DataFrame) -> DataFrame:

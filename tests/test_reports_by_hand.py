@@ -57,3 +57,12 @@ def test_repeated_products(spark, product):
     other = product.sparkSession.createDataFrame([(2, "A0", "Zwei", "Music", 9, 1, 1.0)], product.schema)
     kept = quality.first_row_per_key(product.unionByName(other))
     assert [r[:3] for r in rows(kept)] == [(1, "A1", "One"), (2, "A0", "Zwei"), (3, "A3", "Three")]
+
+
+def test_repeated_reviews_are_grouped_in_small_tasks(spark, monkeypatch):
+    asked, tasks = [], quality.small_tasks
+    monkeypatch.setattr(quality, "small_tasks", lambda session, rows: asked.append(rows) or tasks(session, rows))
+    review = spark.range(6).selectExpr("id AS id_review", "id % 5 AS id_product", "'2001-1-1' AS data_review", "'c' AS customer",
+                                       "5 AS rating", "0 AS votes", "0 AS helpful")
+    assert [(r.id_product, r.n_rows, r.first_id_review) for r in quality.duplicate_reviews(review).collect()] == [(0, 2, 0)]
+    assert asked == [6]
