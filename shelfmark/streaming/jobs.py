@@ -4,8 +4,8 @@ Running counts do not depend on order and stream the review files themselves.
 Jobs that do depend on it stream announcements (``replay``) of complete id
 ranges or dump files, and each batch reads the announced rows in parallel.
 
-Every job reads a file stream (``readStream.parquet`` with
-``maxFilesPerTrigger``), keeps its progress in a checkpoint folder, and
+Every job reads a file stream (``readStream.parquet`` with a limit of files or
+bytes for a batch), keeps its progress in a checkpoint folder, and
 writes each micro-batch's output into its own ``batch=<id>`` folder with
 overwrite mode. A batch that is re-run after a stop rewrites exactly its own
 folder and reads only the folders of earlier batches, so restarting from the
@@ -43,15 +43,20 @@ REVIEW_SCHEMA = T.StructType([
 ])
 
 
+#: Size of a batch of files; a batch costs some seconds whatever it holds, so small files are read together.
+BATCH_BYTES = 128 << 20
+
+
 def announced_reviews(ranges: DataFrame, review: DataFrame) -> DataFrame:
     """Reviews whose ids lie in the announced ranges (a file of announcements holds one)."""
     lo, hi = ranges.agg(F.min("first_id"), F.max("last_id")).first()
     return review.where(F.col("id_review").between(lo, hi) if lo is not None else F.lit(False))
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType | str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def file_stream(spark: SparkSession, source: str, schema: T.StructType | str, files_per_batch: int | None = 1) -> DataFrame:
+    """The files of a folder, so many in a batch, or as many as make up ``BATCH_BYTES`` if that is None."""
+    size = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*size).parquet(source)
 
 
 def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append",
@@ -98,7 +103,7 @@ def _copy(schema: T.StructType) -> T.StructType:
 COUNT_SCHEMA = T.StructType([T.StructField("id_product", T.LongType()), T.StructField("review_count", T.LongType())])
 
 
-def streaming_review_counts(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+def streaming_review_counts(spark: SparkSession, source: str, work: str, files_per_batch: int | None = 1,
                             max_batches: int | None = None) -> DataFrame:
     """Running review count per product; each batch upserts the changed counts."""
     updates = f"{work}/updates"
@@ -123,7 +128,7 @@ TOP_SCHEMA = T.StructType([T.StructField("rnk", T.IntegerType()), T.StructField(
                            T.StructField("n_reviews", T.LongType())])
 
 
-def streaming_top_products(spark: SparkSession, source: str, work: str, k: int = 10, files_per_batch: int = 1,
+def streaming_top_products(spark: SparkSession, source: str, work: str, k: int = 10, files_per_batch: int | None = 1,
                            max_batches: int | None = None) -> DataFrame:
     """Live top-k products by review count, rewritten in full after each batch.
 

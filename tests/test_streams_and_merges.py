@@ -175,3 +175,10 @@ def test_new_keys_are_appended_once_and_never_updated(spark, scratch):
     for _ in range(2):
         got = append_if_absent(spark, table, new, ["id_product"])
         assert sorted(map(tuple, got.collect())) == [(4, "old"), (9, "new")]
+
+
+def test_small_files_are_read_in_one_batch(spark, scratch):
+    spark.range(30).selectExpr("id AS id_review", "id % 3 AS id_product").repartition(6).write.parquet(f"{scratch}/reviews")
+    counts = streams.streaming_review_counts(spark, f"{scratch}/reviews", f"{scratch}/work", files_per_batch=None)
+    assert sorted(map(tuple, counts.collect())) == [(0, 10), (1, 10), (2, 10)]
+    assert streams.read_batches(spark, f"{scratch}/work/updates", streams.COUNT_SCHEMA).select("batch").distinct().count() == 1
