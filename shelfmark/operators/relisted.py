@@ -1,10 +1,12 @@
 """Find products that come back under a new id, by the words of their titles.
 
 Titles are compared as sets of words. Comparing every new title with every known
-one is out of reach, so each title is looked up by its rarest words only: if two
-sets are similar enough, they share one of the rarest words of each, as many as
-the wanted similarity leaves room to miss. Products with the same words are
-merged first, so repeated titles cost one comparison.
+one is out of reach. Short titles are looked up by all the sets of words that they
+could share with a similar one; of the known titles with such a set and the same
+length only the smallest id is needed, so common words cost nothing extra. Where one
+of two titles is long, they are looked up by their rarest words: if two sets are
+similar enough, they share one of the rarest words of each, as many as the wanted
+similarity leaves room to miss. Products with the same words are merged first.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from shelfmark.session import checkpoint_root
 
 #: One or more characters of white space, as Unicode defines it.
 UNICODE_SPACE = r"(?U)\s+"
+#: Words of a short title, at most; it has up to 2 ** SHORT sets of words.
+SHORT = 10
 
 
 def title_words(title: Column) -> Column:
@@ -40,6 +44,24 @@ def _rarest_words(sets: DataFrame, least: float) -> DataFrame:
     return sets.withColumn("rare", F.slice(F.transform("ranked", lambda x: x["word"]), F.lit(1), n - shared + 1))
 
 
+def _best_short(sides: DataFrame, least: float) -> DataFrame:
+    """(words, similarity, id_known): for short new titles, the best of the known titles that are short too.
+
+    The words that two titles share are a set of both. Any smaller set gives them a similarity that is too low, so the
+    highest one is right.
+    """
+    sets = (sides.where(F.size("words") <= SHORT).withColumn("n", F.size("words"))
+            .withColumn("mask", F.explode(F.expr(f"filter(sequence(1, cast(pow(2, n) AS int) - 1), "
+                                                 f"x -> bit_count(x) >= {least} * n - 1e-9)")))
+            .select("words", "id_known", "n", F.expr("bit_count(mask)").alias("both"),
+                    F.expr("concat_ws(' ', filter(words, (word, i) -> getbit(mask, i) = 1))").alias("shared")))
+    there = (sets.where("id_known IS NOT NULL").groupBy("shared", F.col("n").alias("m"))
+             .agg(F.min("id_known").alias("id_known")))
+    similarity = F.col("both") / (F.col("n") + F.col("m") - F.col("both"))
+    return (sets.where("id_known IS NULL").drop("id_known").join(there, "shared")
+            .select("words", similarity.alias("similarity"), "id_known").where(F.col("similarity") >= least))
+
+
 def match_titles(new: DataFrame, known: DataFrame, least: float = 0.6) -> DataFrame:
     """(id_product, id_known, similarity): the known product whose title is most like that of each new product.
 
@@ -52,7 +74,8 @@ def match_titles(new: DataFrame, known: DataFrame, least: float = 0.6) -> DataFr
     known = _word_sets(known).groupBy("words").agg(F.min("id_product").alias("id_known"))
     sides = (new.select("words", F.lit(None).cast("long").alias("id_known")).distinct()
              .unionByName(known.select("words", F.col("id_known").cast("long")))).checkpoint()
-    word = sides.select("words", "id_known", F.explode("words").alias("word"))
+    # A title that is similar to a long one has nearly as many words.
+    word = sides.where(F.size("words") >= least * (SHORT + 1) - 1e-9).select("words", "id_known", F.explode("words").alias("word"))
     frequency = word.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     ranked = (word.join(frequency, "word").groupBy("words", "id_known")
               .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked")))
@@ -64,9 +87,12 @@ def match_titles(new: DataFrame, known: DataFrame, least: float = 0.6) -> DataFr
     n, m = F.size("words"), F.size("known_words")
     both = F.size(F.array_intersect("words", "known_words"))
     similarity = both / (n + m - both)
-    best = (asked.join(there, "word").where((n >= least * m - 1e-9) & (m >= least * n - 1e-9))
+    pairs = (asked.join(there.where(m > SHORT), "word")
+             .unionByName(asked.where(n > SHORT).join(there.where(m <= SHORT), "word")))
+    best = (pairs.where((n >= least * m - 1e-9) & (m >= least * n - 1e-9))
             .where(F.get(F.array_intersect("rare", "known_rare"), F.lit(0)) == F.col("word"))  # once for each pair
-            .select("words", "id_known", similarity.alias("similarity")).where(F.col("similarity") >= least)
+            .select("words", similarity.alias("similarity"), "id_known").where(F.col("similarity") >= least)
+            .unionByName(_best_short(sides, least))
             .groupBy("words").agg(F.max(F.struct("similarity", (-F.col("id_known")).alias("at"))).alias("best")))
     return (new.join(best, "words").groupBy("id_product").agg(F.max("best").alias("best"))
             .select("id_product", (-F.col("best.at")).alias("id_known"), F.col("best.similarity").alias("similarity")))

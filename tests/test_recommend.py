@@ -145,6 +145,23 @@ def test_relisted_products_match_by_words(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 11, 1.0), (2, 11, 1.0), (5, 12, 0.8), (8, 15, 0.75)]
 
 
+@pytest.mark.parametrize("short", [0, 3, 10])
+def test_relisted_products_are_the_best_of_all_pairs(spark, monkeypatch, short):
+    """Made-up titles of few different words, so that nearly all share some."""
+    draw = random.Random(3)
+    titles = [" ".join(draw.choices("abcdefghijklmn", k=draw.randrange(1, 14))) for _ in range(300)]
+    new, known = list(enumerate(titles[:100])), list(enumerate(titles[100:], 1000))
+    want = []
+    for i, title in new:
+        a = set(title.split())
+        like, at = max((len(a & b) / len(a | b), -k) for k, other in known if (b := set(other.split())))
+        want += [(i, -at, like)] if like >= 0.6 else []
+    monkeypatch.setattr(relisted, "SHORT", short)
+    got = relisted.match_titles(spark.createDataFrame(new, "id_product int, title string"),
+                                spark.createDataFrame(known, "id_product long, title string"))
+    assert sorted(map(tuple, got.collect())) == want
+
+
 def test_later_helpful_shares_beat_the_mean(spark):
     # Made-up votes: the more stars, the more helpful; one row has more helpful votes than votes.
     rows = [(i, i % 20, "Book", dt.date(2005, 1 + i % 12, 1), 1 + i % 5, 10, 2 * (i % 5)) for i in range(600)]
