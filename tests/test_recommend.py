@@ -162,6 +162,13 @@ def test_relisted_products_are_the_best_of_all_pairs(spark, monkeypatch, short):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_equal_reviews_are_learned_from_as_one(spark):
+    rows = [(5.0, "Book", 1.0, 2.0, share) for share in (0.0, 0.5, 1.0, 1.0)] + [(4.0, "Book", 1.0, 2.0, 0.25)]
+    cells = models.share_cells(spark.createDataFrame(
+        rows, "stars double, group_name string, popularity_bin double, days_bin double, helpful_share double"))
+    assert sorted(map(tuple, cells.collect())) == [(4.0, "Book", 1.0, 2.0, 0.25, 1.0), (5.0, "Book", 1.0, 2.0, 0.625, 4.0)]
+
+
 def test_later_helpful_shares_beat_the_mean(spark):
     # Made-up votes: the more stars, the more helpful; one row has more helpful votes than votes.
     rows = [(i, i % 20, "Book", dt.date(2005, 1 + i % 12, 1), 1 + i % 5, 10, 2 * (i % 5)) for i in range(600)]
