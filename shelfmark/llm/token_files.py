@@ -15,6 +15,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ LENGTH, SEQUENCES = 2048, 64
 END = 2
 #: Words whose ids a task remembers at most.
 REMEMBERED = 1_500_000
+#: Words that the tokenizer gets in one text; it is slower with longer texts and with more of them.
+TOGETHER = 20
 
 
 def file_schema(ids: int) -> pa.Schema:
@@ -69,23 +72,25 @@ class WordEncoder:
         new = {p for p, _ in parts.values() if p not in self.known}
         alone = [p for p in new if "|" in p or self.special(p)]
         together = list(new.difference(alone))
-        for k in range(0, len(together), 1000):  # many words in one text, with a mark between them that none of them holds
+        for k in range(0, len(together), 1000):  # several words in one text, with a mark between them that none of them holds
             some = together[k: k + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" | ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = np.flatnonzero(ids == self.between)
-            self.known.update(zip(some, (ids[a:b].tobytes() for a, b in zip(np.r_[0, cuts + 1], np.r_[cuts, len(ids)]))))
+            texts = [" | ".join(some[i: i + TOGETHER]) + " |" for i in range(0, len(some), TOGETHER)]
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.array([*chain.from_iterable(e.ids for e in found)], np.uint32)
+            ends, raw = np.flatnonzero(ids == self.between) * 4, ids.tobytes()
+            self.known.update(zip(some, map(raw.__getitem__, map(slice, [0, *(ends + 4).tolist()], ends.tolist()))))
         self.known.update(zip(alone, self._ids(alone)))
         self.known.update((w, self.known[p] + self.marks.get(mark, b"")) for w, (p, mark) in parts.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {w for of in words for w in of if w not in self.known}
+        new = set(chain.from_iterable(words)).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {"": b""}
             new = {w for of in words for w in of if w}
         if new:
             self._learn(list(new))
-        return [np.frombuffer(b"".join([self.known[w] for w in of]), np.uint32) for of in words]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, of)), np.uint32) for of in words]
 
 
 @functools.cache

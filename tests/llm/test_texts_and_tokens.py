@@ -152,6 +152,22 @@ def test_special_tokens_are_told_by_case():
     assert [ids.tolist() for ids in token_files.WordEncoder(path).encode(texts)] == want
 
 
+def test_new_words_reach_the_tokenizer_in_short_texts():
+    """Long texts take the tokenizer more time for each word; the words are made up."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, plain, lengths = token_files.WordEncoder(path), Tokenizer.from_file(path), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            lengths.extend(len(t.split(" | ")) for t in texts)
+            return plain.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    encoder.tokenizer = Watched()
+    text = " ".join(f"{a}{b}n{mark}" for a in "abcdefghijklm" for b in "aeiou" for mark in ("", "$$", "'s", "7", "é", "|"))
+    assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(lengths) > 10 and max(lengths) <= 20
+
+
 def test_token_files_round_trip(spark, scratch):
     rows = spark.createDataFrame([(len(ODD) - i, t) for i, t in enumerate(ODD)], "doc_id long, text string").repartition(3)
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
