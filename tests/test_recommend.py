@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,25 @@ def test_scores_sum_up_all_related_products(spark):
         assert [s for _, s in got[c]] == pytest.approx([score[q] for q, _ in got[c]])
 
 
+def test_scores_do_not_depend_on_the_parts(seen, monkeypatch):
+    """Few or many pairs and customers to a task, and few or many related products to a customer."""
+    places = recommend.popularity(seen)
+    found = lambda: {(r.customer, r.rnk): (r.id_product, round(r.score, 9)) for r in recommend.recommendations(seen, places).collect()}
+    want = found()
+    for name, value in (("PART_PAIRS", 100), ("CUSTOMERS", 20), ("PAIRS", 10)):
+        monkeypatch.setattr(recommend, name, value)
+    assert found() == want
+
+
+def test_products_unrelated_to_a_customer_take_no_time():
+    """Half a million products and 100,000 customers; a cell for each of both would take many minutes."""
+    n, ids = 500_000, np.arange(100_000)
+    related = recommend.RelatedProducts(np.repeat(np.arange(n), 2), (np.repeat(np.arange(n), 2) + np.tile([1, 2], n)) % n,
+                                        np.tile([0.5, 0.25], n))
+    got = [np.concatenate(x) for x in zip(*related.best(np.stack([ids, ids + 1], 1).ravel(), np.full(len(ids), 2), 1))]
+    assert got[0].tolist() == ids.tolist() and got[1].tolist() == (ids + 2).tolist() and set(got[2]) == {0.75}
+
+
 def test_hidden_products(spark):
     # Made-up tastes: each customer stays within ten products of one kind.
     draw, day = random.Random(1), dt.date(2001, 1, 1)
