@@ -3,12 +3,14 @@
 import datetime as dt
 import random
 from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.operators import models, recommend, relisted
+from shelfmark.session import checkpoint_root
 
 # Made-up reviews: one customer knows nearly every product, two products are known by nearly everyone.
 DRAW = random.Random(5)
@@ -88,6 +90,17 @@ def test_scores_do_not_depend_on_the_parts(seen, monkeypatch):
     assert found() == want
 
 
+def test_pairs_of_products_are_not_stored(spark):
+    """Made-up reviews that relate nearly every two of 600 products; a byte for each pair would be too much."""
+    draw = random.Random(4)
+    seen = spark.createDataFrame([(f"c{c}", p) for c in range(60) for p in draw.sample(range(600), 400)], "customer string, id_product long")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    places, before = recommend.popularity(seen), stored()
+    assert recommend.recommendations(seen, places).count() == 60 * 5
+    assert stored() - before < 600 * 600
+
+
 def test_products_unrelated_to_a_customer_take_no_time():
     """Half a million products and 100,000 customers; a cell for each of both would take many minutes."""
     n, ids = 500_000, np.arange(100_000)
