@@ -114,10 +114,12 @@ def merge_deliveries(spark: SparkSession, dump_lines: DataFrame, names: list[str
     framed = spark.read.parquet(f"{parsed}/lines")
     rec.record_summary(framed).write.parquet(f"{parsed}/records")
     summary = spark.read.parquet(f"{parsed}/records")
+    nz.path_nodes(framed).write.parquet(f"{parsed}/path_nodes")
+    nodes = spark.read.parquet(f"{parsed}/path_nodes")
 
     reviews = nz.review_table(framed).withColumn("id_review", F.col("id_review") + catalog.n_reviews)
-    rows = {"product": nz.product_table(summary), "categories": nz.categories_table(framed),
-            "product_categories": nz.product_categories_table(framed), "customer": nz.customer_table(framed),
+    rows = {"product": nz.product_table(summary), "categories": nz.categories_table(framed, nodes),
+            "product_categories": nz.product_categories_table(framed, nodes), "customer": nz.customer_table(framed),
             "seen_asin": summary.where(F.col("asin").isNotNull()).select("asin").distinct()}
     shapes = rows | {"review": reviews, "product_similar": summary.select("id_product", F.col("asin").alias("asin_similar"))}
     for table, df in shapes.items():

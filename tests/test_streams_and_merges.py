@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import golden as G
 from conftest import dump_frame
+from shelfmark.operators import normalize
 from shelfmark.operators import records as rec
 from shelfmark.operators import reports
 from shelfmark.operators.framing import frame_lines
@@ -102,6 +103,13 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, scratch):
     assert sorted(map(tuple, incremental.merged_table(spark, state, "review").collect())) == before
 
 
+def test_a_merge_decodes_category_paths_once(spark, scratch, monkeypatch):
+    decoded, decode = [], normalize.decoded_paths
+    monkeypatch.setattr(normalize, "decoded_paths", lambda framed: decoded.append(1) or decode(framed))
+    assert incremental.incremental_merge(spark, dump_frame(spark, (G.GOLDEN_DUMP, "dump-a.txt")), f"{scratch}/merge") == 1
+    assert len(decoded) == 1
+
+
 TABLES = [name for name in incremental.MERGED_TABLES if name != "product_counts"]
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shelfmark.functions.dump_syntax import to_date, to_double
+from shelfmark.functions.dump_syntax import WHITESPACE_CLASS, strip, to_date, to_double
 from shelfmark.operators import reports, sketches
 from shelfmark.plans import incremental
 from shelfmark.plans.catalog_load import dump_load_steps
@@ -22,6 +22,13 @@ def test_numbers_and_dates_are_strict(spark):
     assert [r[0] for r in rows] == [dt.date(2001, 7, 8)] * 2 + [None] * 3
 
 
+def test_white_space_is_stripped_as_the_pattern_says(spark):
+    """Every character up to U+30FF, at both ends and inside; made up for the test."""
+    rows = spark.createDataFrame([(f" {c}\n{c}a{c}]{c} \t",) for c in map(chr, range(1, 0x3100))], "t string")
+    pattern = F.regexp_replace("t", f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    assert rows.where(~strip(F.col("t")).eqNullSafe(pattern)).count() == 0
+
+
 def test_an_empty_customer_counts(spark):
     review = spark.createDataFrame([(1, ""), (1, "a"), (1, None), (2, "")], "id_product int, customer string")
     got = {r.id_product: r.approx_customers for r in sketches.approx_distinct_reviewers_per_product(review).collect()}
